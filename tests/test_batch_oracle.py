@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.frames import assert_same_rows, duck
-from vitalwatch.operators import clean, reports, rules, windows
+from vitalwatch.operators import alerts, clean, forest, output, reports, rules, state, windows
 from vitalwatch.plans import batch_jobs
 
 CASES = {
@@ -58,3 +58,32 @@ def test_report_matches_duckdb(spark, sf001, name):
     actual = job(spark, sf001).toPandas()
     expected = duck(sf001).sql(sql).df()
     assert_same_rows(actual, expected)
+
+
+
+
+PROCESSED_CASES = {
+    "select_anomalies": (batch_jobs.select_anomalies, alerts.SELECT_ANOMALIES_SQL, 1e-12),
+    "alert_subject": (batch_jobs.alert_subject, alerts.ALERT_SUBJECT_SQL, 1e-12),
+    "render_alert_full": (batch_jobs.render_alert_full, alerts.RENDER_ALERT_FULL_SQL, 1e-12),
+    "render_alert_brief": (batch_jobs.render_alert_brief, alerts.RENDER_ALERT_BRIEF_SQL, 1e-12),
+    "batch_metrics": (batch_jobs.batch_metrics, output.BATCH_METRICS_SQL, 1e-12),
+    "contamination_cutoff": (batch_jobs.contamination_cutoff, output.CONTAMINATION_CUTOFF_SQL, 1e-12),
+    "current_window_state": (batch_jobs.current_window_state, state.CURRENT_WINDOW_STATE_SQL, 1e-12),
+    "upsert_window_state": (batch_jobs.upsert_window_state, state.CURRENT_WINDOW_STATE_SQL, 1e-12),
+    "build_alert_outbox": (batch_jobs.build_alert_outbox, alerts.BUILD_ALERT_OUTBOX_SQL, 1e-12),
+    "write_processed_records": (batch_jobs.write_processed_records, output.WRITE_PROCESSED_RECORDS_SQL, 1e-12),
+    "add_audit_columns": (batch_jobs.add_audit_columns, output.ADD_AUDIT_COLUMNS_SQL, 1e-12),
+    "to_output_layout": (batch_jobs.to_output_layout, output.TO_OUTPUT_LAYOUT_SQL, 1e-12),
+    "complete_features": (batch_jobs.complete_features, forest.COMPLETE_FEATURES_SQL, 1e-12),
+    "standardize_features": (batch_jobs.standardize_features, forest.STANDARDIZE_FEATURES_SQL, 1e-9),
+    "min_rows_guard": (batch_jobs.min_rows_guard, forest.MIN_ROWS_GUARD_SQL, 1e-12),
+}
+
+
+@pytest.mark.parametrize("name", sorted(PROCESSED_CASES))
+def test_processed_matches_duckdb(spark, sf001, name):
+    job, sql, rel = PROCESSED_CASES[name]
+    actual = job(spark, sf001).toPandas()
+    expected = duck(sf001).sql(sql).df()
+    assert_same_rows(actual, expected, rel=rel)

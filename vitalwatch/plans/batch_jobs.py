@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwatch.operators import clean, reports, rules, windows
-from vitalwatch.session import use_utc
+from vitalwatch.operators import alerts, clean, forest, output, quantiles, reports, rules, state, verdicts, windows
+from vitalwatch.schema import PROCESSED_COLUMNS
+from vitalwatch.session import new_work_dir, use_utc
 from vitalwatch.sources import tables
 
 READING_OUTPUT = [
@@ -185,3 +186,204 @@ def detection_vs_injected(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = clean.clean_readings_without_ranges(_readings(spark, data_dir))
     labelled = rules.apply_rules(windows.window_metrics(cleaned, settings), settings)
     return reports.detection_vs_injected(cleaned, labelled, settings)
+
+
+# Outlier model -------------------------------------------------------------------------
+
+KEY = ["patient_id", "age_group", "window_start"]
+
+
+def complete_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows with all five vital means: the outlier model's feature matrix."""
+    return forest.complete_features(_windows(spark, data_dir))
+
+
+def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Z-scores of the five means over the complete windows (population deviation)."""
+    return forest.standardize_features(_windows(spark, data_dir))
+
+
+def min_rows_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the batch has enough complete windows for the outlier model."""
+    return forest.min_rows_guard(_windows(spark, data_dir))
+
+
+def iforest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted 100-tree forest (seed 42) as a table of nodes."""
+    windows_df = _windows(spark, data_dir)
+    stats = forest.feature_stats(windows_df)
+    if stats.n < forest.MIN_ROWS:
+        return spark.createDataFrame([], forest.NODE_SCHEMA)
+    scaled = windows_df.where(forest.is_complete()).select(*KEY, *stats.z_columns())
+    return forest.fit_forest_nodes(scaled, stats.n)
+
+
+def iforest_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outlier score of every complete window (more negative is more abnormal)."""
+    return forest.iforest_scores(_windows(spark, data_dir))
+
+
+def iforest_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scored window flagged when its score is below the batch's 5% cutoff."""
+    return forest.flag_scores(forest.iforest_scores(_windows(spark, data_dir)))
+
+
+def detect_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest verdict and score of every window, all windows one batch."""
+    return forest.detect_outliers(_windows(spark, data_dir)).select(*KEY, "is_ml_anomaly", "anomaly_score")
+
+
+def detect_outliers_flag_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest verdict of every window, without the score."""
+    return forest.detect_outliers(_windows(spark, data_dir)).select(*KEY, "is_ml_anomaly")
+
+
+def attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts of the scored windows joined back onto every window, defaults elsewhere."""
+    windows_df = _windows(spark, data_dir)
+    flagged = forest.flag_scores(forest.iforest_scores(windows_df))
+    return forest.attach_scores(windows_df, flagged).select(*KEY, "is_ml_anomaly", "anomaly_score")
+
+
+def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    settings = tables.monitor_settings(spark, data_dir)
+    return rules.apply_rules(forest.detect_outliers(_windows(spark, data_dir)), settings)
+
+
+def combine_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule verdict, forest verdict and their OR for every window."""
+    return verdicts.combine_verdicts(_verdicts(spark, data_dir)).select(
+        *KEY, "rule_fired", "is_ml_anomaly", "is_anomaly"
+    )
+
+
+def final_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One final label per window: rule label, else the outlier label, else empty."""
+    return verdicts.final_label(_verdicts(spark, data_dir)).select(*KEY, "final_anomaly_type")
+
+
+# Output layout -------------------------------------------------------------------------
+
+AUDIT_CLOCK = "2025-06-09T00:00:00.000001"
+AUDIT_BATCH = 7
+
+
+def add_audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every window stamped with one fixed processing time and batch number."""
+    return output.add_audit_columns(_windows(spark, data_dir), AUDIT_CLOCK, AUDIT_BATCH).select(
+        *KEY, "processed_at", "batch_id"
+    )
+
+
+def to_output_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window metrics and rule label in the processed layout (text bounds, '' for none)."""
+    return output.to_output_layout(_labelled(spark, data_dir))
+
+
+# Processed changelog -------------------------------------------------------------------
+
+
+def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return tables.processed_windows(spark, data_dir)
+
+
+def select_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed records marked anomalous, replays included."""
+    return verdicts.select_anomalies(_processed(spark, data_dir))
+
+
+def alert_subject(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subject line of the alert of each anomalous processed record."""
+    return alerts.alert_subject(_processed(spark, data_dir))
+
+
+def render_alert_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full caregiver alert of each anomalous processed record."""
+    settings = tables.monitor_settings(spark, data_dir)
+    return alerts.render_alert_full(_processed(spark, data_dir), settings)
+
+
+def render_alert_brief(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brief alert of the standalone publisher for each anomalous processed record."""
+    return alerts.render_alert_brief(_processed(spark, data_dir))
+
+
+def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counters of each written micro-batch."""
+    return output.batch_metrics(_processed(spark, data_dir))
+
+
+def _scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _processed(spark, data_dir).where(F.col("anomaly_score") != 0.0)
+
+
+def contamination_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per write, the exact interpolated 5th percentile of its scores."""
+    return quantiles.exact_percentile(
+        _scored_rows(spark, data_dir), "anomaly_score", forest.CONTAMINATION, ["batch_id", "processed_at"],
+        count_out="scored_rows",
+    )
+
+
+def approx_contamination_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per write, an approximate 5th-percentile score cutoff in bounded memory."""
+    return quantiles.approx_percentile(
+        _scored_rows(spark, data_dir), "anomaly_score", forest.CONTAMINATION, ["batch_id", "processed_at"],
+        count_out="scored_rows",
+    )
+
+
+def current_window_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest revision of every window in the processed changelog."""
+    return state.current_window_state(_processed(spark, data_dir))
+
+
+def build_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert outbox, persisted as Parquet in the checkpoint folder and read back."""
+    settings = tables.monitor_settings(spark, data_dir)
+    outbox = alerts.build_alert_outbox(_processed(spark, data_dir), settings)
+    path = new_work_dir(spark, "alert-outbox")
+    alerts.write_outbox(outbox, path)
+    return alerts.read_outbox(spark, path)
+
+
+def deliver_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery receipts of every outbox alert, sent through the executor-log sender."""
+    return alerts.deliver_alerts(build_alert_outbox(spark, data_dir))
+
+
+def write_processed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed table as written write by write with dynamic partition overwrite.
+
+    Applying writes in ``processed_at`` order, each replacing the (window_date, batch_id)
+    partitions it touches, leaves in every partition the rows of the latest write that has
+    rows there.  That set is computed in one pass (a grouped max joined back on the
+    partition key) and written once with dynamic overwrite.
+    """
+    processed = _processed(spark, data_dir).withColumn(
+        "window_date", output.window_date(F.col("window_start"))
+    )
+    latest = processed.groupBy("window_date", "batch_id").agg(F.max("processed_at").alias("_latest"))
+    surviving = processed.join(latest, ["window_date", "batch_id"]).where(
+        F.col("processed_at") == F.col("_latest")
+    )
+    path = new_work_dir(spark, "processed")
+    output.write_processed(surviving.select(*PROCESSED_COLUMNS), path)
+    return output.read_processed(spark, path)
+
+
+def upsert_window_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the processed writes into a persistent current-state table, in batch order.
+
+    Writes are merged in consecutive ranges of batch numbers, oldest first; the table after
+    the last merge equals the current window state.
+    """
+    processed = _processed(spark, data_dir)
+    table = state.WindowStateTable(spark, new_work_dir(spark, "window-state"))
+    bounds = processed.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
+    if bounds["lo"] is not None:
+        step = max(1, (bounds["hi"] - bounds["lo"] + 1 + 3) // 4)
+        for start in range(bounds["lo"], bounds["hi"] + 1, step):
+            table.merge(processed.where(F.col("batch_id").between(start, start + step - 1)))
+    return table.read()
