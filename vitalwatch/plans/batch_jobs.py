@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwatch.operators import alerts, clean, forest, output, quantiles, reports, rules, state, verdicts, windows
+from vitalwatch.operators import alerts, clean, forest, inject, output, quantiles, reports, rules, state, verdicts, windows
+from vitalwatch.plans import monitor
+from vitalwatch.sources import landing, messages
 from vitalwatch.schema import PROCESSED_COLUMNS
 from vitalwatch.session import new_work_dir, use_utc
 from vitalwatch.sources import tables
@@ -387,3 +389,66 @@ def upsert_window_state(spark: SparkSession, data_dir: str) -> DataFrame:
         for start in range(bounds["lo"], bounds["hi"] + 1, step):
             table.merge(processed.where(F.col("batch_id").between(start, start + step - 1)))
     return table.read()
+
+
+# Messages and the raw zone -------------------------------------------------------------
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return tables.vital_messages(spark, data_dir)
+
+
+def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed readings of every accepted message; rejects are written to a quarantine table."""
+    msgs = _messages(spark, data_dir)
+    decoded, rejected = messages.split_messages(msgs)
+    rejected.write.parquet(new_work_dir(spark, "quarantine") + "/messages")
+    return decoded
+
+
+def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages whose bodies cannot be decoded as a reading object."""
+    return messages.quarantine_bad_messages(_messages(spark, data_dir))
+
+
+def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading as one JSON text message with all ten fields."""
+    return messages.encode_messages(_readings(spark, data_dir))
+
+
+def land_messages_batch(spark: SparkSession, data_dir: str) -> str:
+    """Land every message body as JSON Lines text into a fresh raw folder; returns it."""
+    raw = new_work_dir(spark, "raw-zone")
+    landing.land_raw_batch(_messages(spark, data_dir), raw)
+    return raw
+
+
+def read_landed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the messages, then scan the raw zone with the reading schema, one row per line."""
+    return landing.read_landed_readings(spark, land_messages_batch(spark, data_dir))
+
+
+def monitor_messages_direct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode, clean, window and label messages without landing them; rejects set aside."""
+    settings = tables.monitor_settings(spark, data_dir)
+    decoded, rejected = messages.split_messages(_messages(spark, data_dir))
+    rejected.write.parquet(new_work_dir(spark, "quarantine") + "/messages")
+    cleaned = clean.clean_readings_without_ranges(decoded)
+    return rules.apply_rules(windows.window_metrics(cleaned, settings), settings)
+
+
+def inject_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with about 5% overwritten by labelled spikes (seed 42), flagged ``injected``."""
+    return inject.inject_anomalies(_readings(spark, data_dir).select(*READING_OUTPUT), seed=42)
+
+
+def monitor_vitals_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitor over all landed readings as one batch; writes the table and the outbox."""
+    settings = tables.monitor_settings(spark, data_dir)
+    cleaned = clean.clean_readings_without_ranges(_readings(spark, data_dir))
+    window_rows = windows.window_metrics(cleaned, settings)
+    processed = monitor.process_windows(window_rows, settings, output.clock_text(), 0)
+    root = new_work_dir(spark, "monitor-backfill")
+    monitor.write_batch(processed, settings, root + "/processed", root + "/outbox")
+    return output.read_processed(spark, root + "/processed").drop("window_date")
