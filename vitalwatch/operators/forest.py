@@ -227,12 +227,14 @@ def sample_for_trees(
     """Rows (tree, rank, u, z...) of each tree's sample of ``psi = min(max_samples, n)`` rows."""
     psi = min(max_samples, n)
     pool_size = trees * max_samples
-    keyed = scaled.withColumn("u0", _uniform(seed, *_key_parts()))
     if n > pool_size:
+        keyed = scaled.withColumn("u0", _uniform(seed, *_key_parts()))
         # Keep about three pool sizes of candidates before the bounded sort, so the final
         # top-k step never sees more than a small multiple of the pool from each task.
         keyed = keyed.where(F.col("u0") < F.lit(min(1.0, 3.0 * pool_size / n)))
-    pool = keyed.orderBy("u0", "patient_id", "age_group", "window_start").limit(pool_size)
+        pool = keyed.orderBy("u0", "patient_id", "age_group", "window_start").limit(pool_size)
+    else:
+        pool = scaled
     per_tree = pool.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))).withColumn(
         "u", _uniform(seed, F.col("tree"), *_key_parts())
     )
@@ -322,7 +324,14 @@ def score_column(model: ForestModel, z_cols: list[Column]) -> Column:
 # Detection -----------------------------------------------------------------------------
 
 
-def _checkpointed(frame: DataFrame) -> DataFrame:
+def _checkpointed(frame: DataFrame, n: int) -> DataFrame:
+    """Cut the scored frame's lineage in the shared checkpoint folder.
+
+    A small batch (at most the sample pool) is only persisted: recomputing its scores after
+    a lost executor is cheap and deterministic, and it saves a write per micro-batch.
+    """
+    if n <= DEFAULT_TREES * MAX_SAMPLES:
+        return frame.persist()
     checkpoint_root(frame.sparkSession)
     return frame.checkpoint(eager=True)
 
@@ -350,10 +359,11 @@ def score_windows(
     scored = windows.withColumn("_complete", complete).withColumn(
         "anomaly_score", F.when(F.col("_complete"), score_column(model, z)).otherwise(F.lit(0.0))
     )
-    return _checkpointed(scored), stats.n
+    return _checkpointed(scored, stats.n), stats.n
 
 
 def contamination_cutoff_value(scores: DataFrame, score_col: str = "anomaly_score", p: float = CONTAMINATION):
+    """The exact interpolated ``p`` percentile of all scores, as a driver-side number."""
     row = exact_percentile(scores.select(score_col), score_col, p).first()
     return None if row is None else row["cutoff"]
 

@@ -45,6 +45,8 @@ def exact_percentile(
     rows give no output row.
     """
     keys = _group_cols(group_cols)
+    if not keys:
+        return _global_percentile(values, value_col, p, accuracy, out, count_out)
     margin = 4.0 / accuracy
     low_q, high_q = max(0.0, p - margin), min(1.0, p + margin)
     v = F.col(value_col)
@@ -103,3 +105,24 @@ def interpolated_percentile_sql(column: str, p: float) -> str:
     """DuckDB expression of the same interpolated percentile (``quantile_cont``)."""
     return f"quantile_cont({column}, {p})"
 
+
+
+def _interpolate(sorted_values, n, p: float):
+    pos = F.lit(p) * (n - 1)
+    k = F.floor(pos).cast("int")
+    a = F.element_at(sorted_values, k + 1)
+    b = F.element_at(sorted_values, F.least(k + 2, n.cast("int")))
+    frac = pos - k
+    return F.when(frac == 0, a).otherwise(a + frac * (b - a))
+
+
+def _global_percentile(values: DataFrame, value_col: str, p: float, accuracy: int, out: str, count_out: str):
+    """Percentile of a whole frame: one aggregate when it has at most ``2 * accuracy`` rows."""
+    n = values.count()
+    if n == 0:
+        return values.sparkSession.createDataFrame([], f"{count_out} bigint, {out} double")
+    if n <= 2 * accuracy:
+        agg = values.agg(F.count(F.lit(1)).alias("_n"), F.array_sort(F.collect_list(value_col)).alias("_s"))
+        return agg.select(F.col("_n").alias(count_out), _interpolate(F.col("_s"), F.col("_n"), p).alias(out))
+    grouped = values.withColumn("_all", F.lit(0))
+    return exact_percentile(grouped, value_col, p, ["_all"], accuracy, out, count_out).drop("_all")
