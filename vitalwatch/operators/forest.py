@@ -362,9 +362,11 @@ def score_windows(
     return _checkpointed(scored, stats.n), stats.n
 
 
-def contamination_cutoff_value(scores: DataFrame, score_col: str = "anomaly_score", p: float = CONTAMINATION):
+def contamination_cutoff_value(
+    scores: DataFrame, score_col: str = "anomaly_score", p: float = CONTAMINATION, n: int | None = None
+):
     """The exact interpolated ``p`` percentile of all scores, as a driver-side number."""
-    row = exact_percentile(scores.select(score_col), score_col, p).first()
+    row = exact_percentile(scores.select(score_col), score_col, p, known_count=n).first()
     return None if row is None else row["cutoff"]
 
 
@@ -385,7 +387,7 @@ def detect_outliers(
     scored, n = score_windows(windows, trees, seed, max_samples, min_rows)
     if n < min_rows:
         return scored.drop("_complete").withColumn("is_ml_anomaly", F.lit(False))
-    cutoff = contamination_cutoff_value(scored.where("_complete"), p=contamination)
+    cutoff = contamination_cutoff_value(scored.where("_complete"), p=contamination, n=n)
     flag = F.col("_complete") & (F.col("anomaly_score") < F.lit(cutoff))
     return scored.withColumn("is_ml_anomaly", flag).drop("_complete")
 

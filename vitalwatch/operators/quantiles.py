@@ -38,15 +38,17 @@ def exact_percentile(
     accuracy: int = DEFAULT_ACCURACY,
     out: str = "cutoff",
     count_out: str = "n",
+    known_count: int | None = None,
 ) -> DataFrame:
     """Per group: ``count_out`` rows and the interpolated ``p`` percentile ``out``.
 
     ``values`` holds the group columns and a non-NULL double ``value_col``.  Groups with no
-    rows give no output row.
+    rows give no output row.  Without groups, ``known_count`` (the row count, if the caller
+    already has it) saves a pass over the data.
     """
     keys = _group_cols(group_cols)
     if not keys:
-        return _global_percentile(values, value_col, p, accuracy, out, count_out)
+        return _global_percentile(values, value_col, p, accuracy, out, count_out, known_count)
     margin = 4.0 / accuracy
     low_q, high_q = max(0.0, p - margin), min(1.0, p + margin)
     v = F.col(value_col)
@@ -116,9 +118,11 @@ def _interpolate(sorted_values, n, p: float):
     return F.when(frac == 0, a).otherwise(a + frac * (b - a))
 
 
-def _global_percentile(values: DataFrame, value_col: str, p: float, accuracy: int, out: str, count_out: str):
+def _global_percentile(
+    values: DataFrame, value_col: str, p: float, accuracy: int, out: str, count_out: str, known_count=None
+):
     """Percentile of a whole frame: one aggregate when it has at most ``2 * accuracy`` rows."""
-    n = values.count()
+    n = values.count() if known_count is None else known_count
     if n == 0:
         return values.sparkSession.createDataFrame([], f"{count_out} bigint, {out} double")
     if n <= 2 * accuracy:

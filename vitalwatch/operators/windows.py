@@ -10,10 +10,13 @@ key includes the window start, so a patient holding a large share of all reading
 placeholder id of unassigned devices) is spread over thousands of window keys instead of
 one task, and the partial aggregate has already collapsed its rows per task.
 
-Means are exact: each value is summed as ``decimal(18, 6)`` (compact 64-bit arithmetic) and
-the sum is divided by the count once at the end.  A double sum would depend on the order of
-addition, i.e. on partitioning, and could move a mean across a rounding half-way point of
-the one-decimal labels between two runs.
+Means are exact: each value is converted once, before the window expansion, to a whole
+number of micro-units (``rint(x * 1e6)``, pure double arithmetic), these are summed as
+compact ``decimal(18, 0)`` values (64-bit adds that widen instead of overflowing), and the
+sum is divided by ``1e6`` and the count once at the end.  That equals summing the values as
+``decimal(18, 6)``.  A double sum would depend on the order of addition, i.e. on
+partitioning, and could move a mean across a rounding half-way point of the one-decimal
+labels between two runs.
 """
 
 from __future__ import annotations
@@ -35,29 +38,34 @@ MEANS = [
 ]
 PEAKS = [("max_hr", "heart_rate"), ("max_glucose", "glucose"), ("max_bp_systolic", "bp_systolic")]
 
-EXACT_SUM_TYPE = "decimal(18,6)"
+MICRO = 1_000_000
 
 
-def exact_sum(value: Column) -> Column:
-    """Order-independent sum of a double column (NULLs and NaN-free input)."""
-    return F.sum(value.try_cast(EXACT_SUM_TYPE))
+def micro_units(value: Column) -> Column:
+    """A double as a whole number of millionths (NULL when NULL, infinite or out of range)."""
+    return F.rint(value * float(MICRO)).try_cast("long")
 
 
-def exact_count(value: Column) -> Column:
-    return F.count(value.try_cast(EXACT_SUM_TYPE))
+def with_micro_units(readings: DataFrame) -> DataFrame:
+    """Add ``_u_<vital>`` micro-unit columns of the five vitals (one conversion per reading)."""
+    return readings.withColumns({f"_u_{vital}": micro_units(F.col(vital)) for _, vital in MEANS})
 
 
-def mean_from(sum_col: Column, count_col: Column) -> Column:
-    """Mean from an exact sum and its count, NULL when there are no values."""
-    return F.try_divide(sum_col.cast("double"), count_col)
+def exact_mean(units: Column) -> Column:
+    """Mean of micro-unit values, NULL when there are none; independent of addition order."""
+    total = F.sum(units.cast("decimal(18,0)"))
+    return F.try_divide(total.cast("double") / float(MICRO), F.count(units))
 
 
 def metric_aggregates(exact: bool = True) -> list[Column]:
-    """The aggregate expressions of the window metrics, in output order."""
+    """The aggregate expressions of the window metrics, in output order.
+
+    With ``exact`` the input must carry the columns of :func:`with_micro_units`.
+    """
     aggs = []
     for out, vital in MEANS:
         if exact:
-            aggs.append(mean_from(exact_sum(F.col(vital)), exact_count(F.col(vital))).alias(out))
+            aggs.append(exact_mean(F.col(f"_u_{vital}")).alias(out))
         else:
             aggs.append(F.avg(vital).alias(out))
     aggs.append(F.count(F.lit(1)).alias("reading_count"))
@@ -82,6 +90,8 @@ def window_metrics(
     NULL ``age_group`` is its own group; keys are compared exactly.  ``exact=False`` uses
     Spark's double ``avg``, which is faster but depends on the order of addition.
     """
+    if exact:
+        readings = with_micro_units(readings)
     grouped = readings.groupBy(
         window_column(settings, time_col).alias("window"), "patient_id", "age_group"
     ).agg(*metric_aggregates(exact))

@@ -450,5 +450,5 @@ def monitor_vitals_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     window_rows = windows.window_metrics(cleaned, settings)
     processed = monitor.process_windows(window_rows, settings, output.clock_text(), 0)
     root = new_work_dir(spark, "monitor-backfill")
-    monitor.write_batch(processed, settings, root + "/processed", root + "/outbox")
+    monitor.write_batch(processed, settings, root + "/processed", root + "/outbox", 0)
     return output.read_processed(spark, root + "/processed").drop("window_date")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitalwatch.config import MonitorSettings
 from vitalwatch.operators import alerts, forest, output, rules
@@ -34,20 +35,20 @@ def process_windows(
 
 
 def write_batch(
-    processed: DataFrame, settings: MonitorSettings, processed_path: str, outbox_path: str
+    processed: DataFrame, settings: MonitorSettings, processed_path: str, outbox_path: str, batch_id: int
 ) -> BatchResult:
-    """Write the processed rows, then the alert outbox of its anomalous rows.
+    """Write the processed rows of batch ``batch_id``, then the alert outbox of its anomalies.
 
     The table write comes first and any error fails the batch, so no alert refers to rows
-    that were not stored.  The counters are observed during the table write.
+    that were not stored.  The counters are observed during the table write.  The outbox is
+    built from the stored rows, read back with partition pruning on ``batch_id``, so scores
+    are never computed twice and the outbox depends on durable data only.
     """
     observed, observation = output.observe_batch_metrics(processed)
     output.write_processed(observed, processed_path)
     counters = observation.get
-    stored = output.read_processed(processed.sparkSession, processed_path)
-    batch_ids = processed.select("batch_id").distinct()
-    outbox = alerts.build_alert_outbox(stored.join(batch_ids, "batch_id", "left_semi"), settings)
-    alerts.write_outbox(outbox, outbox_path)
+    stored = output.read_processed(processed.sparkSession, processed_path).where(F.col("batch_id") == batch_id)
+    alerts.write_outbox(alerts.build_alert_outbox(stored, settings), outbox_path)
     return BatchResult(
         records=int(counters.get("records", 0)),
         rule_anomalies=int(counters.get("rule_anomalies", 0)),

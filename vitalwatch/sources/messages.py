@@ -86,10 +86,15 @@ def split_messages(messages: DataFrame, body_col: str = "body"):
 def encode_messages(readings: DataFrame) -> DataFrame:
     """One JSON line per reading with all ten fields in message order, nulls written out.
 
-    NaN vitals are written as the bare token ``NaN``, which the decoder reads back as NaN.
+    ``to_json`` quotes non-finite doubles (``"NaN"``); for the five vitals they are written as
+    the bare tokens ``NaN`` / ``Infinity``, which the decoder reads back as numbers.  The
+    pattern is anchored on an unescaped key, so text inside string values is never touched.
     """
     record = F.struct(*[F.col(name) for name in READING_FIELDS])
-    return readings.select(F.to_json(record, {"ignoreNullFields": "false"}).alias("value"))
+    text = F.to_json(record, {"ignoreNullFields": "false"})
+    vitals = "|".join(VITALS)
+    bare = F.regexp_replace(text, f'([{{,]"(?:{vitals})":)"(NaN|-?Infinity)"', "$1$2")
+    return readings.select(bare.alias("value"))
 
 
 def landed_line(body: Column) -> Column:

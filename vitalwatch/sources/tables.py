@@ -11,8 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalwatch.config import MonitorSettings
 
 
+def balanced(frame: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer partitions than there are cores.
+
+    A table stored as one large row group is read by a single task, which then also runs
+    all per-row work before the first shuffle.  Large inputs split into many partitions
+    already, and are returned unchanged, so no shuffle is added where it buys nothing.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() >= cores:
+        return frame
+    return frame.repartition(cores)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return balanced(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 def vital_readings(spark: SparkSession, folder: str) -> DataFrame:
