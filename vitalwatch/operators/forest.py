@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 
 from vitalwatch.operators.quantiles import exact_percentile
 from vitalwatch.schema import FEATURES, WINDOW_KEY
-from vitalwatch.session import checkpoint_root
+from vitalwatch.session import materialize
 
 Z_COLUMNS = ["z_hr", "z_glucose", "z_bp_systolic", "z_bp_diastolic", "z_spo2"]
 EULER_GAMMA = 0.5772156649
@@ -222,7 +222,12 @@ def _fit_trees_udf(seed: int, max_depth: int, z_cols: list[str]):
 
 
 def sample_for_trees(
-    scaled: DataFrame, n: int, trees: int = DEFAULT_TREES, seed: int = DEFAULT_SEED, max_samples: int = MAX_SAMPLES
+    scaled: DataFrame,
+    n: int,
+    trees: int = DEFAULT_TREES,
+    seed: int = DEFAULT_SEED,
+    max_samples: int = MAX_SAMPLES,
+    threshold: bool = True,
 ) -> DataFrame:
     """Rows (tree, rank, u, z...) of each tree's sample of ``psi = min(max_samples, n)`` rows."""
     psi = min(max_samples, n)
@@ -238,6 +243,11 @@ def sample_for_trees(
     per_tree = pool.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))).withColumn(
         "u", _uniform(seed, F.col("tree"), *_key_parts())
     )
+    pool_rows = min(n, pool_size)
+    if threshold and 4 * psi < pool_rows:
+        # Each tree needs only its psi smallest numbers: keep about four times that many
+        # before ranking.  fit_forest_nodes checks every tree got psi rows, else retries.
+        per_tree = per_tree.where(F.col("u") < F.lit(4.0 * psi / pool_rows))
     from pyspark.sql import Window
 
     order = Window.partitionBy("tree").orderBy("u", "patient_id", "age_group", "window_start")
@@ -249,12 +259,17 @@ def sample_for_trees(
 
 
 def fit_forest_nodes(
-    scaled: DataFrame, n: int, trees: int = DEFAULT_TREES, seed: int = DEFAULT_SEED, max_samples: int = MAX_SAMPLES
+    scaled: DataFrame,
+    n: int,
+    trees: int = DEFAULT_TREES,
+    seed: int = DEFAULT_SEED,
+    max_samples: int = MAX_SAMPLES,
+    threshold: bool = True,
 ) -> DataFrame:
     """The fitted forest as a DataFrame of nodes (tree, node, feature, split, size, depth)."""
     psi = min(max_samples, n)
     max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-    samples = sample_for_trees(scaled, n, trees, seed, max_samples)
+    samples = sample_for_trees(scaled, n, trees, seed, max_samples, threshold)
     return samples.groupBy("tree").applyInPandas(_fit_trees_udf(seed, max_depth, Z_COLUMNS), NODE_SCHEMA)
 
 
@@ -279,8 +294,13 @@ def model_from_nodes(nodes: pd.DataFrame, trees: int, psi: int) -> ForestModel:
 def fit_forest(
     scaled: DataFrame, n: int, trees: int = DEFAULT_TREES, seed: int = DEFAULT_SEED, max_samples: int = MAX_SAMPLES
 ) -> ForestModel:
+    psi = min(max_samples, n)
     nodes = fit_forest_nodes(scaled, n, trees, seed, max_samples).toPandas()
-    return model_from_nodes(nodes, trees, min(max_samples, n))
+    roots = nodes[nodes["node"] == 1]
+    if len(roots) < trees or (roots["size"] < psi).any():
+        # A tree's hash threshold kept fewer than psi rows (vanishingly rare): rank in full.
+        nodes = fit_forest_nodes(scaled, n, trees, seed, max_samples, threshold=False).toPandas()
+    return model_from_nodes(nodes, trees, psi)
 
 
 def score_column(model: ForestModel, z_cols: list[Column]) -> Column:
@@ -325,15 +345,15 @@ def score_column(model: ForestModel, z_cols: list[Column]) -> Column:
 
 
 def _checkpointed(frame: DataFrame, n: int) -> DataFrame:
-    """Cut the scored frame's lineage in the shared checkpoint folder.
+    """Keep the scores for the cutoff pass and the final rows.
 
     A small batch (at most the sample pool) is only persisted: recomputing its scores after
-    a lost executor is cheap and deterministic, and it saves a write per micro-batch.
+    a lost executor is cheap and deterministic, and it saves a write per micro-batch.  A
+    larger one is written to the shared checkpoint folder and read back.
     """
     if n <= DEFAULT_TREES * MAX_SAMPLES:
         return frame.persist()
-    checkpoint_root(frame.sparkSession)
-    return frame.checkpoint(eager=True)
+    return materialize(frame, "forest-scores")
 
 
 def score_windows(
@@ -343,12 +363,18 @@ def score_windows(
     max_samples: int = MAX_SAMPLES,
     min_rows: int = MIN_ROWS,
     stats: FeatureStats | None = None,
+    materialized: bool = False,
 ):
     """(windows with ``anomaly_score`` and ``_complete``, number of complete rows).
 
     Incomplete windows, and all windows of a batch with fewer than ``min_rows`` complete
-    ones, get 0.0.  The result is checkpointed so later passes do not score again.
+    ones, get 0.0.  The statistics, the sampling and the scoring each read the windows, so
+    unless the caller says they are ``materialized`` (e.g. a persisted micro-batch) they are
+    checkpointed first to the shared checkpoint folder.  The scores are kept too, so the
+    cutoff pass and the final rows do not score again.
     """
+    if not materialized:
+        windows = materialize(windows, "forest-windows")
     stats = stats or feature_stats(windows)
     complete = is_complete()
     if stats.n < min_rows:
@@ -377,6 +403,7 @@ def detect_outliers(
     contamination: float = CONTAMINATION,
     max_samples: int = MAX_SAMPLES,
     min_rows: int = MIN_ROWS,
+    materialized: bool = False,
 ) -> DataFrame:
     """Add ``is_ml_anomaly`` and ``anomaly_score`` to every window of the batch.
 
@@ -384,7 +411,7 @@ def detect_outliers(
     its score is strictly below the interpolated ``contamination`` percentile of the batch's
     scores.  Fewer than ``min_rows`` complete windows: every window gets false and 0.0.
     """
-    scored, n = score_windows(windows, trees, seed, max_samples, min_rows)
+    scored, n = score_windows(windows, trees, seed, max_samples, min_rows, materialized=materialized)
     if n < min_rows:
         return scored.drop("_complete").withColumn("is_ml_anomaly", F.lit(False))
     cutoff = contamination_cutoff_value(scored.where("_complete"), p=contamination, n=n)

@@ -26,11 +26,19 @@ class BatchResult:
 
 
 def process_windows(
-    window_rows: DataFrame, settings: MonitorSettings, processed_at: str, batch_id: int
+    window_rows: DataFrame,
+    settings: MonitorSettings,
+    processed_at: str,
+    batch_id: int,
+    materialized: bool = False,
 ) -> DataFrame:
-    """Rules, outlier model and verdicts for one batch of window metrics: processed rows."""
+    """Rules, outlier model and verdicts for one batch of window metrics: processed rows.
+
+    ``materialized`` says the window rows are already persisted (a streaming micro-batch),
+    so the outlier model need not checkpoint them.
+    """
     labelled = rules.apply_rules(window_rows, settings)
-    scored = forest.detect_outliers(labelled)
+    scored = forest.detect_outliers(labelled, materialized=materialized)
     return output.processed_records(scored, processed_at, batch_id)
 
 

@@ -40,3 +40,15 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(frame, purpose: str = "stage"):
+    """Write ``frame`` as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage on reliable storage (a lost executor does not recompute it) and,
+    unlike ``Dataset.checkpoint``, computes the frame only once.
+    """
+    spark = frame.sparkSession
+    path = new_work_dir(spark, purpose) + "/data"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -46,7 +46,7 @@ def process_batch(
         if batch.count() == 0:
             return
         processed_at = clock_text(clock() if clock else None)
-        processed = process_windows(batch, settings, processed_at, batch_id)
+        processed = process_windows(batch, settings, processed_at, batch_id, materialized=True)
         write_batch(processed, settings, processed_path, outbox_path, batch_id)
     finally:
         batch.unpersist()
