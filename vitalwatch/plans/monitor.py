@@ -43,20 +43,40 @@ def process_windows(
 
 
 def write_batch(
-    processed: DataFrame, settings: MonitorSettings, processed_path: str, outbox_path: str, batch_id: int
+    processed: DataFrame,
+    settings: MonitorSettings,
+    processed_path: str,
+    outbox_path: str,
+    batch_id: int,
+    reread: bool = True,
 ) -> BatchResult:
     """Write the processed rows of batch ``batch_id``, then the alert outbox of its anomalies.
 
     The table write comes first and any error fails the batch, so no alert refers to rows
-    that were not stored.  The counters are observed during the table write.  The outbox is
-    built from the stored rows, read back with partition pruning on ``batch_id``, so scores
-    are never computed twice and the outbox depends on durable data only.
+    that were not stored.  The counters are observed during the table write.
+
+    With ``reread`` (large batches, such as a backfill) the outbox is built from the stored
+    rows, read back with partition pruning on ``batch_id``: scores are not computed twice
+    and the outbox depends on durable data only.  A small micro-batch instead keeps its rows
+    in memory for the two writes, which avoids listing the growing table on every trigger.
     """
-    observed, observation = output.observe_batch_metrics(processed)
-    output.write_processed(observed, processed_path)
-    counters = observation.get
-    stored = output.read_processed(processed.sparkSession, processed_path).where(F.col("batch_id") == batch_id)
-    alerts.write_outbox(alerts.build_alert_outbox(stored, settings), outbox_path)
+    if reread:
+        observed, observation = output.observe_batch_metrics(processed)
+        output.write_processed(observed, processed_path)
+        counters = observation.get
+        stored = output.read_processed(processed.sparkSession, processed_path).where(
+            F.col("batch_id") == batch_id
+        )
+        alerts.write_outbox(alerts.build_alert_outbox(stored, settings), outbox_path)
+    else:
+        kept = processed.persist()
+        try:
+            observed, observation = output.observe_batch_metrics(kept)
+            output.write_processed(observed, processed_path)
+            counters = observation.get
+            alerts.write_outbox(alerts.build_alert_outbox(kept, settings), outbox_path)
+        finally:
+            kept.unpersist()
     return BatchResult(
         records=int(counters.get("records", 0)),
         rule_anomalies=int(counters.get("rule_anomalies", 0)),

@@ -47,7 +47,7 @@ def process_batch(
             return
         processed_at = clock_text(clock() if clock else None)
         processed = process_windows(batch, settings, processed_at, batch_id, materialized=True)
-        write_batch(processed, settings, processed_path, outbox_path, batch_id)
+        write_batch(processed, settings, processed_path, outbox_path, batch_id, reread=False)
     finally:
         batch.unpersist()
 
