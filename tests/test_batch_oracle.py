@@ -7,6 +7,7 @@ import pytest
 from tests.frames import assert_same_rows, duck
 from vitalwatch.operators import alerts, clean, forest, output, reports, rules, state, windows
 from vitalwatch.plans import batch_jobs
+from vitalwatch.sources import messages as message_sources
 
 CASES = {
     "parse_event_time": (batch_jobs.parse_event_time, f"SELECT * FROM ({clean.PARSED_READINGS_SQL}) p"),
@@ -87,3 +88,18 @@ def test_processed_matches_duckdb(spark, sf001, name):
     actual = job(spark, sf001).toPandas()
     expected = duck(sf001).sql(sql).df()
     assert_same_rows(actual, expected, rel=rel)
+
+
+MESSAGE_CASES = {
+    "decode_messages": (batch_jobs.decode_messages, message_sources.DECODE_MESSAGES_SQL),
+    "quarantine_bad_messages": (batch_jobs.quarantine_bad_messages, message_sources.QUARANTINE_BAD_MESSAGES_SQL),
+    "read_landed_readings": (batch_jobs.read_landed_readings, message_sources.READ_LANDED_READINGS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(MESSAGE_CASES))
+def test_messages_match_duckdb(spark, sf001, name):
+    job, sql = MESSAGE_CASES[name]
+    actual = job(spark, sf001).toPandas()
+    expected = duck(sf001).sql(sql).df()
+    assert_same_rows(actual, expected)

@@ -106,3 +106,34 @@ def decode_lines(lines: DataFrame, line_col: str = "value") -> DataFrame:
     """Readings of raw-zone lines: one row per line, all fields NULL for a rejected line."""
     _, fields = decode_columns(F.col(line_col))
     return lines.select(*fields)
+
+
+def _decode_sql(source: str, body: str, keep: str) -> str:
+    text = f"(CASE WHEN starts_with({body}, chr(65279)) THEN substr({body}, 2) ELSE {body} END)"
+    fields = []
+    for name in READING_FIELDS:
+        if name in VITALS:
+            fields.append(
+                f"CASE WHEN json_type(t) = 'OBJECT' AND json_type(t, '$.{name}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
+                f"THEN CAST(json_extract(t, '$.{name}') AS DOUBLE) END AS {name}"
+            )
+        else:
+            fields.append(
+                f"CASE WHEN json_type(t) = 'OBJECT' AND json_type(t, '$.{name}') = 'VARCHAR' "
+                f"THEN json_extract_string(t, '$.{name}') END AS {name}"
+            )
+    accepted = "coalesce(json_type(t) = 'OBJECT', false)"
+    return f"""
+SELECT {keep}{', ' if keep else ''}{', '.join(fields)}, {accepted} AS accepted
+FROM (SELECT *, CASE WHEN json_valid({text}) THEN {text} END AS t FROM {source}) m
+"""
+
+
+# DuckDB statements of message decoding over ``vital_messages`` (test oracles).
+DECODED_MESSAGES_SQL = _decode_sql("vital_messages", "body", "message_id, received_at, body")
+DECODE_MESSAGES_SQL = f"SELECT * EXCLUDE (accepted, body) FROM ({DECODED_MESSAGES_SQL}) d WHERE accepted"
+QUARANTINE_BAD_MESSAGES_SQL = f"SELECT message_id, received_at, body FROM ({DECODED_MESSAGES_SQL}) d WHERE NOT accepted"
+READ_LANDED_READINGS_SQL = f"""
+SELECT {', '.join(f'CASE WHEN accepted THEN {n} END AS {n}' for n in READING_FIELDS)}
+FROM ({_decode_sql("(SELECT translate(body, chr(13) || chr(10), '  ') AS line FROM vital_messages)", "line", "")}) d
+"""
