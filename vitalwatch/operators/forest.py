@@ -32,11 +32,12 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitalwatch.operators.quantiles import exact_percentile
+from vitalwatch.operators.windows import WINDOW_METRICS_SQL
 from vitalwatch.schema import FEATURES, WINDOW_KEY
 from vitalwatch.session import materialize
 
@@ -248,8 +249,6 @@ def sample_for_trees(
         # Each tree needs only its psi smallest numbers: keep about four times that many
         # before ranking.  fit_forest_nodes checks every tree got psi rows, else retries.
         per_tree = per_tree.where(F.col("u") < F.lit(4.0 * psi / pool_rows))
-    from pyspark.sql import Window
-
     order = Window.partitionBy("tree").orderBy("u", "patient_id", "age_group", "window_start")
     return (
         per_tree.withColumn("rank", F.row_number().over(order))
@@ -460,8 +459,6 @@ def attach_scores(windows: DataFrame, flagged_scores: DataFrame) -> DataFrame:
 
 
 def _feature_sql():
-    from vitalwatch.operators.windows import WINDOW_METRICS_SQL
-
     complete = f"""
 SELECT patient_id, age_group, window_start, avg_hr, avg_glucose, avg_bp_systolic, avg_bp_diastolic, avg_spo2
 FROM ({WINDOW_METRICS_SQL}) w

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from vitalwatch.config import MonitorSettings
 from vitalwatch.functions.timeparse import parse_instant
-from vitalwatch.operators.clean import CLEAN_READINGS_WITHOUT_RANGES_SQL, PARSED_READINGS_SQL
+from vitalwatch.operators.clean import CLEAN_READINGS_WITHOUT_RANGES_SQL, DEFAULT_RANGES, PARSED_READINGS_SQL
 from vitalwatch.operators.rules import LABELLED_WINDOWS_SQL, RULE_KINDS, rule_kind
+from vitalwatch.operators.windows import window_column
 from vitalwatch.schema import VITALS
 
 # Which rule kind confirms each kind of injected spike.
@@ -25,8 +26,6 @@ SPIKE_RULE = {
 
 def reading_quality_counts(readings: DataFrame, ranges=None) -> DataFrame:
     """One row of counts: rows, missing keys, bad times, kept rows and bad vitals among them."""
-    from vitalwatch.operators.clean import DEFAULT_RANGES
-
     ranges = DEFAULT_RANGES if ranges is None else ranges
     has_key = F.col("patient_id").isNotNull()
     has_time = parse_instant(F.col("timestamp")).isNotNull()
@@ -110,8 +109,6 @@ def detection_vs_injected(
     other.  Both sides are keyed by window start, which spreads a hot patient over many
     keys.  The per-reading result is then reduced with ``max`` flags before counting.
     """
-    from vitalwatch.operators.windows import window_column
-
     spikes = (
         cleaned.where(F.col("anomaly_type").isNotNull())
         .select("patient_id", "age_group", "anomaly_type", "event_time")
