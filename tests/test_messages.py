@@ -1,4 +1,4 @@
-"""Message decoding against a brute-force reference, encoding round trip and landing law."""
+"""Message decoding against a plain-Python decoder, encoding round trip and landing law."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from vitalwatch.schema import READING_FIELDS, VITALS
 from vitalwatch.sources import messages
 
 
-def reference_decode(body):
+def plain_decode(body):
     """Plain-Python statement of the decoding rules, for comparison."""
     if body is None:
         return None
@@ -54,27 +54,27 @@ BODIES = [
 ]
 
 
-def test_decoder_matches_reference_on_made_up_bodies(spark):
+def test_decoder_matches_plain_decoder_on_made_up_bodies(spark):
     frame = spark.createDataFrame([(str(i), None, b) for i, b in enumerate(BODIES)], "message_id string, received_at timestamp, body string")
     decoded, rejected = messages.split_messages(frame)
     got = {r["message_id"]: tuple(r[f] for f in READING_FIELDS) for r in decoded.collect()}
     rejected_ids = {r["message_id"] for r in rejected.collect()}
     for i, body in enumerate(BODIES):
-        expected = reference_decode(body)
+        expected = plain_decode(body)
         if expected is None:
             assert str(i) in rejected_ids, body
         else:
             assert all(_same(a, b) for a, b in zip(got[str(i)], expected)), (body, got[str(i)], expected)
 
 
-def test_decoder_matches_reference_on_odd_table(spark, odd_dir):
+def test_decoder_matches_plain_decoder_on_odd_table(spark, odd_dir):
     msgs = spark.read.parquet(os.path.join(odd_dir, "vital_messages.parquet"))
     decoded, rejected = messages.split_messages(msgs)
     rows = msgs.select("message_id", "receive_count", "body").collect()
-    expected_ok = sum(reference_decode(r.body) is not None for r in rows)
+    expected_ok = sum(plain_decode(r.body) is not None for r in rows)
     assert decoded.count() == expected_ok
     assert rejected.count() == len(rows) - expected_ok
-    sample = {(r.message_id, r.body): reference_decode(r.body) for r in rows[:400]}
+    sample = {(r.message_id, r.body): plain_decode(r.body) for r in rows[:400]}
     got = decoded.join(msgs.select("message_id", "body").limit(400), "message_id").collect()
     for r in got:
         expected = sample.get((r.message_id, r.body))
