@@ -80,3 +80,17 @@ def test_delivery_logs_or_raises_on_failure(spark):
     with pytest.raises(Exception):
         alerts.deliver_alerts(outbox.repartition(1), sender, on_error="raise").collect()
     assert alerts.deliver_alerts(outbox).where(F.col("delivered")).count() == 2
+
+
+def test_replayed_batches(spark):
+    rows = [
+        _row(1, "t1"), _row(1, "t1", start="2025-06-02 00:06:00"),
+        _row(1, "t2"), _row(1, "t2", start="2025-06-02 00:06:00"),
+        _row(2, "t1"), _row(2, "t3", hr=99.0),
+        _row(3, "t1"),
+    ]
+    frame = spark.createDataFrame(rows, PROCESSED_SCHEMA)
+    out = {r.batch_id: r for r in output.replayed_batches(frame).collect()}
+    assert set(out) == {1, 2}
+    assert out[1].identical and out[1].writes == 2 and out[1].min_rows == 2
+    assert not out[2].identical and out[2].last_processed_at == "t3"

@@ -152,3 +152,34 @@ FROM ({LABELLED_WINDOWS_SQL}) l
 
 
 ADD_AUDIT_COLUMNS_SQL, TO_OUTPUT_LAYOUT_SQL = _layout_sql()
+
+
+def replayed_batches(processed: DataFrame) -> DataFrame:
+    """Micro-batches written more than once, and whether every write carried the same rows.
+
+    Each write (``batch_id``, ``processed_at``) is summarised by its row count and an
+    order-independent fingerprint: the sum of a 64-bit hash of every row without
+    ``processed_at``, kept as a decimal so it never overflows.  Both steps are plain grouped
+    aggregates with partial aggregation; no write is ever held whole in one task.
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in PROCESSED_COLUMNS if c != "processed_at"])
+    writes = processed.groupBy("batch_id", "processed_at").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(row_hash.cast("decimal(38,0)")).alias("fingerprint")
+    )
+    per_batch = writes.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("writes"),
+        F.min("processed_at").alias("first_processed_at"),
+        F.max("processed_at").alias("last_processed_at"),
+        F.min("rows").alias("min_rows"),
+        F.max("rows").alias("max_rows"),
+        F.count_distinct("rows", "fingerprint").alias("_variants"),
+    )
+    return per_batch.where(F.col("writes") > 1).select(
+        "batch_id",
+        "writes",
+        "first_processed_at",
+        "last_processed_at",
+        "min_rows",
+        "max_rows",
+        (F.col("_variants") == 1).alias("identical"),
+    )

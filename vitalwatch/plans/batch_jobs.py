@@ -452,3 +452,8 @@ def monitor_vitals_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "monitor-backfill")
     monitor.write_batch(processed, settings, root + "/processed", root + "/outbox", 0)
     return output.read_processed(spark, root + "/processed").drop("window_date")
+
+
+def replayed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Micro-batches of the processed changelog written more than once, and whether alike."""
+    return output.replayed_batches(_processed(spark, data_dir))
