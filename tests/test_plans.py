@@ -38,3 +38,13 @@ def test_rules_and_alert_text_are_native_expressions(spark, sf0001):
     assert "Python" not in _plan(labelled)
     processed = spark.read.parquet(os.path.join(sf0001, "processed_windows.parquet"))
     assert "Python" not in _plan(alerts.render_alert_full(processed))
+
+
+def test_rebalanced_scan_still_prunes_and_pushes(spark, sf0001):
+    from vitalwatch.plans import batch_jobs
+
+    plan = _plan(batch_jobs.window_metrics(spark, sf0001))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "vital_readings" in line][0]
+    for unused in ("device_id", "anomaly_type", "source_file", "landed_at"):
+        assert unused not in scan
+    assert "IsNotNull(patient_id)" in scan
