@@ -158,25 +158,6 @@ class ForestModel:
     def trees(self) -> int:
         return self.feature.shape[0]
 
-    def path_lengths(self, x: np.ndarray) -> np.ndarray:
-        """Mean path length of each row of ``x`` (rows x features) over all trees."""
-        n = x.shape[0]
-        idx = np.ones((self.trees, n), dtype=np.int64)
-        tree_ix = np.arange(self.trees)[:, None]
-        rows = np.arange(n)[None, :]
-        for _ in range(self.max_depth):
-            feat = self.feature[tree_ix, idx]
-            inner = feat >= 0
-            if not inner.any():
-                break
-            value = x[rows, np.where(inner, feat, 0)]
-            right = value >= self.split[tree_ix, idx]
-            idx = np.where(inner, 2 * idx + right, idx)
-        return self.leaf_path[tree_ix, idx].sum(axis=0) / self.trees
-
-    def scores(self, x: np.ndarray) -> np.ndarray:
-        return -np.power(2.0, -self.path_lengths(x) / average_path_length(self.psi))
-
 
 def _fit_trees_udf(seed: int, max_depth: int, z_cols: list[str]):
     """The per-tree fitting function; self-contained so executors need not import this package."""
