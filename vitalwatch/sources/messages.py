@@ -38,7 +38,9 @@ def decode_columns(body: Column) -> tuple[Column, list[Column]]:
     """(accepted flag, the ten typed reading fields) of a message body column."""
     text = strip_bom(body)
     trimmed = F.trim(text, F.lit(" \t\r\n"))
-    variant = F.try_parse_json(F.regexp_replace(text, _NON_FINITE, "$1null"))
+    has_non_finite = text.contains("NaN") | text.contains("Infinity")
+    strict_text = F.when(has_non_finite, F.regexp_replace(text, _NON_FINITE, "$1null")).otherwise(text)
+    variant = F.try_parse_json(strict_text)
     accepted = (
         trimmed.startswith("{")
         & trimmed.endswith("}")
