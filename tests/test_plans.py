@@ -48,3 +48,13 @@ def test_rebalanced_scan_still_prunes_and_pushes(spark, sf0001):
     for unused in ("device_id", "anomaly_type", "source_file", "landed_at"):
         assert unused not in scan
     assert "IsNotNull(patient_id)" in scan
+
+
+def test_forest_scores_in_place_without_a_join(spark, sf0001):
+    from vitalwatch.operators import forest
+    from vitalwatch.plans import batch_jobs
+
+    scored = forest.detect_outliers(batch_jobs.window_metrics(spark, sf0001))
+    plan = _plan(scored)
+    assert "ArrowEvalPython" in plan
+    assert "Join" not in plan
