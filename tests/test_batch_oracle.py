@@ -74,6 +74,7 @@ PROCESSED_CASES = {
     "upsert_window_state": (batch_jobs.upsert_window_state, state.CURRENT_WINDOW_STATE_SQL, 1e-12),
     "build_alert_outbox": (batch_jobs.build_alert_outbox, alerts.BUILD_ALERT_OUTBOX_SQL, 1e-12),
     "write_processed_records": (batch_jobs.write_processed_records, output.WRITE_PROCESSED_RECORDS_SQL, 1e-12),
+    "replayed_batches": (batch_jobs.replayed_batches, output.REPLAYED_BATCHES_SQL, 1e-12),
     "add_audit_columns": (batch_jobs.add_audit_columns, output.ADD_AUDIT_COLUMNS_SQL, 1e-12),
     "to_output_layout": (batch_jobs.to_output_layout, output.TO_OUTPUT_LAYOUT_SQL, 1e-12),
     "complete_features": (batch_jobs.complete_features, forest.COMPLETE_FEATURES_SQL, 1e-12),

@@ -183,3 +183,20 @@ def replayed_batches(processed: DataFrame) -> DataFrame:
         "max_rows",
         (F.col("_variants") == 1).alias("identical"),
     )
+
+
+_ROW_TEXT_SQL = " || '|' || ".join(
+    f"coalesce(CAST({c} AS VARCHAR), '-')" for c in PROCESSED_COLUMNS if c != "processed_at"
+)
+
+# DuckDB statement of the replayed-batch report: each write fingerprinted by its sorted rows.
+REPLAYED_BATCHES_SQL = f"""
+WITH w AS (
+  SELECT batch_id, processed_at, count(*) AS rows,
+    md5(string_agg({_ROW_TEXT_SQL}, chr(10) ORDER BY {_ROW_TEXT_SQL})) AS fingerprint
+  FROM processed_windows GROUP BY batch_id, processed_at)
+SELECT batch_id, count(*) AS writes, min(processed_at) AS first_processed_at,
+  max(processed_at) AS last_processed_at, min(rows) AS min_rows, max(rows) AS max_rows,
+  count(DISTINCT (rows, fingerprint)) = 1 AS identical
+FROM w GROUP BY batch_id HAVING count(*) > 1
+"""
