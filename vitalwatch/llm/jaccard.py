@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vitalwatch.llm.components import Forest, connected_components
 from vitalwatch.llm.storage import written
-from vitalwatch.llm.wordhash import MIX, mixed, words
+from vitalwatch.llm.wordhash import MIX, mixed, pieces, words
 
 #: Bits of the table that says which n-grams are common: 8 MB, whatever the corpus.
 COMMON_BITS = 26
@@ -40,6 +40,10 @@ def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
 
     A text of fewer than ``n`` words is one n-gram; one without words has none.
     """
+    return [own for piece in pieces(texts) for own in _sets(piece, n)]
+
+
+def _sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     word, _, _, first, _ = words(texts)
     gram = np.zeros(max(len(word) - n + 1, 0), np.uint64)
     for k in range(n):

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vitalwatch.llm import bpe, jaccard, mixing, secrets, toxicity, urlfilter
 
-from vitalwatch.llm import jaccard
+#: The vocabulary used for this corpus, in the folder of tokenizer files.
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+#: Which web addresses may be used: host, start of the path, verdict.
+URL_RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block"))
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +22,40 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles overlap by at least 90 %."""
     return jaccard.near_duplicate_groups(table(spark, data_dir, "documents"), n=3, percent=90)
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of BPE tokens, and digests of the ids and of the text decoded from them."""
+    ranks = bpe.rank_table(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
+    decoded = bpe.decode(bpe.encode(table(spark, data_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address may be used, and the rule that says so."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urlfilter.judged(table(spark, data_dir, "pages").select("page_id", "url"), rules).select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials."""
+    return secrets.scan(table(spark, data_dir, "documents").select("doc_id", "text")).select("row.doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document gives to a mix of sources weighted 5 : 2 : 1 in turn."""
+    return mixing.mixed(table(spark, data_dir, "documents"), keep=("doc_id",)).select("row.doc_id", "size", "source_size", "target", "taken")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, learned from two thirds of the labels; ``held_out`` marks the other third."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit(documents, table(spark, data_dir, "labels").where(~held_out))
+    scores = toxicity.scored(documents, model)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted", "offending")

@@ -6,6 +6,8 @@ hashing words over that one buffer costs a few array operations per batch, not a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -37,6 +39,16 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def pieces(column: pa.Array, most: int = 4_000_000) -> Iterator[pa.Array]:
+    """The column in order, in slices of about ``most`` bytes of text (a longer text is a slice of its own)."""
+    _, offsets = utf8(column)
+    at = 0
+    while at < len(column):
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, side="right")) - 1)
+        yield column.slice(at, end - at)
+        at = end
+
+
 def hashed_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each run of bytes, eight bytes a step."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
@@ -57,15 +69,16 @@ def hashed_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return out
 
 
-def words(column: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def words(column: pa.Array, lower: bool = True, space: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each word's hash, start and end, the number of the first word of each text (and the total), and the bytes.
 
-    A word is a run of bytes other than space, tab and line breaks; with ``lower``, A-Z count as a-z.
+    A word is a run of bytes that ``space`` doesn't mark: by default, other than space, tab and line breaks.
+    With ``lower``, A-Z count as a-z.
     """
     data, offsets = utf8(column)
     if lower:
         data = LOWER[data]
-    word = np.concatenate([[False], ~IS_SPACE[data], [False]])
+    word = np.concatenate([[False], ~space[data], [False]])
     starts = word[1:-1] & ~word[:-2]
     ends = word[1:-1] & ~word[2:]
     edges = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]  # a word ends with its text
