@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwatch.llm import bpe, jaccard, mixing, secrets, toxicity, urlfilter
+from vitalwatch.llm import bpe, jaccard, maintext, mixing, secrets, toxicity, urlfilter, warc
+from vitalwatch.llm.storage import shared_folder
 
 #: The vocabulary used for this corpus, in the folder of tokenizer files.
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -59,3 +60,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit(documents, table(spark, data_dir, "labels").where(~held_out))
     scores = toxicity.scored(documents, model)
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted", "offending")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC files in the shared folder and list what reading them back finds."""
+    path = shared_folder(spark, "warc")
+    warc.write(table(spark, data_dir, "pages"), path)
+    header = lambda name: F.col("headers")[name]
+    page = lambda name: F.regexp_extract(header(name), r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+    return warc.read(spark, path).where("type <> 'gap'").select(
+        page("warc-record-id").alias("page_id"),
+        header("warc-payload-length").cast("long").alias("payload_bytes"),
+        F.regexp_replace(header("warc-payload-digest"), "^sha1:", "").alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        page("warc-refers-to").alias("refers_to"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return maintext.extracted(table(spark, data_dir, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -21,7 +21,9 @@ from vitalwatch.llm.wordhash import pieces, words
 BITS = 18
 #: The most labelled documents that are used for training; 20,000 take about 100 MB on the Spark driver.
 SAMPLE = 20_000
-STEPS = 250
+STEPS = 400
+#: Toxic documents that must hold a word for it to get a weight, and the pull of weights towards 0.
+LEAST_HELD, PENALTY = 4, 0.03
 #: Letters, digits and bytes of non-ASCII characters make words here.
 NOT_WORD = np.array([not (b >= 128 or chr(b).isalnum()) for b in range(256)])
 ENDS_SENTENCE = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
@@ -52,28 +54,31 @@ def bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def sentence_scores(model: Model, slots: np.ndarray, sentence: np.ndarray, total: int) -> np.ndarray:
-    z = model.bias + np.bincount(sentence, model.weights[slots], total)
+    used = model.weights[slots] != 0
+    once = np.unique(sentence[used] * (1 << BITS) + slots[used])  # a word counts once a sentence
+    z = model.bias + np.bincount(once >> BITS, model.weights[once & ((1 << BITS) - 1)], total)
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
 def trained(slots: np.ndarray, sentence: np.ndarray, begin: np.ndarray, toxic: np.ndarray) -> Model:
     """Fit word weights by gradient steps on the noisy-or's log-likelihood, with a small penalty on weights.
 
-    Words start from how much more often toxic documents hold them.  Without both labels the model gives
-    every text the same low or high score.
+    Only words that toxic documents hold clearly more often than chance would have it get a weight, and a
+    word counts once a sentence.  Without both labels the model gives every text the same low or high score.
     """
     if not len(toxic) or toxic.all() or not toxic.any():
         return Model(np.zeros(1 << BITS), 5.0 if len(toxic) and toxic.all() else -5.0)
     text = np.repeat(np.arange(len(toxic)), np.diff(begin))[sentence]
     pairs = np.unique(text * (1 << BITS) + slots)
     held = [np.bincount(pairs[toxic[pairs >> BITS] == k] & ((1 << BITS) - 1), minlength=1 << BITS) for k in (False, True)]
-    used = np.flatnonzero(held[0] + held[1] >= 3)  # rarer words would only be learned by heart
+    chance = (held[0] + held[1]) * toxic.mean()
+    used = np.flatnonzero((held[1] >= LEAST_HELD) & (held[1] - chance > 5 * np.sqrt(chance) + 1))
     number = np.full(1 << BITS, -1)
     number[used] = np.arange(len(used))
     keep = number[slots] >= 0
-    slots, sentence = number[slots[keep]], sentence[keep]
-    odds = np.log((held[1][used] + 0.5) / (toxic.sum() + 1)) - np.log((held[0][used] + 0.5) / ((~toxic).sum() + 1))
-    parameters = np.append(np.where(odds > 1.5, odds, 0), -5.0)
+    once = np.unique(sentence[keep] * (1 << BITS) + number[slots[keep]])
+    slots, sentence = once & ((1 << BITS) - 1), once >> BITS
+    parameters = np.append(np.full(len(used), 2.0), -5.0)
     total, doc = int(begin[-1]), np.repeat(np.arange(len(toxic)), np.diff(begin))
     first, second = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
@@ -81,7 +86,7 @@ def trained(slots: np.ndarray, sentence: np.ndarray, begin: np.ndarray, toxic: n
         p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
         clean = np.exp(np.bincount(doc, np.log1p(-np.minimum(p, 1 - 1e-9)), len(toxic)))
         push = np.where(toxic, clean / np.maximum(1 - clean, 1e-6), -1)[doc] * p
-        slope = np.append(np.bincount(slots, push[sentence], len(used)) - 0.05 * parameters[:-1], push.sum()) / len(toxic)
+        slope = np.append(np.bincount(slots, push[sentence], len(used)) - PENALTY * parameters[:-1], push.sum()) / len(toxic)
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         parameters += 0.1 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
     weights = np.zeros(1 << BITS)
@@ -93,11 +98,12 @@ def fit(documents: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Model:
     """Learn from ``labels (doc_id, toxic)`` and the texts of those documents.
 
     At most ``most`` labelled documents are used, picked by a hash of their ids; rows with a null id or
-    label are left out, and of repeated labels the higher one counts.
+    label are left out, of repeated labels the higher one counts,
+    and equal texts count once.
     """
     chosen = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", (F.col("toxic") > 0).alias("toxic"))
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", (F.col("toxic") > 0).alias("toxic")).dropDuplicates(["text"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
