@@ -274,14 +274,36 @@ def confirmed(candidates: DataFrame, texts: DataFrame, names: DataFrame, n: int,
 
 
 def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for each row of ``documents (doc_id, text)``.
+    """``(doc_id, n_shingles, component_id, text_key)`` for each row of ``documents (doc_id, text)``.
 
     Texts link where the intersection of their sets of ``n``-word shingles is at least ``percent`` % of
     the union; A-Z count as a-z.  ``component_id`` is the smallest doc_id that links lead to, the row's
     own included.  A null or blank text has no shingles and links with nothing.  Rows that repeat an id
-    are each judged by their own text; a null id never names a component unless all its ids are null.
-    Other columns are ignored.  No rows give no rows.
+    are each judged by their own text, whose hash is ``text_key``; a null id never names a component unless
+    all its ids are null.  Other columns are ignored.  No rows give no rows.
     """
+    rows = _grouped(documents, n, percent)
+    least = rows.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    alone = rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "text_key")
+    return rows.where("n_shingles > 0").join(least, "component").select("doc_id", "n_shingles", "component_id", "text_key").unionByName(alone)
+
+
+def deduplicated(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one row of each group of near duplicates: the one with the smallest doc_id.
+
+    Null and blank texts have no duplicates and stay.
+    """
+    rows = _grouped(documents, n, percent)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")))
+    kept = rows.where("n_shingles > 0").groupBy("component").agg(first.alias("first")).select("first.kept_id", "first.kept_key")
+    keyed = documents.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
+    blank = ~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    one = keyed.where(~blank).join(kept, (F.col("text_key") == F.col("kept_key")) & F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text_key"])
+    return one.unionByName(keyed.where(blank)).select(documents.columns)
+
+
+def _grouped(documents: DataFrame, n: int, percent: int) -> DataFrame:
+    """``(doc_id, text_key, n_shingles, component)``, a component being named by one of its sets' keys."""
     keyed = documents.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("row_key"), "text")
     texts = keyed.select("row_key", "text")
     read = written(signatures(texts, n), "signatures")
@@ -302,7 +324,4 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -
     groups = written(connected_components(links.unionByName(more)), "groups")
 
     rows = keyed.select("doc_id", "row_key").join(named, "row_key").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
-    rows = written(rows.select("doc_id", "n_shingles", F.coalesce("component", "set_key").alias("component")), "rows")
-    least = rows.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    alone = rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return rows.where("n_shingles > 0").join(least, "component").select("doc_id", "n_shingles", "component_id").unionByName(alone)
+    return written(rows.select("doc_id", F.col("row_key").alias("text_key"), "n_shingles", F.coalesce("component", "set_key").alias("component")), "rows")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwatch.llm import bpe, jaccard, maintext, mixing, secrets, toxicity, urlfilter, warc
+from vitalwatch.llm import bpe, jaccard, maintext, mixing, secrets, smallworld, toxicity, urlfilter, vectors, warc
 from vitalwatch.llm.storage import shared_folder
 
 #: The vocabulary used for this corpus, in the folder of tokenizer files.
@@ -80,3 +80,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return maintext.extracted(table(spark, data_dir, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return smallworld.near_duplicates(table(spark, data_dir, "embeddings"), least=0.9)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding."""
+    rows = table(spark, data_dir, "embeddings")
+    return vectors.nearest(rows, rows.where("vec_id % 100 = 0"), k=10)

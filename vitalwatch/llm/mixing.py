@@ -49,13 +49,13 @@ def mixed(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), repeats:
     own.  Blank texts take no words; no rows give no rows.
     """
     order = F.xxhash64("doc_id", "text")
-    sized = documents.select(F.struct(*keep).alias("row"), "source", word_count("text").alias("size"), order.alias("order"), F.shiftrightunsigned(order, 52).alias("part"))
-    parts = sized.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
+    queue = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))  # the source as a key that is never null
+    sized = documents.select(F.struct(*keep).alias("row"), "source", queue.alias("queue"), word_count("text").alias("size"), order.alias("order"), F.shiftrightunsigned(order, 52).alias("part"))
+    parts = sized.groupBy("queue", "source", "part").agg(F.sum("size").alias("part_size"))
     targets = source_targets(parts.groupBy("source").agg(F.sum("part_size").alias("source_size")), weights, repeats)
-    before = F.sum("part_size").over(Window.partitionBy("source").orderBy("part")) - F.col("part_size")
-    parts = parts.withColumn("before", before).withColumnRenamed("source", "s").withColumnRenamed("part", "p")
-    placed = sized.join(parts, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p"))).drop("s", "p")
-    running = F.sum("size").over(Window.partitionBy("source", "part").orderBy("order", "size").rowsBetween(Window.unboundedPreceding, 0))
+    before = F.sum("part_size").over(Window.partitionBy("queue").orderBy("part")) - F.col("part_size")
+    placed = sized.join(parts.select("queue", "part", before.alias("before")), ["queue", "part"])
+    running = F.sum("size").over(Window.partitionBy("queue", "part").orderBy("order", "size").rowsBetween(Window.unboundedPreceding, 0))
     placed = placed.withColumn("running", F.col("before") + running)
     targets = targets.withColumnRenamed("source", "s")
     placed = placed.join(targets, F.col("source").eqNullSafe(F.col("s"))).drop("s")
@@ -77,3 +77,9 @@ def mixed(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), repeats:
     copies = sum((F.when(x, 1).otherwise(0) for x in served_in_time), F.lit(0))
     taken = F.when(F.col("size") > 0, F.col("size") * copies).otherwise(0).cast("long")
     return placed.crossJoin(F.broadcast(end)).select("row", "size", "source_size", "target", taken.alias("taken"))
+
+
+def repeated(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), repeats: int = 3) -> DataFrame:
+    """The mix itself: each row of ``documents`` as often as :func:`mixed` takes it."""
+    taken = mixed(documents, weights, repeats).where("taken > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int")))).select("row.*")
