@@ -26,8 +26,8 @@ from vitalwatch.llm.wordhash import MIX, mixed, pieces, words
 COMMON_BITS = 26
 #: Bits of the table that says which texts to read again: 8 MB.
 CHOSEN_BITS = 26
-#: Members of a posting list that are compared at once.
-BLOCK = 2048
+#: Members up to which all pairs of a posting list are weighed at once, and members of longer lists that are searched together.
+SHORT, BLOCK = 32, 2048
 #: Candidates in one trie.
 TRIE = 256
 
@@ -144,50 +144,86 @@ def least_shared(a, b, percent: int):
     return -(-percent * (a + b) // (100 + percent))
 
 
-def may_link(size, place, bits, i: int, others: np.ndarray, percent: int) -> np.ndarray:
-    """Which of ``others`` could be similar to member ``i``, by length, position in both sets and bitmap."""
-    need = least_shared(size[i], size[others], percent)
-    apart = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
-    return (1 + np.minimum(size[i] - place[i] - 1, size[others] - place[others] - 1) + np.minimum(place[i], place[others]) >= need) & (apart <= size[i] + size[others] - 2 * need)
-
-
-def lists_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The posting lists of a partition sorted by n-gram, leaving out those of one member."""
-    rest = None
+class Lists:
+    """Whole posting lists, sorted by n-gram and size, as arrays."""
+
+    def __init__(self, rows: pd.DataFrame, percent: int) -> None:
+        self.percent = percent
+        self.key = rows["set_key"].to_numpy()
+        self.size, self.place = rows["size"].to_numpy(np.int64), rows["place"].to_numpy(np.int64)
+        self.bits = np.frombuffer(b"".join(rows["bitmap"]), np.uint64).reshape(-1, 4)
+        self.group = rows["component"].to_numpy() if "component" in rows else None
+        gram = rows["shingle"].to_numpy()
+        self.edges = np.concatenate([[0], np.flatnonzero(gram[1:] != gram[:-1]) + 1, [len(gram)]])
+
+    def may_link(self, i: np.ndarray | int, j: np.ndarray) -> np.ndarray:
+        """Which members ``j`` could be similar to ``i``, by length, position in both sets and bitmap."""
+        need = least_shared(self.size[i], self.size[j], self.percent)
+        before, after = np.minimum(self.place[i], self.place[j]), np.minimum(self.size[i] - self.place[i], self.size[j] - self.place[j])
+        apart = np.bitwise_count(self.bits[j] ^ self.bits[i]).sum(axis=1, dtype=np.int64)
+        return (before + after >= need) & (apart <= self.size[i] + self.size[j] - 2 * need)
+
+    def short_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All pairs that could be linked in lists of up to SHORT members, by distance within the list."""
+        length = np.diff(self.edges)
+        end = np.repeat(np.where(length <= SHORT, self.edges[1:], 0), length)
+        i = np.arange(len(self.key))
+        for apart in range(1, SHORT):
+            i = i[i + apart < end[i]]
+            if not len(i):
+                return
+            now = i if self.group is None else i[self.group[i] != self.group[i + apart]]
+            now = now[self.may_link(now, now + apart)]
+            yield self.key[now], self.key[now + apart]
+
+    def long(self) -> Iterator[tuple[int, int]]:
+        """Where the longer lists start and end."""
+        at = np.flatnonzero(np.diff(self.edges) > SHORT)
+        return zip(self.edges[at].tolist(), self.edges[at + 1].tolist(), strict=True)
+
+
+def whole_lists(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[Lists]:
+    """The posting lists of a partition sorted by n-gram, many at a time, none of them split."""
+    rest: list[pd.DataFrame] = []
     for batch in batches:
-        batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
         if not len(batch):
             continue
-        new = np.flatnonzero(np.diff(batch["shingle"].to_numpy())) + 1
-        edges = np.concatenate([[0], new]).tolist()
-        for a, b in zip(edges[:-1], edges[1:], strict=True):
-            if b - a > 1:
-                yield batch.iloc[a:b]
-        rest = batch.iloc[edges[-1] :]
-    if rest is not None and len(rest) > 1:
-        yield rest
+        gram = batch["shingle"].to_numpy()
+        last = int(np.searchsorted(gram, gram[-1]))
+        if last or rest and rest[0]["shingle"].iloc[0] != gram[0]:
+            yield Lists(pd.concat([*rest, batch.iloc[:last]], ignore_index=True), percent)
+            rest = []
+        rest.append(batch.iloc[last:])
+    if rest:
+        yield Lists(pd.concat(rest, ignore_index=True), percent)
+
+
+def distinct_pairs(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
 
 
 def first_candidates(lists: DataFrame, percent: int) -> DataFrame:
     """Pairs that connect, within each posting list, all sets that could be linked: fewer pairs than members."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        forest, out = Forest(), []
-        for own in lists_of(batches):
-            key, size, place = own["set_key"].to_numpy(), own["size"].to_numpy(np.int64), own["place"].to_numpy(np.int64)
-            bits = np.frombuffer(b"".join(own["bitmap"]), np.uint64).reshape(-1, 4)
-            for start in range(0, len(own), BLOCK):
-                left = np.arange(start, min(start + BLOCK, len(own)))
-                queue = []
-                while len(left):
-                    if not queue:
-                        queue, left = [left[0]], left[1:]
-                    i = queue.pop()
-                    near = may_link(size, place, bits, i, left, percent)
-                    queue += left[near].tolist()
-                    out += [(int(key[i]), int(key[j])) for j in left[near] if forest.join(int(key[i]), int(key[j]))]
-                    left = left[~near]
-        yield pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+        forest = Forest()
+        for own in whole_lists(batches, percent):
+            pairs = [distinct_pairs(a, b) for a, b in own.short_pairs()]
+            for start, end in own.long():
+                for at in range(start, end, BLOCK):
+                    left, queue = np.arange(at, min(at + BLOCK, end)), []
+                    while len(left):
+                        if not queue:
+                            queue, left = [left[0]], left[1:]
+                        i = queue.pop()
+                        near = own.may_link(i, left)
+                        queue += left[near].tolist()
+                        if near.any():
+                            pairs.append(distinct_pairs(np.full(near.sum(), own.key[i]), own.key[left[near]]))
+                        left = left[~near]
+            if pairs:
+                found = pd.concat(pairs).drop_duplicates()
+                yield found[[forest.join(a, b) for a, b in zip(found["a"].tolist(), found["b"].tolist(), strict=True)]]
 
     return lists.repartition("shingle").sortWithinPartitions("shingle", "size", "set_key").mapInPandas(search, "a long, b long").distinct()
 
@@ -196,16 +232,16 @@ def other_candidates(lists: DataFrame, percent: int) -> DataFrame:
     """Every pair of a posting list that could be linked and isn't connected yet."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for own in lists_of(batches):
-            key, size, place, group = (own[c].to_numpy() for c in ("set_key", "size", "place", "component"))
-            size, place = size.astype(np.int64), place.astype(np.int64)
-            bits = np.frombuffer(b"".join(own["bitmap"]), np.uint64).reshape(-1, 4)
-            last = np.searchsorted(size, size * 100 // percent, side="right")  # sizes ascend within a list
-            for i in range(len(own) - 1):
-                others = i + 1 + np.flatnonzero(group[i + 1 : last[i]] != group[i])
-                if len(others):
-                    others = others[may_link(size, place, bits, i, others, percent)]
-                    yield pd.DataFrame({"a": np.minimum(key[i], key[others]), "b": np.maximum(key[i], key[others])})
+        for own in whole_lists(batches, percent):
+            for a, b in own.short_pairs():
+                yield distinct_pairs(a, b)
+            for start, end in own.long():
+                last = start + np.searchsorted(own.size[start:end], own.size[start:end] * 100 // percent, side="right")  # sizes ascend within a list
+                for i in range(start, end - 1):
+                    others = i + 1 + np.flatnonzero(own.group[i + 1 : last[i - start]] != own.group[i])
+                    others = others[own.may_link(i, others)]
+                    if len(others):
+                        yield distinct_pairs(np.full(len(others), own.key[i]), own.key[others])
 
     return lists.repartition("shingle").sortWithinPartitions("shingle", "size", "set_key").mapInPandas(search, "a long, b long").distinct()
 
@@ -319,7 +355,7 @@ def _grouped(documents: DataFrame, n: int, percent: int) -> DataFrame:
     links = written(confirmed(tried, texts, names, n, percent), "links")
     groups = connected_components(links)
     lists = lists.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    rest = other_candidates(lists, percent).join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+    rest = other_candidates(lists, percent).join(tried, ["a", "b"], "left_anti")
     more = written(confirmed(written(rest, "candidates"), texts, names, n, percent), "links")
     groups = written(connected_components(links.unionByName(more)), "groups")
 
