@@ -33,7 +33,7 @@ def payload_digest(text: Column) -> Column:
 
 
 def write(pages: DataFrame, path: str) -> None:
-    """Write ``pages (page_id, url, html)`` as WARC files to the new folder ``path``.
+    """Write ``pages (page_id, url, html)`` as gzipped WARC files to the new folder ``path``.
 
     Of pages with equal payloads, those with the largest page_id hold it (``response``); the others only
     refer to that page (``revisit``).  A null html is an empty payload; a null page_id counts as the
@@ -61,7 +61,7 @@ def write(pages: DataFrame, path: str) -> None:
         F.lit(END),
         block,
     )
-    pages.select(record.alias("value")).write.option("lineSep", END).option("maxRecordsPerFile", FILE_RECORDS).text(path)
+    pages.select(record.alias("value")).write.option("lineSep", END).option("maxRecordsPerFile", FILE_RECORDS).option("compression", "gzip").text(path)
 
 
 def record_at(data: bytes, at: int) -> tuple[int, dict[str, str], bytes] | None:
@@ -91,38 +91,57 @@ def record_at(data: bytes, at: int) -> tuple[int, dict[str, str], bytes] | None:
     return end + 4, headers, payload
 
 
-def records(data: bytes) -> Iterator[tuple[int, int, str, dict[str, str], bytes | None]]:
-    """``(offset, length, type, headers, payload)`` of each record; type ``gap`` for bytes that are none.
+Row = tuple[int, int, str, dict[str, str], bytes | None]
 
-    A file of gzip members is read member by member, with offsets into the compressed file.
-    """
-    at, broken, zipped = 0, None, data.startswith(GZIP) or not VERSION.search(data, 0, 1 << 20) and GZIP in data
+
+def plain_records(data: bytes) -> Iterator[Row]:
+    at, broken = 0, None
     while at < len(data):
-        found = None
-        if zipped:
-            member = zlib.decompressobj(31)
-            try:
-                plain = member.decompress(data[at:] if at else data)
-                if member.eof and (inner := record_at(plain, 0)) and inner[0] == len(plain):
-                    found = (len(data) - len(member.unused_data), *inner[1:])
-            except zlib.error:
-                pass
-        else:
-            found = record_at(data, at)
-        if found:
+        if found := record_at(data, at):
             if broken is not None:
                 yield broken, at - broken, "gap", {}, None
                 broken = None
-            yield at, found[0] - at, found[1].get("warc-type", ""), found[1], found[2]
-            at = found[0]
+            end, headers, payload = found
+            yield at, end - at, headers.get("warc-type", ""), headers, payload
+            at = end
         else:
             broken = at if broken is None else broken
-            after = data.find(GZIP, at + 1) if zipped else (m.start() if (m := VERSION.search(data, at + 1)) else -1)
-            at = after if after >= 0 else len(data)
+            after = VERSION.search(data, at + 1)
+            at = after.start() if after else len(data)
     if broken is not None:
         yield broken, len(data) - broken, "gap", {}, None
 
 
+def records(data: bytes) -> Iterator[Row]:
+    """``(offset, length, type, headers, payload)`` of each record; type ``gap`` for bytes that are none.
+
+    A gzipped file is read member by member, each with one record or many; what can still be unpacked of a
+    broken member is read too.  Offset and length are then those of the member in the compressed file.
+    """
+    if not data.startswith(GZIP) and (VERSION.match(data) or GZIP not in data):
+        yield from plain_records(data)
+        return
+    at = 0
+    while at < len(data):
+        member, plain, end = zlib.decompressobj(31), [], at
+        try:
+            while end < len(data) and not member.eof:
+                plain.append(member.decompress(data[end : end + 65536]))
+                end += 65536
+        except zlib.error:
+            pass
+        if member.eof:
+            end = min(end, len(data)) - len(member.unused_data)
+        else:
+            end = data.find(GZIP, at + 1)
+            end = end if end >= 0 else len(data)
+        found = list(plain_records(b"".join(plain)))
+        yield from ((at, end - at, *record[2:]) for record in found)
+        if not member.eof and not (found and found[-1][2] == "gap"):
+            yield at, end - at, "gap", {}, None
+        at = end
+
+
 def read(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the WARC files under ``path``, plain or gzipped, and a ``gap`` row for each damaged stretch.
 
