@@ -101,3 +101,12 @@ def test_landed_lines_have_no_breaks(spark, odd_dir):
     bodies = [r.body for r in msgs.select("body").collect()]
     assert all("\n" not in v and "\r" not in v for v in lines)
     assert all(v.replace(" ", "") == b.replace("\r", "").replace("\n", "").replace(" ", "") for v, b in zip(lines, bodies))
+
+
+def test_a_body_is_exactly_one_object(spark):
+    # Bodies made up for the test: one object, then objects with something after them.
+    good = ['{"patient_id": "a"}', ' {"patient_id": "b", "patient_id": "a"}\n']
+    bad = ['{"patient_id": "a"} junk}', '{"patient_id": "a"}{"patient_id": "b"}', '{"patient_id": "a"},7,{"patient_id": "b"}', "[{}]", "7", "", None]
+    rows = spark.createDataFrame([(str(i), None, body) for i, body in enumerate(good + bad)], "message_id string, received_at timestamp, body string")
+    assert [r.patient_id for r in messages.decode_messages(rows).orderBy("message_id").collect()] == ["a", "a"]
+    assert messages.quarantine_bad_messages(rows).count() == len(bad)

@@ -57,10 +57,10 @@ def test_late_readings_and_changelog(spark, scratch_dir):
         for r in changelog.select("batch_id", "window_start", "reading_count").collect()
     }
     batch3 = sorted((w, c) for b, w, c in emitted if b == 3)
-    assert batch3 == [("12:06", 1), ("12:07", 1), ("12:08", 1), ("12:11", 1), ("12:12", 1), ("12:13", 1), ("12:14", 1), ("12:15", 1)]
+    assert batch3 == [("12:07", 1), ("12:08", 1), ("12:11", 1), ("12:12", 1), ("12:13", 1), ("12:14", 1), ("12:15", 1)]
     assert sorted((w, c) for b, w, c in emitted if b == 2) == [("12:17", 2), ("12:18", 2), ("12:19", 2), ("12:20", 2), ("12:21", 1)]
     dropped = sum(p["stateOperators"][0].get("numRowsDroppedByWatermark", 0) for p in query.recentProgress)
-    assert dropped == 7
+    assert dropped == 8
 
     # The admitted rows with their batch numbers, as the stream above admitted them.
     rows = [
@@ -74,8 +74,8 @@ def test_late_readings_and_changelog(spark, scratch_dir):
         "source_file string, landed_at timestamp, batch_id bigint",
     )
     late = stream_windows.late_readings_dropped(admitted, MonitorSettings())
-    assert late.count() == 7
-    assert late.where(F.col("event_time") == F.lit(f"{DAY} 12:08:30").cast("timestamp")).count() == 2
+    assert late.count() == 8
+    assert late.where(F.col("event_time") == F.lit(f"{DAY} 12:08:30").cast("timestamp")).count() == 3
 
 
 def test_restart_resumes_without_repeats(spark, scratch_dir):
@@ -113,6 +113,6 @@ def test_monitor_writes_processed_rows_and_outbox(spark, scratch_dir):
     assert all(r.is_anomaly == (r.rule_anomaly != "" or r.is_ml_anomaly) for r in rows)
     latest = current_window_state(processed.drop("window_date"))
     counts = {r.window_start: r.reading_count for r in latest.collect()}
-    assert counts["2025-06-02 12:20:00"] == 2 and counts["2025-06-02 12:06:00"] == 1
+    assert counts["2025-06-02 12:20:00"] == 2 and counts["2025-06-02 12:07:00"] == 1
     outbox = read_outbox(spark, os.path.join(work, "outbox"))
     assert outbox.count() == processed.where("is_anomaly").count()

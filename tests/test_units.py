@@ -144,3 +144,12 @@ def test_alert_ids_are_stable_and_distinct(spark):
     )
     ids = [r[0] for r in frame.select(alerts.alert_id(F.col("batch_id"), F.col("patient_id"), F.col("age_group"), F.col("window_start"))).collect()]
     assert ids[0] == ids[2] and ids[0] != ids[1]
+
+
+def test_the_mean_of_one_reading_is_that_reading(spark):
+    from vitalwatch.operators.windows import tumbling_window_metrics
+
+    values = [72.123456789, 5e12, 1e-7]
+    rows = spark.createDataFrame([(f"P{i}", "adult", v, v, v, v, v) for i, v in enumerate(values)], "patient_id string, age_group string, heart_rate double, bp_systolic double, bp_diastolic double, glucose double, spo2 double")
+    rows = rows.selectExpr("*", "timestamp'2025-06-02 12:00:00' AS event_time")
+    assert [r.avg_hr for r in tumbling_window_metrics(rows).orderBy("patient_id").collect()] == values

@@ -10,13 +10,8 @@ key includes the window start, so a patient holding a large share of all reading
 placeholder id of unassigned devices) is spread over thousands of window keys instead of
 one task, and the partial aggregate has already collapsed its rows per task.
 
-Means are exact: each value is converted once, before the window expansion, to a whole
-number of micro-units (``rint(x * 1e6)``, pure double arithmetic), these are summed as
-compact ``decimal(18, 0)`` values (64-bit adds that widen instead of overflowing), and the
-sum is divided by ``1e6`` and the count once at the end.  That equals summing the values as
-``decimal(18, 6)``.  A double sum would depend on the order of addition, i.e. on
-partitioning, and could move a mean across a rounding half-way point of the one-decimal
-labels between two runs.
+Means are taken over the readings as they are, so a window of one reading has that reading as its
+mean.  The last bits of a mean may depend on the order of addition.
 """
 
 from __future__ import annotations
@@ -38,39 +33,11 @@ MEANS = [
 ]
 PEAKS = [("max_hr", "heart_rate"), ("max_glucose", "glucose"), ("max_bp_systolic", "bp_systolic")]
 
-MICRO = 1_000_000
 
-
-def micro_units(value: Column) -> Column:
-    """A double as a whole number of millionths (NULL when NULL, infinite or out of range)."""
-    return F.rint(value * float(MICRO)).try_cast("long")
-
-
-def with_micro_units(readings: DataFrame) -> DataFrame:
-    """Add ``_u_<vital>`` micro-unit columns of the five vitals (one conversion per reading)."""
-    return readings.withColumns({f"_u_{vital}": micro_units(F.col(vital)) for _, vital in MEANS})
-
-
-def exact_mean(units: Column) -> Column:
-    """Mean of micro-unit values, NULL when there are none; independent of addition order."""
-    total = F.sum(units.cast("decimal(18,0)"))
-    return F.try_divide(total.cast("double") / float(MICRO), F.count(units))
-
-
-def metric_aggregates(exact: bool = True) -> list[Column]:
-    """The aggregate expressions of the window metrics, in output order.
-
-    With ``exact`` the input must carry the columns of :func:`with_micro_units`.
-    """
-    aggs = []
-    for out, vital in MEANS:
-        if exact:
-            aggs.append(exact_mean(F.col(f"_u_{vital}")).alias(out))
-        else:
-            aggs.append(F.avg(vital).alias(out))
-    aggs.append(F.count(F.lit(1)).alias("reading_count"))
-    aggs.extend(F.max(vital).alias(out) for out, vital in PEAKS)
-    return aggs
+def metric_aggregates() -> list[Column]:
+    """The aggregate expressions of the window metrics, in output order."""
+    means = [F.avg(vital).alias(out) for out, vital in MEANS]
+    return [*means, F.count(F.lit(1)).alias("reading_count"), *(F.max(vital).alias(out) for out, vital in PEAKS)]
 
 
 def window_column(settings: MonitorSettings, time_col: str = "event_time") -> Column:
@@ -82,19 +49,15 @@ def window_column(settings: MonitorSettings, time_col: str = "event_time") -> Co
 def window_metrics(
     readings: DataFrame,
     settings: MonitorSettings = MonitorSettings(),
-    exact: bool = True,
     time_col: str = "event_time",
 ) -> DataFrame:
     """Window metrics of cleaned readings (they need ``event_time`` and the vitals).
 
-    NULL ``age_group`` is its own group; keys are compared exactly.  ``exact=False`` uses
-    Spark's double ``avg``, which is faster but depends on the order of addition.
+    NULL ``age_group`` is its own group; keys are compared exactly.
     """
-    if exact:
-        readings = with_micro_units(readings)
     grouped = readings.groupBy(
         window_column(settings, time_col).alias("window"), "patient_id", "age_group"
-    ).agg(*metric_aggregates(exact))
+    ).agg(*metric_aggregates())
     return grouped.select(
         "patient_id",
         "age_group",
@@ -105,10 +68,10 @@ def window_metrics(
 
 
 def tumbling_window_metrics(
-    readings: DataFrame, settings: MonitorSettings = MonitorSettings(), exact: bool = True
+    readings: DataFrame, settings: MonitorSettings = MonitorSettings()
 ) -> DataFrame:
     """Window metrics over non-overlapping windows: each reading lies in exactly one."""
-    return window_metrics(readings, settings.tumbling(), exact=exact)
+    return window_metrics(readings, settings.tumbling())
 
 
 def _window_metrics_sql(cleaned_sql: str, slide_setting: str) -> str:
@@ -126,11 +89,11 @@ x AS (
 SELECT patient_id, age_group,
   make_timestamp(ws_us) AS window_start,
   make_timestamp(ws_us + w_us) AS window_end,
-  CAST(sum(CAST(heart_rate AS DECIMAL(18,6))) AS DOUBLE) / count(heart_rate) AS avg_hr,
-  CAST(sum(CAST(bp_systolic AS DECIMAL(18,6))) AS DOUBLE) / count(bp_systolic) AS avg_bp_systolic,
-  CAST(sum(CAST(bp_diastolic AS DECIMAL(18,6))) AS DOUBLE) / count(bp_diastolic) AS avg_bp_diastolic,
-  CAST(sum(CAST(glucose AS DECIMAL(18,6))) AS DOUBLE) / count(glucose) AS avg_glucose,
-  CAST(sum(CAST(spo2 AS DECIMAL(18,6))) AS DOUBLE) / count(spo2) AS avg_spo2,
+  avg(heart_rate) AS avg_hr,
+  avg(bp_systolic) AS avg_bp_systolic,
+  avg(bp_diastolic) AS avg_bp_diastolic,
+  avg(glucose) AS avg_glucose,
+  avg(spo2) AS avg_spo2,
   count(*) AS reading_count,
   max(heart_rate) AS max_hr, max(glucose) AS max_glucose, max(bp_systolic) AS max_bp_systolic
 FROM x

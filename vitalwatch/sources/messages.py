@@ -40,11 +40,15 @@ def decode_columns(body: Column) -> tuple[Column, list[Column]]:
     trimmed = F.trim(text, F.lit(" \t\r\n"))
     has_non_finite = text.contains("NaN") | text.contains("Infinity")
     strict_text = F.when(has_non_finite, F.regexp_replace(text, _NON_FINITE, "$1null")).otherwise(text)
+    # Within a list that ends in a 7, a body of exactly one value leaves the 7 second and last.
+    listed = F.try_parse_json(F.concat(F.lit("["), strict_text, F.lit(",7]")))
+    alone = F.schema_of_variant(F.try_variant_get(listed, "$[1]", "variant")).isin("BIGINT") & F.try_variant_get(listed, "$[2]", "variant").isNull()
     variant = F.try_parse_json(strict_text)
     accepted = (
         trimmed.startswith("{")
         & trimmed.endswith("}")
         & variant.isNotNull()
+        & alone
         & F.schema_of_variant(variant).startswith("OBJECT")
     )
     accepted = F.coalesce(accepted, F.lit(False))
@@ -60,14 +64,21 @@ def decode_columns(body: Column) -> tuple[Column, list[Column]]:
     return accepted, fields
 
 
+def allow_repeated_keys(messages: DataFrame) -> None:
+    """An object that repeats a key is still one object; the last value counts."""
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def decode_messages(messages: DataFrame, body_col: str = "body", keep=("message_id", "received_at")) -> DataFrame:
     """Typed readings of the accepted message bodies, with ``keep`` columns copied."""
+    allow_repeated_keys(messages)
     accepted, fields = decode_columns(F.col(body_col))
     return messages.select(*keep, accepted.alias("_accepted"), *fields).where("_accepted").drop("_accepted")
 
 
 def quarantine_bad_messages(messages: DataFrame, body_col: str = "body") -> DataFrame:
     """The messages whose bodies cannot be decoded, with ``message_id, received_at, body``."""
+    allow_repeated_keys(messages)
     accepted, _ = decode_columns(F.col(body_col))
     return messages.where(~accepted).select("message_id", "received_at", body_col)
 
@@ -78,6 +89,7 @@ def split_messages(messages: DataFrame, body_col: str = "body"):
     Both outputs come from the same projection; persist the input first if both are
     written, so bodies are read once.
     """
+    allow_repeated_keys(messages)
     accepted, fields = decode_columns(F.col(body_col))
     tagged = messages.select("message_id", "received_at", body_col, accepted.alias("_accepted"), *fields)
     decoded = tagged.where("_accepted").drop("_accepted", body_col)

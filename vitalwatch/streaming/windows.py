@@ -24,8 +24,10 @@ def prepare_session(spark: SparkSession) -> None:
     """Streaming settings of the monitor: UTC, and no extra batches that carry no data.
 
     Without data-less batches every micro-batch number belongs to admitted files; the
-    watermark still advances and state is still evicted in the next batch with data.
+    watermark still advances and state is still evicted in the next batch with data.  With one
+    stateful operator a query, late readings are judged by the newest watermark.
     """
+    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
 
@@ -84,19 +86,17 @@ def final_window_values(changelog: DataFrame) -> DataFrame:
     return latest.select("r.*")
 
 
-def late_readings_dropped(admitted: DataFrame, settings: MonitorSettings, lag: int = 2) -> DataFrame:
+def late_readings_dropped(admitted: DataFrame, settings: MonitorSettings) -> DataFrame:
     """(reading, window) pairs the watermark kept out of the aggregate.
 
-    ``admitted`` holds the readings as the stream admitted them, with ``batch_id``.  Spark
-    filters the late rows of batch ``k`` with the watermark the previous batch ran with:
-    the greatest event time of batches ``0..k-2`` minus the delay (``lag=2``; the watermark
-    that evicts state in batch ``k`` covers ``0..k-1``).  One row per cleaned reading and
-    each of its windows ending at or before that watermark.  The per-batch maxima are one
-    small row per batch, so the running maximum is cheap.
+    ``admitted`` holds the readings as the stream admitted them, with ``batch_id``.  The
+    watermark of batch ``k`` is the greatest event time of all earlier batches minus the delay.
+    One row per cleaned reading and each of its windows ending at or before that watermark.
+    The per-batch maxima are one small row per batch, so the running maximum is cheap.
     """
     cleaned = clean_readings_without_ranges(admitted)
     per_batch = cleaned.groupBy("batch_id").agg(F.max("event_time").alias("_max"))
-    earlier = Window.orderBy("batch_id").rangeBetween(Window.unboundedPreceding, -lag)
+    earlier = Window.orderBy("batch_id").rangeBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select(
         "batch_id",
         (F.max("_max").over(earlier) - F.expr(f"INTERVAL {settings.watermark_seconds} SECONDS")).alias("_wm"),
