@@ -108,7 +108,7 @@ def block_rows(block: int, doc_ids: pa.Array, texts: list[str]) -> pa.RecordBatc
     common = np.empty(len(used), np.uint32)
     common[np.argsort(-uses, kind="stable")] = np.arange(len(used), dtype=np.uint32)
     places = common[places]  # frequent words have small numbers, which pack well
-    rows = [(block, block % (1 << SHARD_BITS), -1, packed((places & 255).astype(np.uint8), (places >> 8).astype(np.uint8), (places >> 16).astype(np.uint16)), doc_ids.to_pylist(), np.concatenate(counts).tolist())]
+    rows = [(block, ((block >> 32) + block) % (1 << SHARD_BITS), -1, packed((places & 255).astype(np.uint8), (places >> 8).astype(np.uint8), (places >> 16).astype(np.uint16)), doc_ids.to_pylist(), np.concatenate(counts).tolist())]
     shards = (used >> np.uint64(64 - SHARD_BITS)).astype(np.int64)
     edges = np.searchsorted(shards, np.arange((1 << SHARD_BITS) + 1)).tolist()
     for shard, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
