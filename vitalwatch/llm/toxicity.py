@@ -19,8 +19,8 @@ from vitalwatch.llm.wordhash import pieces, words
 
 #: Slots of the weight table.
 BITS = 18
-#: The most labelled documents that are used for training; 20,000 take about 100 MB on the Spark driver.
-SAMPLE = 20_000
+#: The most labelled documents that are used for training, which bounds the memory of the Spark driver.
+SAMPLE = 10_000
 STEPS = 400
 #: Toxic documents that must hold a word for it to get a weight, and the pull of weights towards 0.
 LEAST_HELD, PENALTY = 4, 0.03
