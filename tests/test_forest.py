@@ -86,14 +86,23 @@ def test_order_and_partitioning_do_not_matter(spark):
     assert (first.is_ml_anomaly == second.is_ml_anomaly).all()
 
 
-def test_sampling_pool_path_for_large_batches(spark):
-    # More rows than the pool of trees * max_samples: the pool is cut by a hash threshold.
+def test_large_batches_are_sampled_for_each_tree(spark):
+    # Far more rows than a tree takes, so most are dropped by their numbers before the ranking.
     rows = _rows(400, seed=9)
     frame = spark.createDataFrame(rows, SCHEMA)
-    out = forest.detect_outliers(frame, trees=3, max_samples=16).toPandas()
+    out = forest.detect_outliers(frame, trees=50, max_samples=16).toPandas()
+    assert out.anomaly_score.nunique() == 400
     assert out.is_ml_anomaly.sum() == math.ceil(0.05 * 399)
 
 
+def test_trees_draw_from_all_rows(spark):
+    frame = spark.createDataFrame(_rows(400, seed=9), SCHEMA)
+    scaled = frame.select("patient_id", "age_group", "window_start", *forest.feature_stats(frame).z_columns())
+    sample = forest.sample_for_trees(scaled, 400, trees=100, max_samples=16).toPandas()
+    assert (sample.groupby("tree").size() == 16).all() and sample.tree.nunique() == 100
+    assert len(sample.drop_duplicates(forest.Z_COLUMNS)) > 380
+
+
 def test_standardize_population_deviation(spark):
     frame = spark.createDataFrame(_rows(50), SCHEMA)
     z = forest.standardize_features(frame).toPandas()

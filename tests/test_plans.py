@@ -53,8 +53,9 @@ def test_rebalanced_scan_still_prunes_and_pushes(spark, sf0001):
 def test_forest_scores_in_place_without_a_join(spark, sf0001):
     from vitalwatch.operators import forest
     from vitalwatch.plans import batch_jobs
+    from vitalwatch.session import materialize
 
-    scored = forest.detect_outliers(batch_jobs.window_metrics(spark, sf0001))
+    scored = forest.detect_outliers(materialize(batch_jobs.window_metrics(spark, sf0001)), materialized=True)
     plan = _plan(scored)
     assert "ArrowEvalPython" in plan
     assert "Join" not in plan

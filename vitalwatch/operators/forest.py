@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitalwatch.operators.quantiles import exact_percentile
+from vitalwatch.operators.quantiles import percentile
 from vitalwatch.operators.windows import WINDOW_METRICS_SQL
 from vitalwatch.schema import FEATURES, WINDOW_KEY
 from vitalwatch.session import materialize
@@ -134,10 +134,9 @@ def min_rows_guard(windows: DataFrame, features=FEATURES, min_rows: int = MIN_RO
 # Sampling and fitting ------------------------------------------------------------------
 
 
-def _uniform(seed: int, *parts: Column) -> Column:
-    """A uniform number in [0, 1) from a 64-bit hash of the seed and the parts."""
-    h = F.xxhash64(F.lit(seed), *parts)
-    return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
+def _uniform(*parts: Column) -> Column:
+    """A uniform number in [0, 1) from a 64-bit hash of the parts."""
+    return F.xxhash64(*parts).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
 
 
 def _key_parts() -> list[Column]:
@@ -204,32 +203,21 @@ def _fit_trees_udf(seed: int, max_depth: int, z_cols: list[str]):
 
 
 def sample_for_trees(
-    scaled: DataFrame,
-    n: int,
-    trees: int = DEFAULT_TREES,
-    seed: int = DEFAULT_SEED,
-    max_samples: int = MAX_SAMPLES,
-    threshold: bool = True,
+    scaled: DataFrame, n: int, trees: int = DEFAULT_TREES, seed: int = DEFAULT_SEED, max_samples: int = MAX_SAMPLES
 ) -> DataFrame:
-    """Rows (tree, rank, u, z...) of each tree's sample of ``psi = min(max_samples, n)`` rows."""
+    """Rows (tree, rank, u, z...) of each tree's sample of ``psi = min(max_samples, n)`` rows.
+
+    Every row has a number for every tree, and a tree takes the rows with its ``psi`` smallest
+    ones.  Numbers far above what that needs are dropped where the row is read, so about
+    ``4 * psi`` rows a tree are shuffled and ranked, however many rows there are.
+    """
     psi = min(max_samples, n)
-    pool_size = trees * max_samples
-    if n > pool_size:
-        keyed = scaled.withColumn("u0", _uniform(seed, *_key_parts()))
-        # Keep about three pool sizes of candidates before the bounded sort, so the final
-        # top-k step never sees more than a small multiple of the pool from each task.
-        keyed = keyed.where(F.col("u0") < F.lit(min(1.0, 3.0 * pool_size / n)))
-        pool = keyed.orderBy("u0", "patient_id", "age_group", "window_start").limit(pool_size)
-    else:
-        pool = scaled
-    per_tree = pool.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))).withColumn(
-        "u", _uniform(seed, F.col("tree"), *_key_parts())
+    row = F.xxhash64(F.lit(seed), *_key_parts())
+    numbers = F.transform(
+        F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.struct(t.alias("tree"), _uniform(t, F.col("_row")).alias("u"))
     )
-    pool_rows = min(n, pool_size)
-    if threshold and 4 * psi < pool_rows:
-        # Each tree needs only its psi smallest numbers: keep about four times that many
-        # before ranking.  fit_forest_nodes checks every tree got psi rows, else retries.
-        per_tree = per_tree.where(F.col("u") < F.lit(4.0 * psi / pool_rows))
+    low = F.filter(numbers, lambda x: x["u"] < F.lit(min(1.0, 4.0 * psi / n)))
+    per_tree = scaled.withColumn("_row", row).withColumn("_draw", F.explode(low)).select("*", "_draw.tree", "_draw.u")
     order = Window.partitionBy("tree").orderBy("u", "patient_id", "age_group", "window_start")
     return (
         per_tree.withColumn("rank", F.row_number().over(order))
@@ -239,17 +227,12 @@ def sample_for_trees(
 
 
 def fit_forest_nodes(
-    scaled: DataFrame,
-    n: int,
-    trees: int = DEFAULT_TREES,
-    seed: int = DEFAULT_SEED,
-    max_samples: int = MAX_SAMPLES,
-    threshold: bool = True,
+    scaled: DataFrame, n: int, trees: int = DEFAULT_TREES, seed: int = DEFAULT_SEED, max_samples: int = MAX_SAMPLES
 ) -> DataFrame:
     """The fitted forest as a DataFrame of nodes (tree, node, feature, split, size, depth)."""
     psi = min(max_samples, n)
     max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-    samples = sample_for_trees(scaled, n, trees, seed, max_samples, threshold)
+    samples = sample_for_trees(scaled, n, trees, seed, max_samples)
     return samples.groupBy("tree").applyInPandas(_fit_trees_udf(seed, max_depth, Z_COLUMNS), NODE_SCHEMA)
 
 
@@ -274,13 +257,8 @@ def model_from_nodes(nodes: pd.DataFrame, trees: int, psi: int) -> ForestModel:
 def fit_forest(
     scaled: DataFrame, n: int, trees: int = DEFAULT_TREES, seed: int = DEFAULT_SEED, max_samples: int = MAX_SAMPLES
 ) -> ForestModel:
-    psi = min(max_samples, n)
     nodes = fit_forest_nodes(scaled, n, trees, seed, max_samples).toPandas()
-    roots = nodes[nodes["node"] == 1]
-    if len(roots) < trees or (roots["size"] < psi).any():
-        # A tree's hash threshold kept fewer than psi rows (vanishingly rare): rank in full.
-        nodes = fit_forest_nodes(scaled, n, trees, seed, max_samples, threshold=False).toPandas()
-    return model_from_nodes(nodes, trees, psi)
+    return model_from_nodes(nodes, trees, min(max_samples, n))
 
 
 def score_column(model: ForestModel, z_cols: list[Column]) -> Column:
@@ -324,18 +302,6 @@ def score_column(model: ForestModel, z_cols: list[Column]) -> Column:
 # Detection -----------------------------------------------------------------------------
 
 
-def _checkpointed(frame: DataFrame, n: int) -> DataFrame:
-    """Keep the scores for the cutoff pass and the final rows.
-
-    A small batch (at most the sample pool) is only persisted: recomputing its scores after
-    a lost executor is cheap and deterministic, and it saves a write per micro-batch.  A
-    larger one is written to the shared checkpoint folder and read back.
-    """
-    if n <= DEFAULT_TREES * MAX_SAMPLES:
-        return frame.persist()
-    return materialize(frame, "forest-scores")
-
-
 def score_windows(
     windows: DataFrame,
     trees: int = DEFAULT_TREES,
@@ -349,9 +315,9 @@ def score_windows(
 
     Incomplete windows, and all windows of a batch with fewer than ``min_rows`` complete
     ones, get 0.0.  The statistics, the sampling and the scoring each read the windows, so
-    unless the caller says they are ``materialized`` (e.g. a persisted micro-batch) they are
-    checkpointed first to the shared checkpoint folder.  The scores are kept too, so the
-    cutoff pass and the final rows do not score again.
+    they are written to the shared checkpoint folder first, and so are the scores, which the
+    cutoff and the final rows read.  A caller whose windows are ``materialized`` (a persisted
+    micro-batch) gets scores that are worked out again at each use, and nothing is written.
     """
     if not materialized:
         windows = materialize(windows, "forest-windows")
@@ -365,15 +331,7 @@ def score_windows(
     scored = windows.withColumn("_complete", complete).withColumn(
         "anomaly_score", F.when(F.col("_complete"), score_column(model, z)).otherwise(F.lit(0.0))
     )
-    return _checkpointed(scored, stats.n), stats.n
-
-
-def contamination_cutoff_value(
-    scores: DataFrame, score_col: str = "anomaly_score", p: float = CONTAMINATION, n: int | None = None
-):
-    """The exact interpolated ``p`` percentile of all scores, as a driver-side number."""
-    row = exact_percentile(scores.select(score_col), score_col, p, known_count=n).first()
-    return None if row is None else row["cutoff"]
+    return (scored if materialized else materialize(scored, "forest-scores")), stats.n
 
 
 def detect_outliers(
@@ -394,7 +352,7 @@ def detect_outliers(
     scored, n = score_windows(windows, trees, seed, max_samples, min_rows, materialized=materialized)
     if n < min_rows:
         return scored.drop("_complete").withColumn("is_ml_anomaly", F.lit(False))
-    cutoff = contamination_cutoff_value(scored.where("_complete"), p=contamination, n=n)
+    _, cutoff = percentile(scored.where("_complete"), "anomaly_score", contamination)
     flag = F.col("_complete") & (F.col("anomaly_score") < F.lit(cutoff))
     return scored.withColumn("is_ml_anomaly", flag).drop("_complete")
 
@@ -410,7 +368,7 @@ def iforest_scores(windows: DataFrame, **kwargs) -> DataFrame:
 
 def flag_scores(scores: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:
     """Add ``flagged``: score strictly below the interpolated percentile of all scores."""
-    cutoff = contamination_cutoff_value(scores, p=contamination)
+    _, cutoff = percentile(scores, "anomaly_score", contamination)
     if cutoff is None:
         return scores.withColumn("flagged", F.lit(False))
     return scores.withColumn("flagged", F.col("anomaly_score") < F.lit(cutoff))

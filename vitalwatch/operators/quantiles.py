@@ -20,6 +20,9 @@ of them.  The linear interpolation is ``s[k] + (p(n-1) - k) * (s[k+1] - s[k])``
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,17 +41,17 @@ def exact_percentile(
     accuracy: int = DEFAULT_ACCURACY,
     out: str = "cutoff",
     count_out: str = "n",
-    known_count: int | None = None,
 ) -> DataFrame:
     """Per group: ``count_out`` rows and the interpolated ``p`` percentile ``out``.
 
     ``values`` holds the group columns and a non-NULL double ``value_col``.  Groups with no
-    rows give no output row.  Without groups, ``known_count`` (the row count, if the caller
-    already has it) saves a pass over the data.
+    rows give no output row.  Without groups, see :func:`percentile`.
     """
     keys = _group_cols(group_cols)
     if not keys:
-        return _global_percentile(values, value_col, p, accuracy, out, count_out, known_count)
+        found = percentile(values, value_col, p, accuracy)
+        rows = [found] if found[0] else []
+        return values.sparkSession.createDataFrame(rows, f"{count_out} bigint, {out} double")
     margin = 4.0 / accuracy
     low_q, high_q = max(0.0, p - margin), min(1.0, p + margin)
     v = F.col(value_col)
@@ -67,13 +70,11 @@ def exact_percentile(
         (F.lit(p) * (F.col("_n") - 1)).alias("_pos"),
     ).withColumn("_k", F.floor("_pos").cast("long"))
 
-    joined = values.join(stats, keys, "inner") if keys else values.crossJoin(F.broadcast(stats))
+    joined = values.join(stats, keys)
     below = joined.groupBy(*keys).agg(F.count_if(v < F.col("_lo")).alias("_below"))
     candidates = joined.where((v >= F.col("_lo")) & (v <= F.col("_hi")))
-    order = Window.partitionBy(*keys).orderBy(v) if keys else Window.orderBy(v)
-    ranked = (
-        candidates.join(below, keys, "inner") if keys else candidates.crossJoin(F.broadcast(below))
-    ).withColumn("_r", F.row_number().over(order) - 1 + F.col("_below"))
+    order = Window.partitionBy(*keys).orderBy(v)
+    ranked = candidates.join(below, keys).withColumn("_r", F.row_number().over(order) - 1 + F.col("_below"))
     picked = ranked.where((F.col("_r") == F.col("_k")) | (F.col("_r") == F.col("_k") + 1))
     result = picked.groupBy(*keys, "_n", "_pos", "_k").agg(
         F.max(F.when(F.col("_r") == F.col("_k"), v)).alias("_a"),
@@ -103,30 +104,28 @@ def approx_percentile(
     )
 
 
-def interpolated_percentile_sql(column: str, p: float) -> str:
-    """DuckDB expression of the same interpolated percentile (``quantile_cont``)."""
-    return f"quantile_cont({column}, {p})"
-
-
-
-def _interpolate(sorted_values, n, p: float):
-    pos = F.lit(p) * (n - 1)
-    k = F.floor(pos).cast("int")
-    a = F.element_at(sorted_values, k + 1)
-    b = F.element_at(sorted_values, F.least(k + 2, n.cast("int")))
-    frac = pos - k
-    return F.when(frac == 0, a).otherwise(a + frac * (b - a))
+def percentile(values: DataFrame, value_col: str, p: float, accuracy: int = DEFAULT_ACCURACY) -> tuple[int, float | None]:
+    """The number of values of a whole frame and their interpolated ``p`` percentile; None without values.
 
-
-def _global_percentile(
-    values: DataFrame, value_col: str, p: float, accuracy: int, out: str, count_out: str, known_count=None
-):
-    """Percentile of a whole frame: one aggregate when it has at most ``2 * accuracy`` rows."""
-    n = values.count() if known_count is None else known_count
+    Approximate percentiles narrow the range that must hold the two order statistics, an
+    aggregate at a time, until at most ``accuracy`` values lie inside it.  Only those are
+    counted one by one, and the Spark driver picks from the counts.
+    """
+    v = F.col(value_col)
+    n, low, high = values.agg(F.count(v), F.min(v), F.max(v)).first()
     if n == 0:
-        return values.sparkSession.createDataFrame([], f"{count_out} bigint, {out} double")
-    if n <= 2 * accuracy:
-        agg = values.agg(F.count(F.lit(1)).alias("_n"), F.array_sort(F.collect_list(value_col)).alias("_s"))
-        return agg.select(F.col("_n").alias(count_out), _interpolate(F.col("_s"), F.col("_n"), p).alias(out))
-    grouped = values.withColumn("_all", F.lit(0))
-    return exact_percentile(grouped, value_col, p, ["_all"], accuracy, out, count_out).drop("_all")
+        return 0, None
+    position = p * (n - 1)
+    k = math.floor(position)
+    below, left, inside = 0, n, n
+    while inside > accuracy:
+        ends = [(k - below) / left - 2 / accuracy, (k + 2 - below) / left + 2 / accuracy]
+        bounds = F.percentile_approx(v, F.array(*[F.lit(min(max(q, 0.0), 1.0)) for q in ends]), accuracy)
+        low, high = values.where(v.between(low, high)).agg(bounds).first()[0]
+        below, left, inside = values.agg(
+            F.count_if(v < low), F.count_if(v.between(low, high)), F.count_if((v > low) & (v < high))
+        ).first()
+    counts = sorted(values.where(v.between(low, high)).groupBy(v.alias("value")).agg(F.count(v).alias("rows")).collect())
+    last = below - 1 + np.cumsum([row["rows"] for row in counts])
+    a, b = (counts[int(np.searchsorted(last, min(rank, n - 1)))]["value"] for rank in (k, k + 1))
+    return n, a + (position - k) * (b - a)

@@ -11,11 +11,9 @@ sorted or held whole in one task.
 
 from __future__ import annotations
 
-import json
-import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from vitalwatch.functions.timeparse import format_window_bound, parse_window_bound
@@ -52,53 +50,45 @@ class WindowStateTable:
     """A current-state table keyed by window, kept as versioned Parquet snapshots.
 
     ``merge`` reduces the current snapshot together with incoming writes to the latest
-    revision per key and writes it as a new version; a small JSON pointer file, replaced
-    atomically, names the current version and the newest write merged so far.  Because a
-    key keeps the revision with the greatest (batch_id, processed_at), merging a write again
-    or merging an older write after a newer one leaves the table unchanged, and a restart
-    simply resumes from the pointer.
+    revision per key and writes it as a new version; a row appended to the table of versions
+    then makes it current and names the newest write merged so far.  Because a key keeps the
+    revision with the greatest (batch_id, processed_at), merging a write again or merging an
+    older write after a newer one leaves the table unchanged, and a restart simply resumes
+    from the last version.  One writer at a time.
     """
 
-    POINTER = "_current.json"
+    VERSION = "number long, folder string, batch_id long, processed_at string"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        os.makedirs(self.path, exist_ok=True)
+        self.versions = f"{self.path}/versions"
+        spark.createDataFrame([], self.VERSION).write.mode("ignore").parquet(self.versions)
 
-    def _pointer(self) -> dict | None:
-        try:
-            with open(os.path.join(self.path, self.POINTER)) as handle:
-                return json.load(handle)
-        except FileNotFoundError:
-            return None
+    def _current(self) -> Row | None:
+        return self.spark.read.schema(self.VERSION).parquet(self.versions).orderBy(F.desc("number")).first()
 
-    def last_merged(self):
+    def last_merged(self) -> tuple[int, str] | None:
         """(batch_id, processed_at) of the newest write merged so far, or None."""
-        pointer = self._pointer()
-        return None if pointer is None else tuple(pointer["last_write"]) if pointer["last_write"] else None
+        current = self._current()
+        return None if current is None or current.batch_id is None else (current.batch_id, current.processed_at)
 
     def read(self) -> DataFrame:
-        pointer = self._pointer()
-        if pointer is None:
+        current = self._current()
+        if current is None:
             return self.spark.createDataFrame([], PROCESSED_SCHEMA)
-        return self.spark.read.schema(PROCESSED_SCHEMA).parquet(os.path.join(self.path, pointer["version"]))
+        return self.spark.read.schema(PROCESSED_SCHEMA).parquet(f"{self.path}/{current.folder}")
 
     def merge(self, writes: DataFrame) -> None:
         """Merge processed writes (any number, any order) into the table."""
+        current = self._current()
         incoming = writes.select(*PROCESSED_COLUMNS)
         newest = incoming.agg(F.max(F.struct("batch_id", "processed_at")).alias("m")).first()["m"]
-        merged = current_window_state(self.read().unionByName(incoming))
-        version = f"version-{uuid.uuid4().hex}"
-        merged.write.parquet(os.path.join(self.path, version))
-        last = self.last_merged()
-        candidate = None if newest is None else (newest["batch_id"], newest["processed_at"])
-        if last is not None and (candidate is None or tuple(last) > candidate):
-            candidate = last
-        tmp = os.path.join(self.path, f".{self.POINTER}.{uuid.uuid4().hex}")
-        with open(tmp, "w") as handle:
-            json.dump({"version": version, "last_write": list(candidate) if candidate else None}, handle)
-        os.replace(tmp, os.path.join(self.path, self.POINTER))
+        folder = f"version-{uuid.uuid4().hex}"
+        current_window_state(self.read().unionByName(incoming)).write.parquet(f"{self.path}/{folder}")
+        merged = [x for x in (self.last_merged(), newest and tuple(newest)) if x]
+        row = (current.number + 1 if current else 1, folder, *max(merged, default=(None, None)))
+        self.spark.createDataFrame([row], self.VERSION).coalesce(1).write.mode("append").parquet(self.versions)
 
 
 # DuckDB statement of the current window state over ``processed_windows`` (a test oracle).

@@ -86,13 +86,3 @@ PROCESSED_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType()),
     ]
 )
-
-OUTBOX_COLUMNS = [
-    "alert_id",
-    "batch_id",
-    "patient_id",
-    "age_group",
-    "window_start",
-    "subject",
-    "message",
-]

@@ -12,20 +12,24 @@ from vitalwatch.config import MonitorSettings
 
 
 def balanced(frame: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it yields fewer partitions than there are cores.
+    """Spread a scan over the cluster when it would leave over three quarters of the cores idle.
 
     A table stored as one large row group is read by a single task, which then also runs
     all per-row work before the first shuffle.  Large inputs split into many partitions
-    already, and are returned unchanged, so no shuffle is added where it buys nothing.
+    already, and are returned unchanged, so no shuffle is added where it buys little.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() >= cores:
+    if frame.rdd.getNumPartitions() * 4 >= cores:
         return frame
     return frame.repartition(cores)
 
 
+def stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return balanced(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+    return balanced(stored(spark, folder, name))
 
 
 def vital_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,4 +48,4 @@ def processed_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monitor_settings(spark: SparkSession, folder: str) -> MonitorSettings:
-    return MonitorSettings.from_table(table(spark, folder, "monitor_settings"))
+    return MonitorSettings.from_table(stored(spark, folder, "monitor_settings"))

@@ -10,7 +10,9 @@ update mode.  Each micro-batch of changed windows goes to :func:`process_batch`
 3. the rows are written to the processed table, partitioned by window date and batch, with
    dynamic overwrite, so a batch replayed after a failure replaces its own partitions;
 4. only after that write succeeds, the alert outbox of the batch is written, keyed by a
-   stable alert id.
+   stable alert id;
+5. with a ``sender``, the outbox alerts of the batch are sent from the executors and their
+   receipts stored beside the outbox; a replayed batch sends its alerts again.
 
 Offsets and window state live in the checkpoint, so a stopped or killed monitor resumes
 where the last committed batch ended.
@@ -23,15 +25,22 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalwatch.config import MonitorSettings
+from vitalwatch.operators import alerts
 from vitalwatch.operators.output import clock_text
-from vitalwatch.plans.monitor import process_windows, write_batch
+from vitalwatch.plans.monitor import BatchResult, process_windows, write_batch
 from vitalwatch.streaming.readings import stream_landed_readings
 from vitalwatch.streaming.windows import prepare_session, windowed_metrics_stream
 
 
+def receipts_path(outbox_path: str) -> str:
+    """Where the delivery receipts of an outbox are stored."""
+    return outbox_path.rstrip("/") + "-receipts"
+
+
 def process_batch(
     batch: DataFrame,
     batch_id: int,
@@ -39,15 +48,26 @@ def process_batch(
     processed_path: str,
     outbox_path: str,
     clock: Callable[[], dt.datetime] | None = None,
+    sender: Callable[[str, str, str], str] | None = None,
+    report: Callable[[int, BatchResult], None] | None = None,
 ) -> None:
-    """Rules, outlier model, processed write and outbox for one micro-batch of windows."""
+    """Rules, outlier model, processed write, outbox and delivery for one micro-batch of windows.
+
+    ``sender(alert_id, subject, message)`` runs on the executors; without one, alerts stay in
+    the outbox.  ``report(batch_id, counters)`` is called once everything is written.
+    """
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if batch.count() == 0:
             return
         processed_at = clock_text(clock() if clock else None)
         processed = process_windows(batch, settings, processed_at, batch_id, materialized=True)
-        write_batch(processed, settings, processed_path, outbox_path, batch_id, reread=False)
+        result = write_batch(processed, settings, processed_path, outbox_path, batch_id, reread=False)
+        if sender:
+            outbox = alerts.read_outbox(batch.sparkSession, outbox_path).where(F.col("batch_id") == batch_id)
+            alerts.write_receipts(alerts.deliver_alerts(outbox, sender), receipts_path(outbox_path))
+        if report:
+            report(batch_id, result)
     finally:
         batch.unpersist()
 
@@ -62,8 +82,10 @@ def start_monitor(
     max_files: int = 10,
     trigger: dict | None = None,
     clock: Callable[[], dt.datetime] | None = None,
+    sender: Callable[[str, str, str], str] | None = None,
+    report: Callable[[int, BatchResult], None] | None = None,
 ) -> StreamingQuery:
-    """Start the monitor over a raw folder; returns the running query."""
+    """Start the monitor over a raw folder; returns the running query.  See :func:`process_batch`."""
     prepare_session(spark)
     readings = stream_landed_readings(spark, raw_path, max_files)
     metrics = windowed_metrics_stream(readings, settings)
@@ -71,7 +93,9 @@ def start_monitor(
         metrics.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(
-            lambda batch, batch_id: process_batch(batch, batch_id, settings, processed_path, outbox_path, clock)
+            lambda batch, batch_id: process_batch(
+                batch, batch_id, settings, processed_path, outbox_path, clock, sender, report
+            )
         )
         .trigger(**(trigger or {"processingTime": "30 seconds"}))
         .start()
