@@ -6,17 +6,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalwatch.session import checkpoint_root
+
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new path for ``purpose`` under ``spark.checkpoint.dir``; nothing is created yet.
 
-    Raises ValueError where the session names no such folder: a machine's own temporary folder would
-    lose rows on a cluster.
+    Where the session names no such folder, a local session gets a temporary one; on a cluster that is a
+    ValueError, because a machine's own folder would lose rows.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def written(frame: DataFrame, purpose: str) -> DataFrame:
