@@ -89,7 +89,7 @@ def bit_table(hashes: DataFrame, bits: int) -> np.ndarray:
     slot = F.shiftrightunsigned(name, 64 - bits)
     parts = hashes.where(F.col(name).isNotNull()).groupBy(F.shiftright(slot, 15).alias("part")).agg(F.bitmap_construct_agg(slot.bitwiseAND(F.lit(32767))).alias("bits"))
     table = np.zeros((1 << bits) // 8, np.uint8)
-    for part, own in parts.toLocalIterator():
+    for part, own in parts.collect():
         table[part * 4096 : (part + 1) * 4096] = np.frombuffer(own, np.uint8)
     return table
 
