@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["vital_readings", "vital_messages", "processed_windows", "monitor_settings"]
+TABLES = ["vital_readings", "vital_messages", "processed_windows", "alert_receipts", "monitor_settings"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -11,7 +11,8 @@ bounded memory per row group:
    minimum and maximum, i.e. all of its (at most ``2 * accuracy``) rows;
 2. a second pass counts the values below the lower bound and keeps only the candidates
    between the bounds, about ``6 n / accuracy`` rows per group;
-3. the candidates are ranked per group and the two order statistics are picked out.
+3. the distinct candidates are counted and put in order per group, and the two order
+   statistics are picked out.
 
 With the default accuracy that is 0.06% of a group's rows in the ranking step, instead of all
 of them.  The linear interpolation is ``s[k] + (p(n-1) - k) * (s[k+1] - s[k])`` with
@@ -73,12 +74,13 @@ def exact_percentile(
     joined = values.join(stats, keys)
     below = joined.groupBy(*keys).agg(F.count_if(v < F.col("_lo")).alias("_below"))
     candidates = joined.where((v >= F.col("_lo")) & (v <= F.col("_hi")))
-    order = Window.partitionBy(*keys).orderBy(v)
-    ranked = candidates.join(below, keys).withColumn("_r", F.row_number().over(order) - 1 + F.col("_below"))
-    picked = ranked.where((F.col("_r") == F.col("_k")) | (F.col("_r") == F.col("_k") + 1))
-    result = picked.groupBy(*keys, "_n", "_pos", "_k").agg(
-        F.max(F.when(F.col("_r") == F.col("_k"), v)).alias("_a"),
-        F.max(F.when(F.col("_r") == F.col("_k") + 1, v)).alias("_b"),
+    # Equal values are counted together: a value that many rows share stays one row.
+    counted = candidates.groupBy(*keys, "_n", "_pos", "_k", v.alias("_v")).agg(F.count(F.lit(1)).alias("_rows"))
+    order = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.join(below, keys).withColumn("_last", F.sum("_rows").over(order) - 1 + F.col("_below"))
+    result = ranked.groupBy(*keys, "_n", "_pos", "_k").agg(
+        F.min(F.when(F.col("_last") >= F.col("_k"), F.col("_v"))).alias("_a"),
+        F.min(F.when(F.col("_last") >= F.col("_k") + 1, F.col("_v"))).alias("_b"),
     )
     frac = F.col("_pos") - F.col("_k")
     interpolated = F.when(F.col("_b").isNull() | (frac == 0), F.col("_a")).otherwise(

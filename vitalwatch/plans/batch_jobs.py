@@ -8,14 +8,17 @@ fixed-size settings table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from secrets import token_bytes
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwatch.operators import alerts, clean, forest, inject, output, quantiles, reports, rules, state, verdicts, windows
+from vitalwatch.operators import alerts, clean, forest, inject, output, patients, quantiles, receipts, reports, rules, state, verdicts, windows
 from vitalwatch.plans import monitor
 from vitalwatch.sources import landing, messages
 from vitalwatch.schema import PROCESSED_COLUMNS
-from vitalwatch.session import new_work_dir, use_utc
+from vitalwatch.session import materialize, new_work_dir, use_utc
 from vitalwatch.sources import tables
 
 READING_OUTPUT = [
@@ -457,3 +460,61 @@ def monitor_vitals_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def replayed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Micro-batches of the processed changelog written more than once, and whether alike."""
     return output.replayed_batches(_processed(spark, data_dir))
+
+
+# Patients over time, and what became of alerts ------------------------------------------
+
+
+def monitoring_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When patients went without any reading for longer than a window."""
+    settings = tables.monitor_settings(spark, data_dir)
+    cleaned = clean.clean_readings_without_ranges(_readings(spark, data_dir))
+    return patients.monitoring_gaps(cleaned, settings.window_seconds)
+
+
+def abnormal_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's lasting problems, one row for each instead of one per window."""
+    return patients.abnormal_episodes(current_window_state(spark, data_dir))
+
+
+def vitals_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each vital sign is distributed in each age group, to judge the alert thresholds."""
+    values = patients.vital_values(clean.clean_readings(_readings(spark, data_dir)))
+    return patients.vitals_by_age_group(materialize(values, "vital-values"))
+
+
+def export_deidentified_windows(
+    spark: SparkSession, data_dir: str, secret: bytes | None = None, path: str | None = None
+) -> DataFrame:
+    """Window records for research, written as Parquet to the new folder ``path`` and read back.
+
+    Subject keys are the same in every export with the same ``secret``.  Without one, a random
+    secret is used and forgotten, so the export can't be linked with any other.
+    """
+    path = path or new_work_dir(spark, "deidentified-windows")
+    found = patients.deidentified_windows(current_window_state(spark, data_dir), secret or token_bytes(32))
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
+def alert_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per micro-batch, how many alerts were built, delivered, failed or never sent."""
+    outbox = alerts.build_alert_outbox(_processed(spark, data_dir), tables.monitor_settings(spark, data_dir))
+    return receipts.delivery_report(outbox, tables.alert_receipts(spark, data_dir))
+
+
+def resend_undelivered_alerts(
+    spark: SparkSession, data_dir: str, sender: Callable[[str, str, str], str] | None = None, log: str | None = None
+) -> DataFrame:
+    """Send the alerts that never reached anyone again, and return them with their earlier attempts.
+
+    Receipts are added to the table in the folder ``log``, which is read first: a further run
+    with the same folder sends only what is still undelivered.
+    """
+    log = log or new_work_dir(spark, "alert-receipts")
+    spark.createDataFrame([], receipts.RECEIPTS).write.mode("ignore").parquet(log)
+    known = tables.alert_receipts(spark, data_dir).unionByName(spark.read.schema(receipts.RECEIPTS).parquet(log))
+    outbox = alerts.build_alert_outbox(_processed(spark, data_dir), tables.monitor_settings(spark, data_dir))
+    waiting = materialize(receipts.undelivered(outbox, known), "undelivered-alerts")
+    receipts.send_again(waiting, sender).write.mode("append").parquet(log)
+    return waiting

@@ -47,5 +47,10 @@ def processed_windows(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "processed_windows")
 
 
+def alert_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of attempts to send alerts."""
+    return table(spark, folder, "alert_receipts")
+
+
 def monitor_settings(spark: SparkSession, folder: str) -> MonitorSettings:
     return MonitorSettings.from_table(stored(spark, folder, "monitor_settings"))
