@@ -160,11 +160,14 @@ class Lists:
         """Which members ``j`` could be similar to ``i``, by length, position in both sets and bitmap."""
         need = least_shared(self.size[i], self.size[j], self.percent)
         before, after = np.minimum(self.place[i], self.place[j]), np.minimum(self.size[i] - self.place[i], self.size[j] - self.place[j])
-        apart = np.bitwise_count(self.bits[j] ^ self.bits[i]).sum(axis=1, dtype=np.int64)
-        return (before + after >= need) & (apart <= self.size[i] + self.size[j] - 2 * need)
+        return (before + after >= need) & (self.apart(i, j) <= self.size[i] + self.size[j] - 2 * need)
+
+    def apart(self, i: np.ndarray | int, j: np.ndarray) -> np.ndarray:
+        """In how many bits the bitmaps of ``i`` and ``j`` differ."""
+        return np.bitwise_count(self.bits[j] ^ self.bits[i]).sum(axis=1, dtype=np.int64)
 
     def short_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All pairs that could be linked in lists of up to SHORT members, by distance within the list."""
+        """All pairs of members that could be linked in lists of up to SHORT, by distance within the list."""
         length = np.diff(self.edges)
         end = np.repeat(np.where(length <= SHORT, self.edges[1:], 0), length)
         i = np.arange(len(self.key))
@@ -174,13 +177,23 @@ class Lists:
                 return
             now = i if self.group is None else i[self.group[i] != self.group[i + apart]]
             now = now[self.may_link(now, now + apart)]
-            yield self.key[now], self.key[now + apart]
+            yield now, now + apart
 
     def long(self) -> Iterator[tuple[int, int]]:
         """Where the longer lists start and end."""
         at = np.flatnonzero(np.diff(self.edges) > SHORT)
         return zip(self.edges[at].tolist(), self.edges[at + 1].tolist(), strict=True)
 
+    def long_pairs(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Each member of the longer lists with the later ones that it could be linked to and isn't connected with."""
+        for start, end in self.long():
+            last = start + np.searchsorted(self.size[start:end], self.size[start:end] * 100 // self.percent, side="right")  # sizes ascend within a list
+            for i in range(start, end - 1):
+                others = i + 1 + np.flatnonzero(self.group[i + 1 : last[i - start]] != self.group[i])
+                others = others[self.may_link(i, others)]
+                if len(others):
+                    yield i, others
+
 
 def whole_lists(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[Lists]:
     """The posting lists of a partition sorted by n-gram, many at a time, none of them split."""
@@ -208,7 +221,7 @@ def first_candidates(lists: DataFrame, percent: int) -> DataFrame:
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         forest = Forest()
         for own in whole_lists(batches, percent):
-            pairs = [distinct_pairs(a, b) for a, b in own.short_pairs()]
+            pairs = [distinct_pairs(own.key[i], own.key[j]) for i, j in own.short_pairs()]
             for start, end in own.long():
                 for at in range(start, end, BLOCK):
                     left, queue = np.arange(at, min(at + BLOCK, end)), []
@@ -228,20 +241,36 @@ def first_candidates(lists: DataFrame, percent: int) -> DataFrame:
     return lists.repartition("shingle").sortWithinPartitions("shingle", "size", "set_key").mapInPandas(search, "a long, b long").distinct()
 
 
+def closest_candidates(lists: DataFrame, percent: int) -> DataFrame:
+    """For each set, the one that its bitmap is closest to among those that it could be linked to and isn't connected with.
+
+    At most one pair for each set, which joins most of what the first pairs left apart.
+    """
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for own in whole_lists(batches, percent):
+            pairs = list(own.short_pairs())
+            for i, others in own.long_pairs():
+                pairs.append((np.array([i]), others[[np.argmin(own.apart(i, others))]]))
+            if pairs:
+                i, j = (np.concatenate(x) for x in zip(*pairs, strict=True))
+                both = pd.DataFrame({"a": own.key[np.append(i, j)], "b": own.key[np.append(j, i)], "apart": np.tile(own.apart(i, j), 2)})
+                yield both.sort_values(["apart", "b"]).drop_duplicates("a")
+
+    found = lists.repartition("shingle").sortWithinPartitions("shingle", "size", "set_key").mapInPandas(search, "a long, b long, apart long")
+    closest = found.groupBy("a").agg(F.min(F.struct("apart", "b")).alias("closest"))
+    return closest.select(F.least("a", "closest.b").alias("a"), F.greatest("a", "closest.b").alias("b")).distinct()
+
+
 def other_candidates(lists: DataFrame, percent: int) -> DataFrame:
     """Every pair of a posting list that could be linked and isn't connected yet."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for own in whole_lists(batches, percent):
-            for a, b in own.short_pairs():
-                yield distinct_pairs(a, b)
-            for start, end in own.long():
-                last = start + np.searchsorted(own.size[start:end], own.size[start:end] * 100 // percent, side="right")  # sizes ascend within a list
-                for i in range(start, end - 1):
-                    others = i + 1 + np.flatnonzero(own.group[i + 1 : last[i - start]] != own.group[i])
-                    others = others[own.may_link(i, others)]
-                    if len(others):
-                        yield distinct_pairs(np.full(len(others), own.key[i]), own.key[others])
+            for i, j in own.short_pairs():
+                yield distinct_pairs(own.key[i], own.key[j])
+            for i, others in own.long_pairs():
+                yield distinct_pairs(np.full(len(others), own.key[i]), own.key[others])
 
     return lists.repartition("shingle").sortWithinPartitions("shingle", "size", "set_key").mapInPandas(search, "a long, b long").distinct()
 
@@ -351,13 +380,15 @@ def _grouped(documents: DataFrame, n: int, percent: int) -> DataFrame:
     lists = lists.where("several").drop("several").distinct()
     lists = written(lists.join(names.select("set_key", "bitmap"), "set_key"), "postings")
 
-    tried = written(first_candidates(lists, percent), "candidates")
-    links = written(confirmed(tried, texts, names, n, percent), "links")
-    groups = connected_components(links)
-    lists = lists.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    rest = other_candidates(lists, percent).join(tried, ["a", "b"], "left_anti")
-    more = written(confirmed(written(rest, "candidates"), texts, names, n, percent), "links")
-    groups = written(connected_components(links.unionByName(more)), "groups")
+    # Few pairs first: what they connect need not be compared when every remaining pair is tried.
+    apart, tried, links = lists.withColumn("component", F.col("set_key")), None, None
+    for search in (first_candidates, closest_candidates, other_candidates):
+        pairs = search(apart, percent)
+        pairs = written(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "candidates")
+        found = written(confirmed(pairs, texts, names, n, percent), "links")
+        tried, links = (tried.unionByName(pairs), links.unionByName(found)) if tried else (pairs, found)
+        groups = written(connected_components(links), "groups")
+        apart = lists.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
 
     rows = keyed.select("doc_id", "row_key").join(named, "row_key").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
     return written(rows.select("doc_id", F.col("row_key").alias("text_key"), "n_shingles", F.coalesce("component", "set_key").alias("component")), "rows")
