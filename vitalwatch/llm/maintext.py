@@ -12,6 +12,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|</?[a-z][^>]*>""",
     re.IGNORECASE | re.DOTALL,
 )
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 #: Elements that a new one of the same kind ends.
@@ -36,32 +37,66 @@ ENDS_SAME = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"),
 #: Block elements before which an open paragraph ends.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 ARTICLE = frozenset(("article", "main"))
+#: Elements around the whole page, whose names say nothing about a part of it.
+WHOLE_PAGE = frozenset(("html", "body"))
 #: Elements that never hold article text, and names of those that don't whatever their element.
 ASIDE = frozenset("nav footer aside form button select dialog menu head".split())
 ASIDE_NAMES = frozenset(
-    "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent gdpr notice notices alert menu nav navbar navigation breadcrumb breadcrumbs sidebar comment comments disqus respond replies footer related share sharing social newsletter subscribe popup modal pagination toolbar contentinfo complementary search".split()
+    "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent gdpr notice notices alert menu nav navbar navigation breadcrumb breadcrumbs sidebar comment comments disqus respond replies footer related share sharing social newsletter subscribe popup modal pagination toolbar contentinfo complementary search"
+    " ad-banner ad-container ad-slot ad-wrapper comment-list comment-respond comments-area cookie-banner cookie-bar cookie-consent cookie-notice nav-links nav-menu newsletter-signup"
+    " page-footer post-navigation related-articles related-posts share-buttons site-footer site-navigation social-links social-share widget-area".split()
 )
-HEADER_NAMES = frozenset(("header", "masthead", "topbar"))
+HEADER_NAMES = frozenset(("header", "masthead", "page-header", "site-header", "topbar"))
 
 Block = tuple[str, bool, str]
 
 
+class Element(NamedTuple):
+    """An open element; ``aside`` and the like hold for what is directly in it."""
+
+    name: str
+    path: str
+    article: bool
+    aside: bool
+    #: Whether it is an aside by elements within the article alone.
+    inner: bool
+    #: Whether it is, or is within, an inline aside.
+    inline: bool
+    #: The text before an inline aside, which goes on after it.
+    held: list[str] | None
+
+
+def names_in(attributes: str) -> set[str]:
+    """The whole class names, id and role."""
+    return {x for found in NAMED.findall(attributes) for value in found for x in value.lower().split()} if attributes else set()
+
+
 def blocks(page: str) -> tuple[list[Block], Counter[str]]:
     """The page's text blocks in order, as ``(element path, within an article, text)``, and its element paths with counts.
 
-    Blocks within elements that never hold article text are left out.
+    Blocks within elements that never hold article text are left out.  Where such an element holds the only
+    article, and that is longer than the text outside, it is judged by the elements within the article alone.
     """
-    open_: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # element, path, in an article, aside
-    found: list[Block] = []
+    open_ = [Element("", "", False, False, False, False, None)]
+    found: list[tuple[Element, str]] = []
     paths: Counter[str] = Counter()
     parts: list[str] = []
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        _, path, article, aside = open_[-1]
-        if text and not aside:
-            found.append((path, article, text))
+        own = open_[-1]
+        if text and not (own.aside and (own.inner or not own.article)):
+            found.append((own, text))
+
+    def close(at: int) -> None:
+        """End the open elements from number ``at`` on."""
+        while len(open_) > at:
+            if open_[-1].name not in INLINE:
+                close_block()
+            held = open_.pop().held
+            if held is not None:
+                parts[:] = held
 
     at = 0
     for m in MARKUP.finditer(page):
@@ -71,32 +106,53 @@ def blocks(page: str) -> tuple[list[Block], Counter[str]]:
         name = (m[3] or "").lower()
         if not name:
             continue
+        within = open_[-1]
         if name in INLINE:
             if name == "br":
                 parts.append(" ")
-            if not m[4] or name in VOID or not NAMED.search(m[4]) or not ASIDE_NAMES & set(re.split(r"[^a-z]+", m[4].lower())):
-                continue
-        close_block()
+            if m[2]:
+                i = len(open_) - 1
+                while open_[i].inline and open_[i].name != name:
+                    i -= 1
+                if open_[i].inline:
+                    close(i)
+            elif name not in VOID and not m[4].endswith("/") and (within.inline or m[4] and names_in(m[4]) & ASIDE_NAMES):
+                open_.append(Element(name, within.path, within.article, True, True, True, None if within.inline else parts.copy()))
+                if not within.inline:
+                    parts.clear()
+            continue
         if m[2]:
-            for i in range(len(open_) - 1, 0, -1):
-                if open_[i][0] == name:
-                    del open_[i:]
-                    break
+            i = len(open_) - 1
+            while i and open_[i].name != name:
+                i -= 1
+            if i:
+                close(i)
+            else:
+                close_block()
             continue
-        ends = ENDS_SAME.get(name, ()) or (("p",) if name in ENDS_PARAGRAPH else ())
-        if open_[-1][0] in ends or name in ENDS_PARAGRAPH and open_[-1][0] == "p":
-            open_.pop()
+        i = len(open_) - 1
+        while open_[i].name in INLINE:
+            i -= 1
+        if open_[i].name in ENDS_SAME.get(name, ()) or name in ENDS_PARAGRAPH and open_[i].name == "p":
+            close(i)
+        else:
+            close_block()
         if name in VOID or m[4].endswith("/"):
             continue
-        _, path, article, aside = open_[-1]
-        names = {x for found_ in NAMED.findall(m[4]) for value in found_ for x in re.split(r"[^a-z]+", value.lower())} if m[4] else set()
-        aside = aside or name in ASIDE or bool(names & ASIDE_NAMES) or not article and (name == "header" or bool(names & HEADER_NAMES))
-        path = f"{path}/{name}" if len(open_) < 64 else path
+        within = open_[-1]
+        names = set() if name in WHOLE_PAGE else names_in(m[4])
+        aside = name in ASIDE or bool(names & ASIDE_NAMES) or not within.article and (name == "header" or bool(names & HEADER_NAMES))
+        begins = name in ARTICLE and not within.article
+        path = f"{within.path}/{name}" if len(open_) < 64 else within.path
         paths[path] += 1
-        open_.append((name, path, article or name in ARTICLE, aside))
+        open_.append(Element(name, path, within.article or begins, within.aside or aside, not begins and (within.inner or aside), within.inline, None))
     parts.append(page[at:])
+    close(1)
     close_block()
-    return found, paths
+    clear = [(own, text) for own, text in found if not own.aside]
+    if any(own.article for own, _ in clear) or 2 * sum(len(text) for _, text in clear) >= sum(len(text) for _, text in found):
+        found = clear
+    return [(own.path, own.article, text) for own, text in found], paths
 
 
 def token(path: str, text: str = "") -> int:
