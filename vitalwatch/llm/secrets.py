@@ -29,15 +29,21 @@ WINDOW = 20
 CLASSES = (
     (re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{20,}(?![0-9A-Za-z])"), (re.compile("[0-9]"), re.compile("[A-Fa-f]")), 3.0),
     (re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"), (re.compile("[0-9]"), re.compile("[a-z]"), re.compile("[A-Z]")), 3.8),
+    (re.compile(r"(?<![0-9A-Za-z])[0-9a-z]{20,}(?![0-9A-Za-z])"), (re.compile("[a-z][0-9]+[a-z]"),), 3.4),
+    (re.compile(r"(?<![0-9A-Za-z])[0-9A-Z]{20,}(?![0-9A-Za-z])"), (re.compile("[A-Z][0-9]+[A-Z]"),), 3.4),
 )
-#: Random-looking strings that are no secrets: UUIDs, labelled checksums, dates, addresses and documented examples.
+#: Random-looking strings that are no secrets: UUIDs, labelled checksums, dates and documented examples.
 ALLOWED = (
     re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$", re.IGNORECASE),
     re.compile(r"^(?:sha|md)[0-9]{1,3}[-=_]", re.IGNORECASE),
     re.compile(r"^\d{4}-\d{2}-\d{2}"),
     re.compile(r"example", re.IGNORECASE),
-    re.compile(r"^/|/.*/.*/"),
 )
+#: Strings that are no secrets if they are made of words: paths, and strings of one letter case.
+WORDY = re.compile(r"^/|/.*/.*/|^[^a-z]+$|^[^A-Z]+$")
+LETTERS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+#: Letters that can be spoken: vowels with few consonants in between.
+WORD = re.compile("(?=.{3})(?:[^aeiouy]{0,3}[aeiouy]{1,3})+[^aeiouy]{0,3}", re.IGNORECASE)
 #: -c log2 c for a count c within a window.
 COST = [0.0, *(c * math.log2(c) for c in range(1, WINDOW + 1))]
 
@@ -68,13 +74,31 @@ def known_spans(text: str) -> list[Span]:
     return sorted((m.start(), kind, m.end()) for kind, (_, form, group, least) in enumerate(FORMS) for m in form.finditer(text) if m.end(group) - m.start(group) >= least)
 
 
+def of_words(text: str) -> bool:
+    """Whether each part of ``text`` is short, a number, or mostly words."""
+    for part in re.split("[/+_=-]+", text):
+        if len(part) > 7 and not part.isdigit() and 4 * sum(len(x) for x in LETTERS.findall(part) if WORD.fullmatch(x)) < 3 * len(part):
+            return False
+    return True
+
+
+def covered(start: int, end: int, spans: list[Span]) -> bool:
+    """Whether ``spans`` together hold everything from ``start`` to ``end``."""
+    for a, _, b in sorted(spans):
+        if a <= start < b:
+            start = b
+    return start >= end
+
+
 def random_spans(text: str, known: list[Span], allowed: tuple[re.Pattern, ...] = ALLOWED) -> list[Span]:
-    """``(start, kind number, end)`` of random strings that touch no known form and aren't allowed."""
+    """``(start, kind number, end)`` of random strings that aren't allowed and that the known forms don't hold wholly."""
     found: list[Span] = []
     for candidates, also, least in CLASSES:
         for m in candidates.finditer(text):
             own, (a, b) = m.group(), m.span()
-            if all(x.search(own) for x in also) and all(b <= start or end <= a for start, _, end in known + found) and random_window(own, least) and not any(x.search(own) for x in allowed):
+            if not all(x.search(own) for x in also) or covered(a, b, known + found) or not random_window(own, least):
+                continue
+            if not any(x.search(own) for x in allowed) and not (WORDY.search(own) and of_words(own)):
                 found.append((a, KINDS.index("entropy"), b))
     return found
 
