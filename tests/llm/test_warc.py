@@ -50,3 +50,31 @@ def test_pages_come_back_with_repeats_stored_once(spark, scratch_dir):
     assert rows["<urn:page:5>"].payload == b"a"
     assert rows["<urn:page:0>"].headers["warc-refers-to"] == rows["<urn:page:2>"].headers["warc-refers-to"] == "<urn:page:5>"
     assert rows["<urn:page:3>"].headers["warc-refers-to"] == "<urn:page:4>"
+
+
+def test_damage_in_a_written_file_costs_one_record(spark, scratch_dir):
+    pages = spark.createDataFrame([(i, "http://x.org/", f"{i} " * 500) for i in range(40)], "page_id long, url string, html string")
+    path = os.path.join(scratch_dir, "damaged")
+    warc.write(pages.coalesce(1), path)
+    for name in os.listdir(path):
+        if name.startswith("part-"):
+            with open(os.path.join(path, name), "rb") as file:
+                data = file.read()
+            whole = list(warc.records(data))
+            assert gzip.decompress(data).count(b"WARC/1.1\r\n") == len(whole)
+            offset, length = whole[len(whole) // 2][:2]
+            # Deliberately damaged for the test.
+            broken = data[: offset + length // 2] + b"\xff" * 8 + data[offset + length // 2 + 8 :]
+            assert [r for r in warc.records(broken) if r[2] != "gap"] == [r for r in whole if r[0] != offset]
+
+
+def test_a_damaged_member_gives_the_records_before_the_damage():
+    bodies = [os.urandom(3000).hex().encode() for _ in range(8)]
+    data = gzip.compress(b"".join(map(record, bodies)))
+    # Deliberately damaged for the test.
+    assert payloads(data[:-8] + b"\0" * 8) == bodies
+
+
+def test_members_of_any_size_end_with_the_separator():
+    for text in ("", "é", "a" * (1 << 24)):
+        assert gzip.decompress(warc.member(text.encode()) + b"\0").decode() == text

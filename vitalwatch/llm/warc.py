@@ -7,6 +7,7 @@ from there, and reports the bytes in between as a gap instead of losing the rest
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import zlib
@@ -21,6 +22,8 @@ FILE_RECORDS = 4000
 END = "\r\n\r\n"
 VERSION = re.compile(rb"WARC/\d\.\d\r\n")
 GZIP = b"\x1f\x8b\x08"
+#: A gzip member without content.  Like every member of under 16 MB it ends with a zero byte.
+EMPTY = gzip.compress(b"", mtime=0)
 RECORD = "path string, offset long, length long, type string, headers map<string,string>, payload binary"
 
 
@@ -32,8 +35,14 @@ def payload_digest(text: Column) -> Column:
     return F.translate(F.concat(*parts), digits, "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+def member(record: bytes) -> bytes:
+    """The record as a gzip member, without the zero byte at its end."""
+    packed = gzip.compress(record, 6, mtime=0)
+    return (packed if packed.endswith(b"\0") else packed + EMPTY)[:-1]
+
+
 def write(pages: DataFrame, path: str) -> None:
-    """Write ``pages (page_id, url, html)`` as gzipped WARC files to the new folder ``path``.
+    """Write ``pages (page_id, url, html)`` as WARC files to the new folder ``path``, each record a gzip member of its own.
 
     Of pages with equal payloads, those with the largest page_id hold it (``response``); the others only
     refer to that page (``revisit``).  A null html is an empty payload; a null page_id counts as the
@@ -60,8 +69,16 @@ def write(pages: DataFrame, path: str) -> None:
         header("Content-Length", F.octet_length(block).cast("string")),
         F.lit(END),
         block,
+        F.lit(END),
     )
-    pages.select(record.alias("value")).write.option("lineSep", END).option("maxRecordsPerFile", FILE_RECORDS).option("compression", "gzip").text(path)
+
+    @F.pandas_udf("binary")
+    def members(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([member(x) for x in batch], dtype=object)
+
+    # Text files take any bytes, but want a separator: it is the zero byte that each member ends with.
+    pages.select(members(record.cast("binary")).cast("string").alias("value")).write.option("lineSep", "\0").option("maxRecordsPerFile", FILE_RECORDS).option("compression", "none").text(path)
 
 
 def record_at(data: bytes, at: int) -> tuple[int, dict[str, str], bytes] | None:
@@ -112,6 +129,21 @@ def plain_records(data: bytes) -> Iterator[Row]:
         yield broken, len(data) - broken, "gap", {}, None
 
 
+def unpacked(data: bytes, at: int) -> tuple[bytes, int | None]:
+    """What can be unpacked of the gzip member that starts at ``at``, and its end, or None if it is broken."""
+    member, plain, step = zlib.decompressobj(31), [], 65536
+    while at < len(data) and not member.eof:
+        before = member.copy() if step > 1 else None
+        try:
+            plain.append(member.decompress(data[at : at + step]))
+            at += step
+        except zlib.error:
+            if before is None:
+                break
+            member, step = before, 1  # byte by byte up to the damage
+    return b"".join(plain), min(at, len(data)) - len(member.unused_data) if member.eof else None
+
+
 def records(data: bytes) -> Iterator[Row]:
     """``(offset, length, type, headers, payload)`` of each record; type ``gap`` for bytes that are none.
 
@@ -123,21 +155,14 @@ def records(data: bytes) -> Iterator[Row]:
         return
     at = 0
     while at < len(data):
-        member, plain, end = zlib.decompressobj(31), [], at
-        try:
-            while end < len(data) and not member.eof:
-                plain.append(member.decompress(data[end : end + 65536]))
-                end += 65536
-        except zlib.error:
-            pass
-        if member.eof:
-            end = min(end, len(data)) - len(member.unused_data)
-        else:
+        plain, end = unpacked(data, at)
+        whole = end is not None
+        if not whole:
             end = data.find(GZIP, at + 1)
             end = end if end >= 0 else len(data)
-        found = list(plain_records(b"".join(plain)))
+        found = list(plain_records(plain))
         yield from ((at, end - at, *record[2:]) for record in found)
-        if not member.eof and not (found and found[-1][2] == "gap"):
+        if not whole and not (found and found[-1][2] == "gap"):
             yield at, end - at, "gap", {}, None
         at = end
 
