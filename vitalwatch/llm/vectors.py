@@ -76,7 +76,7 @@ def hashed(vectors: DataFrame, probes: int) -> DataFrame:
 
 
 def nearest_in_buckets(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest rows to each query within each slice of each bucket that both are in."""
+    """The ``k`` nearest ids to each query within each slice of each bucket that both are in."""
     slices = rows.groupBy("bucket").agg(F.ceil(F.count("*") / SLICE).cast("int").alias("slices"))
     rows = rows.join(slices, "bucket").withColumn("slice", F.pmod(F.xxhash64("vec_id"), "slices").cast("int")).drop("slices")
     queries = queries.join(slices, "bucket").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).drop("slices")
@@ -84,18 +84,22 @@ def nearest_in_buckets(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame
     def search(rows: pa.Table, queries: pa.Table) -> pa.Table:
         found = []
         if len(rows) and len(queries):
+            rows = rows.sort_by("vec_id")
             ids, x = rows.column("vec_id").to_numpy(), matrix(rows.column("embedding"))
             names, q = queries.column("vec_id").to_numpy(), matrix(queries.column("embedding"))
             norms = (x * x).sum(axis=1)
+            first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))  # of the rows of each id
             for at in range(0, len(q), 256):
                 part = q[at : at + 256]
                 rough = norms - 2 * part @ x.T
                 rough[names[at : at + 256, None] == ids] = np.inf
-                last = np.partition(rough, min(k, len(x)) - 1, axis=1)[:, min(k, len(x)) - 1]
+                closest = np.minimum.reduceat(rough, first, axis=1) if len(first) < len(ids) else rough
+                last = np.partition(closest, min(k, len(first)) - 1, axis=1)[:, min(k, len(first)) - 1]
                 for i in range(len(part)):
                     near = np.flatnonzero((rough[i] <= last[i] + 1e-9 * (1 + abs(last[i]))) & np.isfinite(rough[i]))
                     exact = np.sqrt(((x[near] - part[i]) ** 2).sum(axis=1))
-                    order = np.lexsort((ids[near], exact))[:k]
+                    order = np.lexsort((ids[near], exact))
+                    order = order[np.sort(np.unique(ids[near[order]], return_index=True)[1])[:k]]
                     found.append((np.full(len(order), names[at + i]), ids[near[order]], exact[order]))
         columns = [np.concatenate([f[c] for f in found]) if found else [] for c in range(3)]
         return pa.table({name: pa.array(c, kind) for name, c, kind in zip(("query_id", "vec_id", "score"), columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)})
@@ -105,19 +109,19 @@ def nearest_in_buckets(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame
 
 def ranked(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest of ``vectors`` found for each of ``queries``.
 
     Both have ``(vec_id, embedding)``; a row never finds its own id.  ``score`` is the Euclidean distance in
-    double precision, ties go to the smaller id, and rows that repeat an id count once.  Vectors that are
+    double precision, ties go to the smaller id, and of rows that repeat an id the closest counts.  Vectors that are
     null, zero or hold null or non-finite components, or have no id, take no part.  The buckets tell
     directions apart, so recall is highest where lengths are alike.  A query whose buckets hold fewer than
     ``k`` others is compared with all vectors.
     """
-    vectors, queries = (x.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>")).where(F.col("vec_id").isNotNull() & usable("embedding")) for x in (vectors, queries))
+    vectors, queries = (x.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>")).where(F.col("vec_id").isNotNull() & usable("embedding")).distinct() for x in (vectors, queries))
     found = written(ranked(nearest_in_buckets(hashed(vectors, 1), hashed(queries, PROBES), k), k), "neighbours")
     done = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
     everywhere = F.size("embedding").cast("long").alias("bucket")
