@@ -23,10 +23,12 @@ from vitalwatch.llm.vectors import matrix, usable
 LINKS, UPPER_LINKS = 24, 12
 #: Vectors inserted or searched for at a time, and links followed from each in one step.
 BATCH, STEP = 512, 4
-#: Candidates that a search keeps at first; doubled until an audit finds this share of the true links.
+#: Candidates that a search keeps at first; doubled until an audit finds this share of a vector's true links.
 BEAM, RECALL = 32, 0.99
-#: Searches audited against all vectors of a shard.
-AUDIT = 128
+#: Vectors with links whose searches are audited against all vectors of a shard, and vectors looked at to find them.
+AUDIT, LOOKED_AT = 128, 2048
+#: Beams of this part of a shard's vectors cost more than comparing with all.
+WIDE = 8
 #: At least so many shards, so that small data is spread too, and at most so many vectors in each.
 SHARDS, SHARD_ROWS = 6, 100_000
 
@@ -124,7 +126,10 @@ class SmallWorld:
         """Pairs (row of ``q``, vector) of cosine about ``least`` or more.
 
         Where links fill a whole beam there may be more of them, and the row is compared with all vectors.
+        So are all rows if the beam is wide.
         """
+        if beam * WIDE >= len(self.x):
+            return np.nonzero(q @ self.x.T >= least)
         ids, near = self.search(q, beam)
         full = np.flatnonzero(near[:, -1] >= least)
         near[full] = -np.inf
@@ -133,11 +138,29 @@ class SmallWorld:
         c, d = np.nonzero(q[full] @ self.x.T >= least)
         return np.concatenate([a, full[c]]), np.concatenate([b, d])
 
-    def audited_beam(self, least: float) -> int:
-        """The narrowest beam, by doubling, that finds RECALL of the links of AUDIT vectors."""
-        some = self.x[:: max(1, len(self.x) // AUDIT)][:AUDIT]
-        true, beam = int((some @ self.x.T >= least).sum()), BEAM
-        while beam < len(self.x) and len(self.links(some, least, beam)[0]) < RECALL * true:
+    def audited_beam(self, least: float, q: np.ndarray, own: np.ndarray) -> int:
+        """The narrowest beam, by doubling, that finds RECALL of the links of a vector, on average over some of ``q``.
+
+        ``own`` has the number of each in this graph, or -1: matches with itself don't count.  Neither do
+        vectors without links, nor those that are compared with all vectors anyway.
+        """
+        some, true = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for at in range(0, min(len(q), LOOKED_AT), AUDIT):
+            linked = q[at : at + AUDIT] @ self.x.T >= least + 1e-6  # sums in another order may differ in the last digits
+            inside = np.flatnonzero(own[at : at + AUDIT] >= 0)
+            linked[inside, own[at + inside]] = False
+            count = linked.sum(axis=1)
+            some.append(at + np.flatnonzero(count))
+            true.append(count[count > 0])
+            if sum(map(len, some)) >= AUDIT:
+                break
+        rows, wanted, beam = np.concatenate(some), np.concatenate(true), BEAM
+        while len(rows) and beam * WIDE < len(self.x):
+            ids, near = self.search(q[rows], beam)
+            searched = near[:, -1] < least
+            found = ((near >= least) & (ids != own[rows][:, None])).sum(axis=1)
+            if not searched.any() or np.minimum(found / wanted, 1)[searched].mean() >= RECALL:
+                break
             beam *= 2
         return beam
 
@@ -166,14 +189,21 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9) -> DataFrame:
         shard, parts, graphs = None, [], {}
         forest = Forest()
 
-        def build() -> None:
+        def build(asked: pa.RecordBatch) -> None:
+            """Link the shard's vectors; ``asked``, the first vectors of all shards by hash, are searched for as an audit."""
             own = pa.Table.from_batches(parts)
             lengths = own.column("embedding").combine_chunks().value_lengths().to_numpy()
+            asked_lengths = asked.column("embedding").value_lengths().to_numpy()
             for length in np.unique(lengths):
                 rows = own.take(pa.array(np.flatnonzero(lengths == length)))
                 x = unit(matrix(rows.column("embedding")))
-                graph = SmallWorld(x.astype(np.float32))
-                graphs[int(length)] = (graph, graph.audited_beam(least - 1e-5), x, rows.column("node").to_numpy(), rows.column("copies").to_numpy())
+                graph, names = SmallWorld(x.astype(np.float32)), rows.column("node").to_numpy()
+                some = pa.concat_tables([pa.Table.from_batches([asked.take(pa.array(np.flatnonzero(asked_lengths == length)))]), rows.take(pa.array(np.arange(0, len(rows), -(-len(rows) // AUDIT))))])
+                some = some.take(pa.array(np.random.default_rng(0).permutation(len(some))))
+                node = some.column("node").to_numpy()
+                at = np.minimum(np.searchsorted(names, node), len(names) - 1)  # rows come sorted by node
+                beam = graph.audited_beam(least - 1e-5, unit(matrix(some.column("embedding"))).astype(np.float32), np.where(names[at] == node, at, -1))
+                graphs[int(length)] = (graph, beam, x, names, rows.column("copies").to_numpy())
             parts.clear()
 
         for batch in batches:
@@ -187,7 +217,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9) -> DataFrame:
                     parts.append(own)
                     continue
                 if parts:
-                    build()
+                    build(own)
                 lengths = own.column("embedding").value_lengths().to_numpy()
                 for length in np.unique(lengths):
                     if int(length) not in graphs:
