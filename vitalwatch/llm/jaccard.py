@@ -4,8 +4,9 @@ Each text's set of hashed n-grams stands in one global order: n-grams that sever
 share come last, the others by hash.  Two sets of the wanted similarity must share an n-gram among the
 first few of both, so only those few are shuffled.  Sets that meet there and pass the length, position
 and bitmap bounds are candidates; each candidate is confirmed over the full sets, by walking a trie of
-all candidates of one set.  Equal sets collapse to one before any of this, and sets already known to be
-connected are not compared again, so a group of ten thousand copies costs about as many comparisons.
+all candidates of one set.  Equal sets collapse to one before any of this.  Where only the groups matter,
+sets already known to be connected are not compared again, so large groups cost few comparisons; where
+links are counted, every candidate is confirmed.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalwatch.llm.components import Forest, connected_components
@@ -339,18 +340,31 @@ def confirmed(candidates: DataFrame, texts: DataFrame, names: DataFrame, n: int,
 
 
 def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, text_key)`` for each row of ``documents (doc_id, text)``.
+    """``(doc_id, n_shingles, component_id, text_key, n_links)`` for each row of ``documents (doc_id, text)``.
 
     Texts link where the intersection of their sets of ``n``-word shingles is at least ``percent`` % of
-    the union; A-Z count as a-z.  ``component_id`` is the smallest doc_id that links lead to, the row's
+    the union; A-Z count as a-z.  ``n_links`` counts the other rows linked directly; ``component_id`` is the smallest doc_id that links lead to, the row's
     own included.  A null or blank text has no shingles and links with nothing.  Rows that repeat an id
     are each judged by their own text, whose hash is ``text_key``; a null id never names a component unless
     all its ids are null.  Other columns are ignored.  No rows give no rows.
     """
-    rows = _grouped(documents, n, percent)
+    read, lists, names, texts = _indexed(documents, n, percent)
+    links = linked_sets(lists, names, texts, n, percent)
+    groups = written(connected_components(links), "groups")
+    rows = _named(documents, read, groups)
+    sets = rows.where("n_shingles > 0").groupBy("set_key").agg(F.count("*").alias("copies"))
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    others = both.join(sets.withColumnRenamed("set_key", "b"), "b").groupBy(F.col("a").alias("set_key")).agg(F.sum("copies").alias("others"))
+    counts = sets.join(others, "set_key", "left").select("set_key", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
     least = rows.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    alone = rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "text_key")
-    return rows.where("n_shingles > 0").join(least, "component").select("doc_id", "n_shingles", "component_id", "text_key").unionByName(alone)
+    alone = rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "text_key", F.lit(0).cast("long").alias("n_links"))
+    return rows.where("n_shingles > 0").join(least, "component").join(counts, "set_key").select("doc_id", "n_shingles", "component_id", "text_key", "n_links").unionByName(alone)
+
+
+def linked_sets(lists: DataFrame, names: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """``(a, b)``: the keys of every two different sets that are similar, each pair once."""
+    pairs = written(other_candidates(lists.withColumn("component", F.col("set_key")), percent), "candidates")
+    return written(confirmed(pairs, texts, names, n, percent), "links")
 
 
 def deduplicated(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -358,7 +372,8 @@ def deduplicated(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 
     Null and blank texts have no duplicates and stay.
     """
-    rows = _grouped(documents, n, percent)
+    read, lists, names, texts = _indexed(documents, n, percent)
+    rows = _named(documents, read, _groups(lists, names, texts, n, percent))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")))
     kept = rows.where("n_shingles > 0").groupBy("component").agg(first.alias("first")).select("first.kept_id", "first.kept_key")
     keyed = documents.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
@@ -367,19 +382,24 @@ def deduplicated(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     return one.unionByName(keyed.where(blank)).select(documents.columns)
 
 
-def _grouped(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """``(doc_id, text_key, n_shingles, component)``, a component being named by one of its sets' keys."""
-    keyed = documents.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("row_key"), "text")
-    texts = keyed.select("row_key", "text")
+def _indexed(documents: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The texts' signatures, the posting lists of several sets, a text for each set, and the texts by key."""
+    texts = documents.select(_text_key().alias("row_key"), "text")
     read = written(signatures(texts, n), "signatures")
     common = bit_table(read.select(F.explode("common").alias("shingle")), COMMON_BITS)
-    named = read.groupBy("row_key").agg(F.first("n_shingles").alias("n_shingles"), F.first("set_key").alias("set_key"))
     names = read.where("n_shingles > 0").groupBy("set_key").agg(F.min("row_key").alias("row_key"), F.min("bitmap").alias("bitmap"))
     together = Window.partitionBy("shingle")
     lists = postings(texts, n, percent, common).withColumn("several", F.min("set_key").over(together) < F.max("set_key").over(together))
     lists = lists.where("several").drop("several").distinct()
-    lists = written(lists.join(names.select("set_key", "bitmap"), "set_key"), "postings")
+    return read, written(lists.join(names.select("set_key", "bitmap"), "set_key"), "postings"), names, texts
+
 
+def _text_key() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def _groups(lists: DataFrame, names: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """``(node, component)`` of the sets that links connect, found without comparing those already connected."""
     # Few pairs first: what they connect need not be compared when every remaining pair is tried.
     apart, tried, links = lists.withColumn("component", F.col("set_key")), None, None
     for search in (first_candidates, closest_candidates, other_candidates):
@@ -389,6 +409,11 @@ def _grouped(documents: DataFrame, n: int, percent: int) -> DataFrame:
         tried, links = (tried.unionByName(pairs), links.unionByName(found)) if tried else (pairs, found)
         groups = written(connected_components(links), "groups")
         apart = lists.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    return groups
 
-    rows = keyed.select("doc_id", "row_key").join(named, "row_key").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
-    return written(rows.select("doc_id", F.col("row_key").alias("text_key"), "n_shingles", F.coalesce("component", "set_key").alias("component")), "rows")
+
+def _named(documents: DataFrame, read: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(doc_id, text_key, n_shingles, set_key, component)``, a component being named by one of its sets' keys."""
+    named = read.groupBy("row_key").agg(F.first("n_shingles").alias("n_shingles"), F.first("set_key").alias("set_key"))
+    rows = documents.select("doc_id", _text_key().alias("row_key")).join(named, "row_key").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
+    return written(rows.select("doc_id", F.col("row_key").alias("text_key"), "n_shingles", "set_key", F.coalesce("component", "set_key").alias("component")), "rows")
