@@ -1,9 +1,8 @@
-"""The main text of web pages, found by deducing each site's template.
+"""The main text of web pages, told by their elements and by what the pages of a site share.
 
-Pages of one host are filled in from one template.  Its elements and fixed texts occur equally often on
-the same pages, so tokens whose occurrence vectors agree form classes, and the classes that most pages
-share, nested as their elements are, are the template.  What varies are slots.  The article's slot is
-kept; menus, notices, adverts, forms and comments are told by the template elements around them.
+Where a page marks its article, that is kept, without the menus, notices, adverts, forms and comments that
+element and class names tell.  Elsewhere texts that stand once on at least half of a host's pages are left
+out as well.
 """
 
 from __future__ import annotations
