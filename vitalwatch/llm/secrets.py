@@ -44,8 +44,8 @@ WORDY = re.compile(r"^/|/.*/.*/|^[^a-z]+$|^[^A-Z]+$")
 LETTERS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 #: Letters that can be spoken: vowels with few consonants in between.
 WORD = re.compile("(?=.{3})(?:[^aeiouy]{0,3}[aeiouy]{1,3})+[^aeiouy]{0,3}", re.IGNORECASE)
-#: -c log2 c for a count c within a window.
-COST = [0.0, *(c * math.log2(c) for c in range(1, WINDOW + 1))]
+#: c log2 c for a count c within a window, which holds one character more while it moves.
+COST = [0.0, *(c * math.log2(c) for c in range(1, WINDOW + 2))]
 
 Span = tuple[int, int, int]
 
