@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalwatch.llm.storage import written
 from vitalwatch.llm.wordhash import pieces, words
 
 #: Slots of the weight table.
@@ -60,69 +61,91 @@ def sentence_scores(model: Model, slots: np.ndarray, sentence: np.ndarray, total
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def trained(slots: np.ndarray, sentence: np.ndarray, begin: np.ndarray, toxic: np.ndarray) -> Model:
-    """Fit word weights by gradient steps on the noisy-or's log-likelihood, with a small penalty on weights.
+def trained(words: np.ndarray, sentence: np.ndarray, doc: np.ndarray, others: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights of the known words and the bias, by gradient steps on the noisy-or's log-likelihood.
 
-    Only words that toxic documents hold clearly more often than chance would have it get a weight, and a
-    word counts once a sentence.  Without both labels the model gives every text the same low or high score.
+    ``words[i]`` stands in sentence ``sentence[i]``, each once a sentence; sentence ``s`` belongs to text
+    ``doc[s]``; ``others`` counts each text's sentences without known words, which all score alike.
+    A small penalty pulls weights towards 0.
     """
-    if not len(toxic) or toxic.all() or not toxic.any():
-        return Model(np.zeros(1 << BITS), 5.0 if len(toxic) and toxic.all() else -5.0)
-    text = np.repeat(np.arange(len(toxic)), np.diff(begin))[sentence]
-    pairs = np.unique(text * (1 << BITS) + slots)
-    held = [np.bincount(pairs[toxic[pairs >> BITS] == k] & ((1 << BITS) - 1), minlength=1 << BITS) for k in (False, True)]
-    chance = (held[0] + held[1]) * toxic.mean()
-    used = np.flatnonzero((held[1] >= LEAST_HELD) & (held[1] - chance > 5 * np.sqrt(chance) + 1))
-    number = np.full(1 << BITS, -1)
-    number[used] = np.arange(len(used))
-    keep = number[slots] >= 0
-    once = np.unique(sentence[keep] * (1 << BITS) + number[slots[keep]])
-    slots, sentence = once & ((1 << BITS) - 1), once >> BITS
-    parameters = np.append(np.full(len(used), 2.0), -5.0)
-    total, doc = int(begin[-1]), np.repeat(np.arange(len(toxic)), np.diff(begin))
+    size = int(words.max()) + 1 if len(words) else 0
+    parameters = np.append(np.full(size, 2.0), -5.0)
     first, second = np.zeros_like(parameters), np.zeros_like(parameters)
+    chance = lambda z: np.minimum(1 / (1 + np.exp(-np.clip(z, -30, 30))), 1 - 1e-9)
     for step in range(1, STEPS + 1):
-        z = parameters[-1] + np.bincount(sentence, parameters[:-1][slots], total)
-        p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-        clean = np.exp(np.bincount(doc, np.log1p(-np.minimum(p, 1 - 1e-9)), len(toxic)))
-        push = np.where(toxic, clean / np.maximum(1 - clean, 1e-6), -1)[doc] * p
-        slope = np.append(np.bincount(slots, push[sentence], len(used)) - PENALTY * parameters[:-1], push.sum()) / len(toxic)
+        p = chance(parameters[-1] + np.bincount(sentence, parameters[:-1][words], len(doc)))
+        rest = chance(parameters[-1])
+        clean = np.exp(np.bincount(doc, np.log1p(-p), len(toxic)) + others * np.log1p(-rest))
+        pull = np.where(toxic, clean / np.maximum(1 - clean, 1e-6), -1)
+        push = pull[doc] * p
+        slope = np.append(np.bincount(words, push[sentence], size) - PENALTY * parameters[:-1], push.sum() + rest * (pull * others).sum()) / len(toxic)
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         parameters += 0.1 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    weights = np.zeros(1 << BITS)
-    weights[used] = parameters[:-1]
-    return Model(weights, float(parameters[-1]))
+    return parameters[:-1], float(parameters[-1])
+
+
+def word_bags(texts: DataFrame) -> DataFrame:
+    """``(toxic, slots, sentences, n_sentences)``: for each text its words' slots and the sentence of each, from 0."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for piece in pieces(batch.column("text")):
+                slots, sentence, begin = bags(piece)
+                doc = np.repeat(np.arange(len(piece)), np.diff(begin))[sentence]
+                edges = pa.array(np.searchsorted(doc, np.arange(len(piece) + 1)).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(edges, pa.array(x.astype(np.int32))) for x in (slots, sentence - begin[doc])]
+                yield pa.RecordBatch.from_arrays([batch.column("toxic").slice(at, len(piece)), *lists, pa.array(np.diff(begin).astype(np.int32))], ["toxic", "slots", "sentences", "n_sentences"])
+                at += len(piece)
+
+    return texts.mapInArrow(read, "toxic boolean, slots array<int>, sentences array<int>, n_sentences int")
+
+
+def telling_words(texts: DataFrame, n_texts: int, n_toxic: int) -> list[int]:
+    """The slots of words that toxic texts hold clearly more often than chance would have it."""
+    held = texts.select("toxic", F.explode(F.array_distinct("slots")).alias("slot")).groupBy("slot").agg(F.count("*").alias("texts"), F.count_if("toxic").alias("held"))
+    chance = F.col("texts") * F.lit(n_toxic / n_texts)
+    return sorted(row.slot for row in held.where((F.col("held") >= LEAST_HELD) & (F.col("held") - chance > 5 * F.sqrt(chance) + 1)).select("slot").collect())
 
 
 def fit(documents: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Model:
     """Learn from ``labels (doc_id, toxic)`` and the texts of those documents.
 
     At most ``most`` labelled documents are used, picked by a hash of their ids; rows with a null id or
-    label are left out, of repeated labels the higher one counts,
-    and equal texts count once.
+    label are left out, of repeated labels the higher one counts, and equal texts count once, with the
+    highest of their labels.  Without both labels the model gives every text the same low or high score.
+    Only the places of telling words reach the Spark driver.
     """
     chosen = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", (F.col("toxic") > 0).alias("toxic")).dropDuplicates(["text"])
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("text").agg((F.max("toxic") > 0).alias("toxic"))
+    texts = written(word_bags(rows), "bags")
+    total = texts.agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic")).first()
+    if not total.toxic or total.toxic == total.texts:
+        return Model(np.zeros(1 << BITS), 5.0 if total.toxic else -5.0)
+    used = np.array(telling_words(texts, total.texts, total.toxic), np.int64)
+    shared = documents.sparkSession.sparkContext.broadcast(used)
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic, at = batch.column("toxic").to_numpy(zero_copy_only=False), 0
-            for piece in pieces(batch.column("text")):
-                slots, sentence, begin = (x.astype(np.int32).tobytes() for x in bags(piece))
-                yield pa.RecordBatch.from_pydict({"slots": [slots], "sentences": [sentence], "begin": [begin], "toxic": [toxic[at : at + len(piece)].tobytes()]})
-                at += len(piece)
-
-    slots, sentences, begins, toxic, at = [], [], [np.zeros(1, np.int64)], [], 0
-    for row in rows.mapInArrow(read, "slots binary, sentences binary, begin binary, toxic binary").collect():
-        slots.append(np.frombuffer(row.slots, np.int32))
-        sentences.append(np.frombuffer(row.sentences, np.int32).astype(np.int64) + at)
-        begins.append(np.frombuffer(row.begin, np.int32)[1:].astype(np.int64) + at)
-        toxic.append(np.frombuffer(row.toxic, bool))
-        at = int(begins[-1][-1]) if len(begins[-1]) else at
-    if not toxic:
-        return Model(np.zeros(1 << BITS), -5.0)
-    return trained(np.concatenate(slots).astype(np.int64), np.concatenate(sentences), np.concatenate(begins), np.concatenate(toxic))
+            out = []
+            for slots, sentences in zip(batch.column("slots"), batch.column("sentences"), strict=True):
+                slots, sentences = slots.values.to_numpy(), sentences.values.to_numpy()
+                keep = np.isin(slots, shared.value)
+                out.append(np.unique(sentences[keep].astype(np.int64) * (1 << BITS) + slots[keep]))
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), batch.column("n_sentences"), pa.array([x.tobytes() for x in out], pa.binary())], ["toxic", "n_sentences", "places"])
+
+    found = texts.mapInArrow(known, "toxic boolean, n_sentences int, places binary").collect()
+    places = [np.frombuffer(row.places, np.int64) for row in found]
+    doc = np.repeat(np.arange(len(found)), [len(x) for x in places])
+    places = np.concatenate(places)
+    new = np.ones(len(places), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (places[1:] >> BITS != places[:-1] >> BITS)
+    others = np.array([row.n_sentences for row in found]) - np.bincount(doc[new], minlength=len(found))
+    learned, bias = trained(np.searchsorted(used, places & ((1 << BITS) - 1)), np.cumsum(new) - 1, doc[new], others, np.array([row.toxic for row in found]))
+    weights = np.zeros(1 << BITS)
+    weights[used[: len(learned)]] = learned
+    return Model(weights, bias)
 
 
 def scored(documents: DataFrame, model: Model, threshold: float = 0.7) -> DataFrame:
@@ -148,5 +171,5 @@ def scored(documents: DataFrame, model: Model, threshold: float = 0.7) -> DataFr
         return pa.StructArray.from_arrays([pa.array(scores), pa.ListArray.from_arrays(pa.array(edges), pa.array(numbers.astype(np.int32)))], ["score", "offending"])
 
     judge = F.arrow_udf(score, "score double, offending array<int>", F.ArrowUDFType.SCALAR)
-    judged = documents.drop("score", "predicted", "offending").withColumn("judged", judge(F.coalesce("text", F.lit(""))))
-    return judged.withColumns({"score": F.col("judged.score"), "predicted": (F.col("judged.score") >= threshold).cast("int"), "offending": F.col("judged.offending")}).drop("judged")
+    judged = documents.drop("score", "predicted", "offending").select(F.struct("*").alias("row"), judge(F.coalesce("text", F.lit(""))).alias("judged"))
+    return judged.select("row.*", "judged.score", (F.col("judged.score") >= threshold).cast("int").alias("predicted"), "judged.offending")
