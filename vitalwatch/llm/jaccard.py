@@ -1,12 +1,12 @@
 """Near-duplicate texts: a Jaccard join of word n-gram sets by prefixes and tries.
 
-Each text's set of hashed n-grams stands in one global order: n-grams that several texts of a batch
-share come last, the others by hash.  Two sets of the wanted similarity must share an n-gram among the
-first few of both, so only those few are shuffled.  Sets that meet there and pass the length, position
-and bitmap bounds are candidates; each candidate is confirmed over the full sets, by walking a trie of
-all candidates of one set.  Equal sets collapse to one before any of this.  Where only the groups matter,
-sets already known to be connected are not compared again, so large groups cost few comparisons; where
-links are counted, every candidate is confirmed.
+Every text's set of hashed n-grams stands in one global order, rarest first.  Two similar sets share an
+n-gram among the first few of both, so only those few are shuffled, and n-grams that a single text holds
+are left out.  To count how many texts hold an n-gram, blocks of texts send their packed n-grams to shards
+by hash and get the counts back.  Sets that meet in a posting list and pass the bounds on length, position
+and bitmap fall into one cluster.  Clusters are small and hold every link; their sets are compared in
+full, in a trie that all sets of a block walk together.  Large lists and clusters are split into blocks
+that are compared in pairs, so no task grows with the corpus.
 """
 
 from __future__ import annotations
@@ -16,24 +16,27 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalwatch.llm.components import Forest, connected_components
-from vitalwatch.llm.storage import written
+from vitalwatch.llm.storage import discard, written
 from vitalwatch.llm.wordhash import MIX, mixed, pieces, words
 
-#: Bits of the table that says which n-grams are common: 8 MB, whatever the corpus.
-COMMON_BITS = 26
-#: Bits of the table that says which texts to read again: 8 MB.
-CHOSEN_BITS = 26
-#: Members up to which all pairs of a posting list are weighed at once, and members of longer lists that are searched together.
-SHORT, BLOCK = 32, 2048
-#: Candidates in one trie.
-TRIE = 256
+#: Bytes of text in a block, and about as many for each shard of n-grams.
+BLOCK_BYTES = 8_000_000
+#: Members up to which all pairs of a posting list are weighed at once, and members of a block of a longer one.
+SHORT, LIST_BLOCK = 32, 4096
+#: N-grams in a block of a cluster.
+CLUSTER_BLOCK = 1_000_000
+#: log2 of the most bits in the table that says which texts to read again (64 MB); past it, more texts are shuffled.
+MOST_BITS = 29
 
-SIGNATURE = "row_key long, n_shingles long, set_key long, bitmap binary, common array<long>"
-POSTING = "shingle long, set_key long, size int, place int"
+POSTING = "shingle long, held long, set_key long, size int, before int, after int, bitmap binary"
+PACKED = "block long, shard long, start int, grams int, sets int, payload binary"
+PACKED_ARROW = pa.schema([("block", pa.int64()), ("shard", pa.int64()), ("start", pa.int32()), ("grams", pa.int32()), ("sets", pa.int32()), ("payload", pa.binary())])
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -75,69 +78,133 @@ def parity_bitmap(grams: np.ndarray) -> bytes:
     return np.packbits((np.bincount((grams >> np.uint64(8)) & np.uint64(255), minlength=256) & 1).astype(np.uint8)).tobytes()
 
 
-def in_table(table: np.ndarray, bits: int, h: np.ndarray) -> np.ndarray:
-    """Which hashes have their bit set."""
-    slot = h >> np.uint64(64 - bits)
+def in_table(table: np.ndarray, h: np.ndarray) -> np.ndarray:
+    """Which hashes have their bit set in a table of 2**n bits."""
+    slot = h >> np.uint64(64 - (len(table) * 8).bit_length() + 1)
     return (table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def bit_table(hashes: DataFrame, bits: int) -> np.ndarray:
-    """A table of 2**bits bits in which the first bits of every value of the single column are set.
+def bit_table(hashes: DataFrame) -> np.ndarray:
+    """A table that has a bit set for every value of the single column, at least 16 times as long as there are values.
 
-    Built by mergeable aggregates; the Spark driver receives the table, whose size is fixed.
+    Built by mergeable aggregates.  The Spark driver receives the table, of 2**MOST_BITS bits at most.
     """
     (name,) = hashes.columns
+    bits = min(max(hashes.count().bit_length() + 4, 15), MOST_BITS)
     slot = F.shiftrightunsigned(name, 64 - bits)
     parts = hashes.where(F.col(name).isNotNull()).groupBy(F.shiftright(slot, 15).alias("part")).agg(F.bitmap_construct_agg(slot.bitwiseAND(F.lit(32767))).alias("bits"))
     table = np.zeros((1 << bits) // 8, np.uint8)
-    for part, own in parts.collect():
+    for part, own in parts.toLocalIterator():
         table[part * 4096 : (part + 1) * 4096] = np.frombuffer(own, np.uint8)
     return table
 
 
-def signatures(texts: DataFrame, n: int) -> DataFrame:
-    """A row for each distinct text: its set's size, key and bitmap; each batch's first row also lists the batch's common n-grams."""
+def packed(*arrays: np.ndarray) -> bytes:
+    """Arrays of whole numbers, byte by byte of all their values, so that the zeros of small numbers take no room."""
+    return zstandard.compress(b"".join(np.ascontiguousarray(x.view(np.uint8).reshape(len(x), x.itemsize).T).tobytes() for x in arrays), 1)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            sets = shingle_sets(batch.column("text"), n)
-            keys = [set_key(x) for x in sets]
-            seen = np.sort(np.concatenate([sets[i] for i in {k: i for i, k in enumerate(keys)}.values()]))
-            common = np.unique(seen[1:][seen[1:] == seen[:-1]]).astype(np.int64)
-            yield pa.RecordBatch.from_pydict({
-                "row_key": batch.column("row_key"), "n_shingles": pa.array([len(x) for x in sets], pa.int64()), "set_key": pa.array(keys, pa.int64()),
-                "bitmap": pa.array([parity_bitmap(x) for x in sets], pa.binary()), "common": pa.array([common] + [None] * (len(sets) - 1), pa.list_(pa.int64())),
-            })
 
-    return texts.mapInArrow(read, SIGNATURE)
+def unpacked(payload: bytes, *kinds: tuple[type, int]) -> list[np.ndarray]:
+    raw, at, out = zstandard.decompress(payload), 0, []
+    for kind, length in kinds:
+        width = np.dtype(kind).itemsize
+        planes = np.frombuffer(raw, np.uint8, width * length, at).reshape(width, length)
+        out.append(np.ascontiguousarray(planes.T).view(kind).reshape(length))
+        at += width * length
+    return out
 
 
-def postings(texts: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
-    """The first n-grams of each set in the global order: as many as one of them must be shared by any similar set."""
-    table = texts.sparkSession.sparkContext.broadcast(common)
+def gram_blocks(texts: DataFrame, n: int, shard_bits: int) -> DataFrame:
+    """Blocks of texts as packed rows: one that says which sets hold which n-gram, and each shard's n-grams in order.
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Of an n-gram's hash, 48 bits are sent: texts whose n-grams collide are compared needlessly, and none is missed.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            grams, keys, sizes, taken, seen = [], [], [], [], set()
-            for own in shingle_sets(batch.column("text"), n):
-                if not len(own) or (key := set_key(own)) in seen:
+            for piece in pieces(batch.column("text"), BLOCK_BYTES):
+                sets = list({set_key(x): x for x in _sets(piece, n) if len(x)}.items())
+                if not sets:
                     continue
-                seen.add(key)
-                prefix = len(own) - -(-percent * len(own) // 100) + 1
-                late = in_table(table.value, COMMON_BITS, own)
-                grams.append(np.concatenate([own[~late], own[late]])[:prefix])
-                keys.append(key)
-                sizes.append(len(own))
-                taken.append(prefix)
-            if keys:
-                yield pa.RecordBatch.from_pydict({
-                    "shingle": np.concatenate(grams).astype(np.int64), "set_key": np.repeat(np.array(keys), taken),
-                    "size": np.repeat(np.array(sizes, np.int32), taken), "place": np.concatenate([np.arange(x, dtype=np.int32) for x in taken]),
-                })
-
-    return texts.mapInArrow(read, POSTING)
+                size = np.array([len(x) for _, x in sets], np.uint32)
+                gram = np.concatenate([x for _, x in sets]) >> np.uint64(16)
+                order = np.argsort(gram, kind="stable")
+                own = np.repeat(np.arange(len(sets), dtype=np.uint32), size)[order]
+                gram, held = np.unique(gram, return_counts=True)
+                held = held.astype(np.uint32)
+                keys = np.array([key for key, _ in sets], np.int64)
+                bitmaps = np.frombuffer(b"".join(parity_bitmap(x) for _, x in sets), np.uint64)
+                rows = [(block, block % 1_000_003 % (1 << shard_bits), -1, len(gram), len(sets), packed(held, size, keys, bitmaps, own))]
+                edges = np.searchsorted(gram >> np.uint64(48 - shard_bits), np.arange((1 << shard_bits) + 1, dtype=np.uint64)).tolist()
+                for shard, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+                    if b > a:
+                        rows.append((block, shard, a, b - a, 0, packed(np.diff(gram[a:b], prepend=np.uint64(0)), held[a:b])))
+                yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True), PACKED_ARROW, strict=True)], schema=PACKED_ARROW)
+                block += 1
+
+    return texts.mapInArrow(split, PACKED)
+
+
+def counted(shard: pa.Table) -> pa.Table:
+    """A shard's rows with, instead of all n-grams, those that several sets hold, and how many do."""
+    starts, sizes, payloads = (shard.column(x).to_pylist() for x in ("start", "grams", "payload"))
+    rows = [i for i, start in enumerate(starts) if start >= 0]
+    if not rows:
+        return shard
+    grams, held = zip(*(unpacked(payloads[i], (np.uint64, sizes[i]), (np.uint32, sizes[i])) for i in rows), strict=True)
+    grams = [np.cumsum(x, dtype=np.uint64) for x in grams]
+    _, place = np.unique(np.concatenate(grams), return_inverse=True)
+    total = np.bincount(place, np.concatenate(held)).astype(np.uint64)[place]
+    at = 0
+    for i, own in zip(rows, grams, strict=True):
+        many = total[at : at + len(own)]
+        keep = np.flatnonzero(many > 1)
+        payloads[i] = packed(np.diff(keep.astype(np.uint32), prepend=np.uint32(0)), np.diff(own[keep], prepend=np.uint64(0)), many[keep])
+        sizes[i] = len(keep)
+        at += len(own)
+    return shard.set_column(3, "grams", pa.array(sizes, pa.int32())).set_column(5, "payload", pa.array(payloads, pa.binary()))
+
+
+def prefixes(block: pa.Table, percent: int) -> pa.Table:
+    """The postings of a block's sets: of their first n-grams in the global order, those that other sets hold too."""
+    starts, grams, sets, payloads = (block.column(x).to_pylist() for x in ("start", "grams", "sets", "payload"))
+    head = starts.index(-1)
+    kinds = ((np.uint32, grams[head]), (np.uint32, sets[head]), (np.int64, sets[head]), (np.uint64, 4 * sets[head]))
+    held, size, keys, bitmaps = unpacked(payloads[head], *kinds)
+    own = unpacked(payloads[head], *kinds, (np.uint32, int(held.sum(dtype=np.int64))))[-1]
+    parts = [[np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)]]
+    for start, n, payload in zip(starts, grams, payloads, strict=True):
+        if start >= 0:
+            at, gram, many = unpacked(payload, (np.uint32, n), (np.uint64, n), (np.uint64, n))
+            parts.append([start + np.cumsum(at, dtype=np.int64), np.cumsum(gram, dtype=np.uint64), many])
+    at, gram, many = (np.concatenate(x) for x in zip(*parts, strict=True))
+    begin, times = (np.cumsum(held, dtype=np.int64) - held)[at], held[at].astype(np.int64)
+    end = np.cumsum(times)
+    row = own[np.arange(end[-1] if len(end) else 0) + np.repeat(begin - end + times, times)].astype(np.int64)
+    gram, many = np.repeat(gram, times), np.repeat(many, times)
+    order = np.lexsort((gram, many, row))
+    row, gram, many = row[order], gram[order], many[order]
+    shared = np.bincount(row, minlength=len(size))
+    before = np.arange(len(row)) - (np.cumsum(shared) - shared)[row]
+    size = size.astype(np.int64)
+    alone = size - shared  # n-grams of no other set come first and link nothing
+    first = size - -(-percent * size // 100) + 1
+    keep = np.flatnonzero(before + alone[row] < first[row])
+    row, before = row[keep], before[keep]
+    bits = pa.FixedSizeBinaryArray.from_buffers(pa.binary(32), len(size), [None, pa.py_buffer(bitmaps.tobytes())]).cast(pa.binary())
+    return pa.table({
+        "shingle": gram[keep].astype(np.int64), "held": many[keep].astype(np.int64), "set_key": keys[row], "size": size[row].astype(np.int32),
+        "before": before.astype(np.int32), "after": (shared[row] - before).astype(np.int32), "bitmap": bits.take(pa.array(row)),
+    })
+
+
+def postings(texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """For each set, those of its first n-grams that may link it: one of them is shared by any similar set."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shard_bits = max(size // BLOCK_BYTES, 1).bit_length()
+    shards = gram_blocks(texts, n, shard_bits).groupBy("shard").applyInArrow(counted, PACKED)
+    return shards.groupBy("block").applyInArrow(lambda block: prefixes(block, percent), POSTING)
 
 
 def least_shared(a, b, percent: int):
@@ -145,27 +212,29 @@ def least_shared(a, b, percent: int):
     return -(-percent * (a + b) // (100 + percent))
 
 
+def block_pairs(own: Column, blocks: Column) -> Column:
+    """The pairs of blocks, each named once, that need block ``own`` out of ``blocks``."""
+    return F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
+
+
 class Lists:
-    """Whole posting lists, sorted by n-gram and size, as arrays."""
+    """Whole posting lists, sorted by n-gram and pair of blocks, as arrays."""
 
     def __init__(self, rows: pd.DataFrame, percent: int) -> None:
         self.percent = percent
+        rows = rows.drop_duplicates(["shingle", "i", "j", "set_key"])
         self.key = rows["set_key"].to_numpy()
-        self.size, self.place = rows["size"].to_numpy(np.int64), rows["place"].to_numpy(np.int64)
+        self.size, self.before, self.after = (rows[x].to_numpy(np.int64) for x in ("size", "before", "after"))
         self.bits = np.frombuffer(b"".join(rows["bitmap"]), np.uint64).reshape(-1, 4)
-        self.group = rows["component"].to_numpy() if "component" in rows else None
-        gram = rows["shingle"].to_numpy()
-        self.edges = np.concatenate([[0], np.flatnonzero(gram[1:] != gram[:-1]) + 1, [len(gram)]])
+        name = rows[["shingle", "i", "j"]].to_numpy()
+        self.edges = np.concatenate([[0], np.flatnonzero((name[1:] != name[:-1]).any(axis=1)) + 1, [len(name)]])
 
     def may_link(self, i: np.ndarray | int, j: np.ndarray) -> np.ndarray:
         """Which members ``j`` could be similar to ``i``, by length, position in both sets and bitmap."""
         need = least_shared(self.size[i], self.size[j], self.percent)
-        before, after = np.minimum(self.place[i], self.place[j]), np.minimum(self.size[i] - self.place[i], self.size[j] - self.place[j])
-        return (before + after >= need) & (self.apart(i, j) <= self.size[i] + self.size[j] - 2 * need)
-
-    def apart(self, i: np.ndarray | int, j: np.ndarray) -> np.ndarray:
-        """In how many bits the bitmaps of ``i`` and ``j`` differ."""
-        return np.bitwise_count(self.bits[j] ^ self.bits[i]).sum(axis=1, dtype=np.int64)
+        most = np.minimum(self.before[i], self.before[j]) + np.minimum(self.after[i], self.after[j])
+        apart = np.bitwise_count(self.bits[j] ^ self.bits[i]).sum(axis=1, dtype=np.int64)
+        return (most >= need) & (apart <= self.size[i] + self.size[j] - 2 * need)
 
     def short_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All pairs of members that could be linked in lists of up to SHORT, by distance within the list."""
@@ -176,24 +245,22 @@ class Lists:
             i = i[i + apart < end[i]]
             if not len(i):
                 return
-            now = i if self.group is None else i[self.group[i] != self.group[i + apart]]
-            now = now[self.may_link(now, now + apart)]
+            now = i[self.may_link(i, i + apart)]
             yield now, now + apart
 
-    def long(self) -> Iterator[tuple[int, int]]:
-        """Where the longer lists start and end."""
+    def long_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs that connect, within each longer list, all members that could be linked: fewer pairs than members."""
         at = np.flatnonzero(np.diff(self.edges) > SHORT)
-        return zip(self.edges[at].tolist(), self.edges[at + 1].tolist(), strict=True)
-
-    def long_pairs(self) -> Iterator[tuple[int, np.ndarray]]:
-        """Each member of the longer lists with the later ones that it could be linked to and isn't connected with."""
-        for start, end in self.long():
-            last = start + np.searchsorted(self.size[start:end], self.size[start:end] * 100 // self.percent, side="right")  # sizes ascend within a list
-            for i in range(start, end - 1):
-                others = i + 1 + np.flatnonzero(self.group[i + 1 : last[i - start]] != self.group[i])
-                others = others[self.may_link(i, others)]
-                if len(others):
-                    yield i, others
+        for start, end in zip(self.edges[at].tolist(), self.edges[at + 1].tolist(), strict=True):
+            left, queue = np.arange(start, end), []
+            while len(left):
+                if not queue:
+                    queue, left = [left[0]], left[1:]
+                i = queue.pop()
+                near = self.may_link(i, left)
+                queue += left[near].tolist()
+                yield np.full(near.sum(), i), left[near]
+                left = left[~near]
 
 
 def whole_lists(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[Lists]:
@@ -202,9 +269,10 @@ def whole_lists(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[Lists
     for batch in batches:
         if not len(batch):
             continue
-        gram = batch["shingle"].to_numpy()
-        last = int(np.searchsorted(gram, gram[-1]))
-        if last or rest and rest[0]["shingle"].iloc[0] != gram[0]:
+        name = batch[["shingle", "i", "j"]].to_numpy()
+        other = np.flatnonzero((name != name[-1]).any(axis=1))
+        last = int(other[-1]) + 1 if len(other) else 0
+        if last or rest and (rest[0][["shingle", "i", "j"]].to_numpy()[0] != name[0]).any():
             yield Lists(pd.concat([*rest, batch.iloc[:last]], ignore_index=True), percent)
             rest = []
         rest.append(batch.iloc[last:])
@@ -212,208 +280,205 @@ def whole_lists(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[Lists
         yield Lists(pd.concat(rest, ignore_index=True), percent)
 
 
-def distinct_pairs(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
-
-
-def first_candidates(lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs that connect, within each posting list, all sets that could be linked: fewer pairs than members."""
+def clusters(lists: DataFrame, percent: int) -> DataFrame:
+    """``(node, component)``: sets that could be linked, directly or through others, share a component."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         forest = Forest()
         for own in whole_lists(batches, percent):
-            pairs = [distinct_pairs(own.key[i], own.key[j]) for i, j in own.short_pairs()]
-            for start, end in own.long():
-                for at in range(start, end, BLOCK):
-                    left, queue = np.arange(at, min(at + BLOCK, end)), []
-                    while len(left):
-                        if not queue:
-                            queue, left = [left[0]], left[1:]
-                        i = queue.pop()
-                        near = own.may_link(i, left)
-                        queue += left[near].tolist()
-                        if near.any():
-                            pairs.append(distinct_pairs(np.full(near.sum(), own.key[i]), own.key[left[near]]))
-                        left = left[~near]
-            if pairs:
-                found = pd.concat(pairs).drop_duplicates()
-                yield found[[forest.join(a, b) for a, b in zip(found["a"].tolist(), found["b"].tolist(), strict=True)]]
-
-    return lists.repartition("shingle").sortWithinPartitions("shingle", "size", "set_key").mapInPandas(search, "a long, b long").distinct()
-
-
-def closest_candidates(lists: DataFrame, percent: int) -> DataFrame:
-    """For each set, the one that its bitmap is closest to among those that it could be linked to and isn't connected with.
-
-    At most one pair for each set, which joins most of what the first pairs left apart.
-    """
+            found = [(own.key[i], own.key[j]) for search in (own.short_pairs, own.long_pairs) for i, j in search()]
+            if found:
+                a, b = (np.concatenate(x).tolist() for x in zip(*found, strict=True))
+                new = [(x, y) for x, y in zip(a, b, strict=True) if forest.join(x, y)]
+                yield pd.DataFrame(new, columns=["a", "b"]).astype("int64")
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for own in whole_lists(batches, percent):
-            pairs = list(own.short_pairs())
-            for i, others in own.long_pairs():
-                pairs.append((np.array([i]), others[[np.argmin(own.apart(i, others))]]))
-            if pairs:
-                i, j = (np.concatenate(x) for x in zip(*pairs, strict=True))
-                both = pd.DataFrame({"a": own.key[np.append(i, j)], "b": own.key[np.append(j, i)], "apart": np.tile(own.apart(i, j), 2)})
-                yield both.sort_values(["apart", "b"]).drop_duplicates("a")
+    blocks = F.ceil(F.col("held") / LIST_BLOCK)
+    split = lists.withColumn("pair", F.explode(block_pairs(F.pmod("set_key", blocks), blocks))).select("*", "pair.i", "pair.j").drop("pair", "held")
+    return connected_components(split.repartition("shingle", "i", "j").sortWithinPartitions("shingle", "i", "j").mapInPandas(search, "a long, b long"))
 
-    found = lists.repartition("shingle").sortWithinPartitions("shingle", "size", "set_key").mapInPandas(search, "a long, b long, apart long")
-    closest = found.groupBy("a").agg(F.min(F.struct("apart", "b")).alias("closest"))
-    return closest.select(F.least("a", "closest.b").alias("a"), F.greatest("a", "closest.b").alias("b")).distinct()
 
+def trie_links(probes: list[np.ndarray], sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of ``sets`` with the numbers of the ``probes`` similar to it, where there are any.
 
-def other_candidates(lists: DataFrame, percent: int) -> DataFrame:
-    """Every pair of a posting list that could be linked and isn't connected yet."""
+    Sets whose n-grams stand in one order, the most frequent first, are the leaves of a trie.  All probes
+    walk it at once: how many n-grams of a path each probe holds is counted once for all sets that share the
+    path.  Where every probe misses more n-grams of the path than a similar set may, the subtree is left out.
+    """
+    size = np.array([len(x) for x in probes])
+    longest = size * 100 // percent
+    spare = longest - least_shared(size, longest, percent)
+    known, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(known), ">u4")
+    rank[np.argsort(-times, kind="stable")] = np.arange(len(known))
+    paths = [np.sort(x) for x in np.split(rank[place], np.cumsum([len(x) for x in sets])[:-1])]
+    # For each n-gram by rank, the probes that hold it.
+    gram = np.concatenate(probes)
+    at = np.minimum(np.searchsorted(known, gram), len(known) - 1)
+    hit = known[at] == gram
+    holder = np.repeat(np.arange(len(probes)), size)[hit][np.argsort(rank[at[hit]], kind="stable")]
+    held = np.bincount(rank[at[hit]].astype(np.int64), minlength=len(known))
+    begin = np.cumsum(held) - held
+
+    def hits(path: np.ndarray) -> np.ndarray:
+        """How many n-grams of ``path`` each probe holds."""
+        path = path.astype(np.int64)
+        times = held[path]
+        end = np.cumsum(times)
+        return np.bincount(holder[np.arange(end[-1] if len(end) else 0) + np.repeat(begin[path] - end + times, times)], minlength=len(probes))
+
+    order = sorted(range(len(sets)), key=lambda i: paths[i].tobytes())
+    branches = [(0, np.zeros(len(probes), np.int64))]  # depths of the current path where it branched, and the hits up to there
+    dead = None
+    for k, i in enumerate(order):
+        path = paths[i]
+        after = paths[order[k + 1]] if k + 1 < len(order) else path[:0]
+        common = min(len(path), len(after))
+        differ = np.flatnonzero(path[:common] != after[:common])
+        shared = int(differ[0]) if len(differ) else common
+        if dead is None:
+            depth, counts = branches[-1]
+            whole = counts + hits(path[depth:])
+            similar = np.flatnonzero(whole >= least_shared(size, len(path), percent))
+            if len(similar):
+                yield i, similar
+        while branches[-1][0] > shared:
+            branches.pop()
+        if dead is not None and shared < dead:
+            dead = None
+        if dead is None and shared > branches[-1][0]:
+            depth, counts = branches[-1]
+            branches.append((shared, counts + hits(path[depth:shared])))
+            if (shared - branches[-1][1] > spare).all():
+                dead = shared
+
+
+def linked(left: pd.DataFrame, right: pd.DataFrame | None, percent: int) -> pd.DataFrame:
+    """For each set of a pair of blocks (or of one block), a set it is connected with and how many rows it links to."""
+    both = left if right is None else pd.concat([left, right], ignore_index=True)
+    sets = [np.frombuffer(x, np.uint64) for x in both["grams"]]
+    start = 0 if right is None else len(left)
+    copies, others, group = both["copies"].to_numpy(), np.zeros(len(both), np.int64), np.arange(len(both))
+    for i, similar in trie_links(sets[: len(left)], sets[start:], percent):
+        i += start
+        others[i] += copies[similar].sum()
+        if right is not None:
+            others[similar] += copies[i]
+        joined = np.unique(np.append(group[similar], group[i]))
+        if len(joined) > 1:
+            group[np.isin(group, joined)] = joined[0]
+    if right is None:
+        others -= copies  # every set is similar to itself
+    keys = both["set_key"].to_numpy()
+    return pd.DataFrame({"a": keys, "b": keys[group], "others": others})
+
+
+def links(sets: DataFrame, percent: int) -> DataFrame:
+    """``(a, b, others)`` from ``sets (set_key, component, blocks, copies, grams)``.
+
+    Rows say that links connect ``a`` and ``b``; ``others``, summed over the rows of ``a``, counts the rows
+    of other sets that it is similar to.
+    """
+    split = sets.withColumn("own", F.pmod("set_key", "blocks"))
+    split = split.withColumn("pair", F.explode(block_pairs(F.col("own"), F.col("blocks")))).select("component", "pair.i", "pair.j", "own", "set_key", "copies", "grams")
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for own in whole_lists(batches, percent):
-            for i, j in own.short_pairs():
-                yield distinct_pairs(own.key[i], own.key[j])
-            for i, others in own.long_pairs():
-                yield distinct_pairs(np.full(len(others), own.key[i]), own.key[others])
+    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        _, i, j = key
+        if i == j:
+            return linked(rows, None, percent)
+        left, right = rows[rows["own"] == i], rows[rows["own"] == j]
+        return linked(left, right, percent) if len(left) and len(right) else pd.DataFrame({"a": [], "b": [], "others": []}, dtype="int64")
 
-    return lists.repartition("shingle").sortWithinPartitions("shingle", "size", "set_key").mapInPandas(search, "a long, b long").distinct()
+    return split.groupBy("component", "i", "j").applyInPandas(compare, "a long, b long, others long")
 
 
-def trie_matches(probe: np.ndarray, sets: list[np.ndarray], percent: int) -> list[int]:
-    """Which of ``sets`` are similar to ``probe``, found by walking the trie of their sorted n-grams.
+def full_sets(texts: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
+    """``wanted (set_key, row_key, ...)`` with ``grams``, all n-grams of each set, from the text named ``row_key``."""
+    table = texts.sparkSession.sparkContext.broadcast(bit_table(wanted.select("row_key")))
 
-    Sets in lexicographic order are the trie's leaves from left to right: a set shares with its left
-    neighbour the path as far as both agree, and with it the n-grams counted so far.  Where a path has
-    missed more n-grams than any set of fitting length may, the whole subtree below is left out.
-    """
-    order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u8").tobytes())
-    longest = len(probe) * 100 // percent
-    spare = longest - least_shared(len(probe), longest, percent)
-    found, path, hits, dead = [], probe[:0], np.zeros(1, np.int64), None
-    for i in order:
-        own = sets[i]
-        common = min(len(own), len(path))
-        differ = np.flatnonzero(own[:common] != path[:common])
-        shared = int(differ[0]) if len(differ) else common
-        if dead is not None and shared >= dead:
-            continue
-        more = own[shared:]
-        at = np.minimum(np.searchsorted(probe, more), len(probe) - 1)
-        hits = np.concatenate([hits[: shared + 1], hits[shared] + np.cumsum(probe[at] == more)])
-        path = own
-        missed = np.flatnonzero(np.arange(len(hits)) - hits > spare)
-        dead = int(missed[0]) if len(missed) else None
-        if hits[-1] >= least_shared(len(probe), len(own), percent):
-            found.append(i)
-    return found
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = batch.column("row_key").to_numpy()
+            _, first = np.unique(row, return_index=True)
+            batch = batch.take(pa.array(np.sort(first[in_table(table.value, row[first].view(np.uint64))])))
+            at = 0
+            for piece in pieces(batch.column("text")):
+                grams = pa.array([x.tobytes() for x in _sets(piece, n)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column("row_key").slice(at, len(piece)), grams], ["row_key", "grams"])
+                at += len(piece)
 
+    sets = texts.mapInArrow(read, "row_key long, grams binary")
+    return wanted.join(sets, "row_key").dropDuplicates(["row_key"])
 
-def confirmed(candidates: DataFrame, texts: DataFrame, names: DataFrame, n: int, percent: int) -> DataFrame:
-    """The candidate pairs whose full sets are similar enough.
 
-    Only the texts of candidates are read again: a fixed-size bit table picks them.
-    """
-    ends = candidates.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    wanted = names.join(ends, "set_key").select("row_key", "set_key")
-    table = texts.sparkSession.sparkContext.broadcast(bit_table(wanted.select("row_key"), CHOSEN_BITS))
+def named(documents: DataFrame, n: int) -> DataFrame:
+    """``(doc_id, row_key, n_shingles, set_key)`` for each row of ``documents``; ``row_key`` is the text's hash."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row = batch.column("row_key").to_numpy()
-            _, first = np.unique(row, return_index=True)
-            keep = np.sort(first[in_table(table.value, CHOSEN_BITS, row[first].view(np.uint64))])
-            batch = batch.take(pa.array(keep))
-            sets = shingle_sets(batch.column("text"), n)
-            yield pa.RecordBatch.from_pydict({"row_key": batch.column("row_key"), "grams": pa.array([x.tobytes() for x in sets], pa.binary())})
+            at = 0
+            for piece in pieces(batch.column("text")):
+                sets = _sets(piece, n)
+                columns = [*(batch.column(x).slice(at, len(piece)) for x in ("doc_id", "row_key")), pa.array([len(x) for x in sets], pa.int64()), pa.array([set_key(x) for x in sets], pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row_key", "n_shingles", "set_key"])
+                at += len(piece)
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", text_key().alias("row_key"), "text").mapInArrow(read, f"doc_id {kind}, row_key long, n_shingles long, set_key long")
 
-    sets = texts.mapInArrow(read, "row_key long, grams binary").join(wanted, "row_key").dropDuplicates(["set_key"]).select("set_key", "grams")
-    # One trie for each set and TRIE of its candidates; a set with very many is spread over several.
-    part = F.floor((F.row_number().over(Window.partitionBy("a").orderBy("b")) - 1) / TRIE).cast("int")
-    pairs = candidates.withColumn("part", part)
-    rows = pairs.select("a", "part", F.col("b").alias("set_key")).unionByName(pairs.select("a", "part", F.col("a").alias("set_key")).distinct()).join(sets, "set_key")
 
-    def match(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
-        names, grams = own["set_key"].tolist(), [np.frombuffer(x, np.uint64) for x in own["grams"]]
-        probe = names.index(key[0])
-        others = [i for i in range(len(names)) if i != probe]
-        found = trie_matches(grams[probe], [grams[i] for i in others], percent)
-        return pd.DataFrame({"a": [key[0]] * len(found), "b": [names[others[i]] for i in found]}, columns=["a", "b"]).astype("int64")
+def text_key() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
-    return rows.groupBy("a", "part").applyInPandas(match, "a long, b long")
+
+def grouped(documents: DataFrame, n: int, percent: int) -> DataFrame:
+    """``(doc_id, text_key, n_shingles, component, n_links)`` for each row; a component is named by one of its sets' keys."""
+    texts = documents.select(text_key().alias("row_key"), "text")
+    rows = written(named(documents, n), "texts")
+    lists = written(postings(texts, n, percent), "postings")
+    near = written(clusters(lists, percent), "clusters")
+    sets = rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("row_key").alias("row_key"), F.min("n_shingles").alias("size"), F.count("*").alias("copies"))
+    members = sets.join(near.withColumnRenamed("node", "set_key"), "set_key")
+    blocks = members.groupBy("component").agg(F.ceil(F.sum("size") / CLUSTER_BLOCK).alias("blocks"))
+    wanted = written(members.join(blocks, "component"), "members")
+    pairs = written(links(full_sets(texts, wanted, n), percent), "links")
+    groups = connected_components(pairs.select("a", "b")).withColumnRenamed("node", "set_key")
+    others = pairs.groupBy(F.col("a").alias("set_key")).agg(F.sum("others").alias("others"))
+    known = sets.join(others, "set_key", "left").join(groups, "set_key", "left")
+    known = known.select("set_key", F.coalesce("component", "set_key").alias("component"), (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
+    out = written(rows.join(known, "set_key", "left").select("doc_id", F.col("row_key").alias("text_key"), "n_shingles", "component", F.coalesce("n_links", F.lit(0)).alias("n_links")), "groups")
+    discard(rows, lists, near, wanted, pairs)
+    return out
 
 
 def near_duplicate_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id, text_key, n_links)`` for each row of ``documents (doc_id, text)``.
 
     Texts link where the intersection of their sets of ``n``-word shingles is at least ``percent`` % of
-    the union; A-Z count as a-z.  ``n_links`` counts the other rows linked directly; ``component_id`` is the smallest doc_id that links lead to, the row's
-    own included.  A null or blank text has no shingles and links with nothing.  Rows that repeat an id
-    are each judged by their own text, whose hash is ``text_key``; a null id never names a component unless
-    all its ids are null.  Other columns are ignored.  No rows give no rows.
+    the union; A-Z count as a-z.  ``n_links`` counts the other rows linked directly; ``component_id`` is the
+    smallest doc_id that links lead to, the row's own included.  A null or blank text has no shingles and
+    links with nothing.  Rows that repeat an id are each judged by their own text, whose hash is
+    ``text_key``; a null id never names a component unless all its ids are null.  Other columns are ignored.
+    No rows give no rows.
     """
-    read, lists, names, texts = _indexed(documents, n, percent)
-    links = linked_sets(lists, names, texts, n, percent)
-    groups = written(connected_components(links), "groups")
-    rows = _named(documents, read, groups)
-    sets = rows.where("n_shingles > 0").groupBy("set_key").agg(F.count("*").alias("copies"))
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    others = both.join(sets.withColumnRenamed("set_key", "b"), "b").groupBy(F.col("a").alias("set_key")).agg(F.sum("copies").alias("others"))
-    counts = sets.join(others, "set_key", "left").select("set_key", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
+    rows = grouped(documents, n, percent)
     least = rows.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    alone = rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "text_key", F.lit(0).cast("long").alias("n_links"))
-    return rows.where("n_shingles > 0").join(least, "component").join(counts, "set_key").select("doc_id", "n_shingles", "component_id", "text_key", "n_links").unionByName(alone)
-
-
-def linked_sets(lists: DataFrame, names: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """``(a, b)``: the keys of every two different sets that are similar, each pair once."""
-    pairs = written(other_candidates(lists.withColumn("component", F.col("set_key")), percent), "candidates")
-    return written(confirmed(pairs, texts, names, n, percent), "links")
+    found = rows.join(least, "component", "left")
+    return found.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "text_key", "n_links")
 
 
 def deduplicated(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one row of each group of near duplicates: the one with the smallest doc_id.
 
-    Null and blank texts have no duplicates and stay.
+    Null and blank texts have no duplicates and stay.  Only rows that go, or that occur more than once, are
+    looked up, so texts without duplicates need not be shuffled.
     """
-    read, lists, names, texts = _indexed(documents, n, percent)
-    rows = _named(documents, read, _groups(lists, names, texts, n, percent))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")))
-    kept = rows.where("n_shingles > 0").groupBy("component").agg(first.alias("first")).select("first.kept_id", "first.kept_key")
-    keyed = documents.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
-    blank = ~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    one = keyed.where(~blank).join(kept, (F.col("text_key") == F.col("kept_key")) & F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text_key"])
-    return one.unionByName(keyed.where(blank)).select(documents.columns)
-
-
-def _indexed(documents: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """The texts' signatures, the posting lists of several sets, a text for each set, and the texts by key."""
-    texts = documents.select(_text_key().alias("row_key"), "text")
-    read = written(signatures(texts, n), "signatures")
-    common = bit_table(read.select(F.explode("common").alias("shingle")), COMMON_BITS)
-    names = read.where("n_shingles > 0").groupBy("set_key").agg(F.min("row_key").alias("row_key"), F.min("bitmap").alias("bitmap"))
-    together = Window.partitionBy("shingle")
-    lists = postings(texts, n, percent, common).withColumn("several", F.min("set_key").over(together) < F.max("set_key").over(together))
-    lists = lists.where("several").drop("several").distinct()
-    return read, written(lists.join(names.select("set_key", "bitmap"), "set_key"), "postings"), names, texts
-
-
-def _text_key() -> Column:
-    return F.xxhash64(F.coalesce("text", F.lit("")))
-
-
-def _groups(lists: DataFrame, names: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """``(node, component)`` of the sets that links connect, found without comparing those already connected."""
-    # Few pairs first: what they connect need not be compared when every remaining pair is tried.
-    apart, tried, links = lists.withColumn("component", F.col("set_key")), None, None
-    for search in (first_candidates, closest_candidates, other_candidates):
-        pairs = search(apart, percent)
-        pairs = written(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "candidates")
-        found = written(confirmed(pairs, texts, names, n, percent), "links")
-        tried, links = (tried.unionByName(pairs), links.unionByName(found)) if tried else (pairs, found)
-        groups = written(connected_components(links), "groups")
-        apart = lists.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    return groups
-
-
-def _named(documents: DataFrame, read: DataFrame, groups: DataFrame) -> DataFrame:
-    """``(doc_id, text_key, n_shingles, set_key, component)``, a component being named by one of its sets' keys."""
-    named = read.groupBy("row_key").agg(F.first("n_shingles").alias("n_shingles"), F.first("set_key").alias("set_key"))
-    rows = documents.select("doc_id", _text_key().alias("row_key")).join(named, "row_key").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
-    return written(rows.select("doc_id", F.col("row_key").alias("text_key"), "n_shingles", "set_key", F.coalesce("component", "set_key").alias("component")), "rows")
+    rows = grouped(documents, n, percent).where("n_shingles > 0")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")).alias("first")
+    kept = rows.groupBy("component").agg(first)
+    each = rows.groupBy("component", "doc_id", "text_key").agg(F.count("*").alias("times")).join(kept, "component")
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    marks = each.select("doc_id", "text_key", stays.alias("stays"), "times").where("not stays or times > 1")
+    keyed = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), text_key().alias("own_key"))
+    marked = keyed.join(marks, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_key") == F.col("text_key")), "left")
+    repeated = marked.where("stays").dropDuplicates(["own_id", "own_key"])
+    return marked.where("stays is null").select("row.*").unionByName(repeated.select("row.*"))

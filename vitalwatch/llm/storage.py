@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalwatch.session import checkpoint_root
 
+#: Tables written by this process and not deleted yet: folder name and path.
+WRITTEN: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new path for ``purpose`` under ``spark.checkpoint.dir``; nothing is created yet.
@@ -22,4 +25,17 @@ def written(frame: DataFrame, purpose: str) -> DataFrame:
     """``frame`` written once as Parquet to the shared folder and read back: lost executors lose none of it."""
     path = shared_folder(frame.sparkSession, purpose)
     frame.write.parquet(path)
+    WRITTEN[path.rsplit("/", 1)[1]] = path
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def discard(*frames: DataFrame) -> None:
+    """Delete tables that ``written`` made in this process, once nothing that is still to be computed reads them.
+
+    Any other table stays.
+    """
+    for frame in frames:
+        context = frame.sparkSession.sparkContext
+        for name in {file.rsplit("/", 2)[-2] for file in frame.inputFiles()} & WRITTEN.keys():
+            path = context._jvm.org.apache.hadoop.fs.Path(WRITTEN.pop(name))
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
