@@ -51,6 +51,7 @@ def test_groups_and_links_equal_a_plain_join(spark, texts, monkeypatch, n, perce
         monkeypatch.setattr(jaccard, "LIST_BLOCK", 20)
         monkeypatch.setattr(jaccard, "CLUSTER_BLOCK", 1500)
         monkeypatch.setattr(jaccard, "BLOCK_BYTES", 5000)
+        monkeypatch.setattr(jaccard, "SHARD_BYTES", 5000)
     ids = [7 * i % 1009 for i in range(len(texts))]
     rows = spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string").repartition(5)
     sets = plain_sets(texts, n)

@@ -25,8 +25,8 @@ from vitalwatch.llm.components import Forest, connected_components
 from vitalwatch.llm.storage import discard, written
 from vitalwatch.llm.wordhash import MIX, mixed, pieces, words
 
-#: Bytes of text in a block, and about as many for each shard of n-grams.
-BLOCK_BYTES = 8_000_000
+#: Bytes of text in a block, and about as many as give one shard its n-grams.
+BLOCK_BYTES, SHARD_BYTES = 4_000_000, 12_000_000
 #: Members up to which all pairs of a posting list are weighed at once, and members of a block of a longer one.
 SHORT, LIST_BLOCK = 32, 4096
 #: N-grams in a block of a cluster.
@@ -202,7 +202,7 @@ def prefixes(block: pa.Table, percent: int) -> pa.Table:
 def postings(texts: DataFrame, n: int, percent: int) -> DataFrame:
     """For each set, those of its first n-grams that may link it: one of them is shared by any similar set."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shard_bits = max(size // BLOCK_BYTES, 1).bit_length()
+    shard_bits = max(size // SHARD_BYTES, 1).bit_length()
     shards = gram_blocks(texts, n, shard_bits).groupBy("shard").applyInArrow(counted, PACKED)
     return shards.groupBy("block").applyInArrow(lambda block: prefixes(block, percent), POSTING)
 
