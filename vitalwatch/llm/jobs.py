@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwatch.llm import bpe, jaccard, maintext, mixing, secrets, smallworld, toxicity, urlfilter, vectors, warc
+from vitalwatch.llm import bpe, fertility, infill, jaccard, maintext, manifest, mixing, secrets, smallworld, toxicity, urlfilter, vectors, warc
 from vitalwatch.llm.storage import shared_folder
 
 #: The vocabulary used for this corpus, in the folder of tokenizer files.
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+#: The vocabulary, with byte fallback, that texts are measured by.
+MEASURE = "piece_bpe_32k.model"
 #: Which web addresses may be used: host, start of the path, verdict.
 URL_RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block"))
 
@@ -91,3 +93,37 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth embedding."""
     rows = table(spark, data_dir, "embeddings")
     return vectors.nearest(rows, rows.where("vec_id % 100 = 0"), k=10)
+
+
+def text_quality(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Which documents are worth keeping, by counts and by how a tokenizer sees their text."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MEASURE)
+    rows = fertility.judged(table(spark, data_dir, "documents").select("doc_id", "lang", "text"), vocabulary)
+    return rows.select("row.doc_id", *fertility.COUNTS, "base_failed", "kept", "language", "chars_per_token", "byte_share", "entropy")
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document rearranged for fill-in-the-middle training, as digests of the result and of the text rebuilt from it."""
+    rows = infill.rearranged(table(spark, data_dir, "documents").select("doc_id", "text"))
+    text = infill.restored(F.col("output"), F.col("form"))
+    digests = [F.sha2(x.cast("binary"), 256).alias(name) for x, name in ((F.col("output"), "output_sha256"), (text, "restored_sha256"))]
+    return rows.select("row.doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def proved_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proof of each document in the dataset's hash tree, and whether it holds after some texts lost their line breaks."""
+    rows = table(spark, data_dir, "documents")
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.lit(False))
+    digest = lambda text: F.unhex(manifest.digest_of("doc_id", "source", "lang", "n_chars", text))
+    leaves = rows.select(
+        manifest.tree_name("source").alias("tree"),
+        "doc_id",
+        digest(F.col("text")).alias("digest"),
+        F.when(changed, digest(F.translate("text", "\n", ""))).alias("tampered"),
+    )
+    proofs = manifest.proved(leaves, "doc_id").withColumn("fold", manifest.folded(F.coalesce("tampered", "digest"), "path"))
+    text = lambda name: F.lower(F.hex(name))
+    return proofs.select(
+        "doc_id", text("digest").alias("leaf"), text("top").alias("subroot"), text("root").alias("root"),
+        F.col("fold.proof").alias("proof_sha256"), F.col("fold.folded").alias("folded_root"), (F.col("fold.folded") == text("root")).alias("verified"),
+    )
