@@ -3,7 +3,8 @@
 A block of texts becomes a vocabulary and, for each text, the places of its words in that vocabulary.
 The vocabularies are shuffled by word, so that one task sees all uses of a word and encodes it once;
 its ids return to the blocks, where the texts are put together again by position.  What moves are
-packed vocabularies and positions, never a row for each word of each text.
+packed vocabularies and positions, never a row for each word of each text.  Positions are needed only at
+the end, so the texts are read twice instead of sending positions along with the words.
 """
 
 from __future__ import annotations
@@ -19,12 +20,12 @@ import tiktoken
 import zstandard
 from pyspark.sql import DataFrame
 
-from vitalwatch.llm.wordhash import hashed_runs
+from vitalwatch.llm.wordhash import MIX, hashed_runs, mixed
 
 #: How a text is split before merging, as the vocabulary's authors publish it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of the texts that share a vocabulary, unless a single text is longer.
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 6_000_000
 #: Characters that are split at once.
 SPLIT_CHARS = 2_000_000
 #: log2 of the parts into which words are dealt by hash.
@@ -75,8 +76,12 @@ def packed(*arrays: np.ndarray | bytes) -> bytes:
     return zstandard.compress(b"".join(x if isinstance(x, bytes) else x.tobytes() for x in arrays), 3)
 
 
-def block_rows(block: int, doc_ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
-    """One row with the texts as places in the block's vocabulary, and one for each part of that vocabulary."""
+def block_rows(doc_ids: pa.Array, texts: list[str], places_only: bool) -> pa.RecordBatch:
+    """One row with the texts as places in the block's vocabulary, or one for each part of that vocabulary.
+
+    The block's number follows from its ids and words, so both kinds of rows find each other only if they
+    were made from the same texts.
+    """
     hashes, counts, spelled, known = [], [], [], np.zeros(0, np.uint64)
     at = 0
     while at < len(texts):
@@ -97,41 +102,52 @@ def block_rows(block: int, doc_ids: pa.Array, texts: list[str]) -> pa.RecordBatc
         own = hashed_runs(data, place, ends)
         hashes.append(own)
         counts.append(np.diff(np.searchsorted(starts, edges)))
+        at = end
+        if places_only:
+            continue
         new, index = np.unique(own, return_index=True)
         fresh = ~np.isin(new, known)
         known = np.concatenate([known, new[fresh]])
         raw = data.tobytes()
         spelled += [raw[a:b] for a, b in zip(place[index[fresh]].tolist(), ends[index[fresh]].tolist(), strict=True)]
-        at = end
-    used, places, uses = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    hashes = np.concatenate(hashes)
+    named = np.concatenate([doc_ids.cast(pa.int64()).fill_null(0).to_numpy().view(np.uint64), hashes])
+    block = int(np.bitwise_xor.reduce(mixed(mixed(named * MIX) ^ (np.arange(1, len(named) + 1, dtype=np.uint64) * MIX))).astype(np.int64))
+    used, places, uses = np.unique(hashes, return_inverse=True, return_counts=True)
     order = np.argsort(known)
     common = np.empty(len(used), np.uint32)
     common[np.argsort(-uses, kind="stable")] = np.arange(len(used), dtype=np.uint32)
-    places = common[places]  # frequent words have small numbers, which pack well
-    rows = [(block, ((block >> 32) + block) % (1 << SHARD_BITS), -1, packed((places & 255).astype(np.uint8), (places >> 8).astype(np.uint8), (places >> 16).astype(np.uint16)), doc_ids.to_pylist(), np.concatenate(counts).tolist())]
-    shards = (used >> np.uint64(64 - SHARD_BITS)).astype(np.int64)
-    edges = np.searchsorted(shards, np.arange((1 << SHARD_BITS) + 1)).tolist()
-    for shard, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-        if b > a:
-            words = [spelled[i] for i in order[a:b].tolist()]
-            rows.append((block, shard, b - a, packed(common[a:b], np.array([len(x) for x in words], np.uint32), b"".join(words)), None, None))
-    return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True), PACKED_ARROW, strict=True)], schema=PACKED_ARROW)
-
-
-def split_into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    from pyspark import TaskContext
-
-    block = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        texts = batch.column("text").fill_null("").to_pylist()
-        at = 0
-        while at < len(texts):
-            end, chars = at, 0
-            while end < len(texts) and (end == at or chars + len(texts[end]) <= BLOCK_CHARS):
-                chars += len(texts[end])
-                end += 1
-            yield block_rows(block, batch.column("doc_id").slice(at, end - at), texts[at:end])
-            at, block = end, block + 1
+    if places_only:
+        places = common[places]  # frequent words have small numbers, which pack well
+        rows = [(block, 0, -1, packed((places & 255).astype(np.uint8), (places >> 8).astype(np.uint8), (places >> 16).astype(np.uint16)), doc_ids.to_pylist(), np.concatenate(counts).tolist())]
+    else:
+        rows = []
+        shards = (used >> np.uint64(64 - SHARD_BITS)).astype(np.int64)
+        edges = np.searchsorted(shards, np.arange((1 << SHARD_BITS) + 1)).tolist()
+        for shard, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+            if b > a:
+                words = [spelled[i] for i in order[a:b].tolist()]
+                rows.append((block, shard, b - a, packed(common[a:b], np.array([len(x) for x in words], np.uint32), b"".join(words)), None, None))
+    columns = zip(*rows, strict=True) if rows else [[]] * len(PACKED_ARROW)
+    return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(columns, PACKED_ARROW, strict=True)], schema=PACKED_ARROW)
+
+
+def blocks(documents: DataFrame, places_only: bool) -> DataFrame:
+    """The rows of one kind for all blocks of ``documents (doc_id, text)``."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").fill_null("").to_pylist()
+            at = 0
+            while at < len(texts):
+                end, chars = at, 0
+                while end < len(texts) and (end == at or chars + len(texts[end]) <= BLOCK_CHARS):
+                    chars += len(texts[end])
+                    end += 1
+                yield block_rows(batch.column("doc_id").slice(at, end - at), texts[at:end], places_only)
+                at = end
+
+    return documents.select("doc_id", "text").mapInArrow(split, PACKED)
 
 
 def rank_table(path: str) -> dict[bytes, int]:
@@ -144,7 +160,8 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``(doc_id, ids array<int>)``: the tokens of each row of ``documents (doc_id, text)``.
 
     Special tokens' strings are ordinary text.  A null or empty text has no tokens; repeated rows and
-    null ids stay as they are; other columns are ignored.  ``ranks`` holds the vocabulary, whose size is
+    null ids stay as they are; other columns are ignored.  ``documents`` is read twice and must give the same
+    rows in the same order each time, as stored tables do; otherwise the job fails.  ``ranks`` holds the vocabulary, whose size is
     fixed, and goes to every task.
     """
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
@@ -156,9 +173,6 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for batch in batches:
             out = []
             for own, slot, payload in zip(batch.column("shard").to_pylist(), batch.column("slot").to_pylist(), batch.column("payload").to_pylist(), strict=True):
-                if slot < 0:
-                    out.append(payload)
-                    continue
                 if own != shard:
                     known, shard = {}, own
                 raw = zstandard.decompress(payload)
@@ -174,34 +188,34 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def assemble(block: pa.Table) -> pa.Table:
         slots, payloads = block.column("slot").to_pylist(), block.column("payload").to_pylist()
-        texts = slots.index(-1)
-        names, sizes, tokens = [], [], []
+        names, sizes, tokens = [np.zeros(0, np.uint32)], [np.zeros(0, np.uint32)], [np.zeros(0, np.uint32)]
         for n, payload in zip(slots, payloads, strict=True):
             if n >= 0:
                 raw = np.frombuffer(zstandard.decompress(payload), np.uint32)
                 names.append(raw[:n])
                 sizes.append(raw[n : 2 * n])
                 tokens.append(raw[2 * n :])
-        words = np.array(block.column("words")[texts].as_py(), np.int64)
-        total = int(words.sum())
-        if not total:
-            ids, edges = np.zeros(0, np.int32), np.zeros(len(words) + 1, np.int32)
-        else:
-            names, sizes, tokens = (np.concatenate(x) for x in (names, sizes, tokens))
-            begin, size = np.empty(len(names), np.int64), np.empty(len(names), np.int64)
-            begin[names], size[names] = np.cumsum(sizes, dtype=np.int64) - sizes, sizes
+        names, sizes, tokens = (np.concatenate(x) for x in (names, sizes, tokens))
+        most = int(names.max()) + 1 if len(names) else 0
+        begin, size = np.empty(most, np.int64), np.empty(most, np.int64)
+        begin[names], size[names] = np.cumsum(sizes, dtype=np.int64) - sizes, sizes
+        out = []
+        for texts in (i for i, n in enumerate(slots) if n < 0):  # several only if whole blocks of rows repeat
+            words = np.array(block.column("words")[texts].as_py(), np.int64)
+            total = int(words.sum())
             raw = zstandard.decompress(payloads[texts])
             places = np.frombuffer(raw, np.uint8, total).astype(np.uint32) | (np.frombuffer(raw, np.uint8, total, total).astype(np.uint32) << 8) | (np.frombuffer(raw, np.uint16, total, 2 * total).astype(np.uint32) << 16)
-            size = size[places]
-            end = np.cumsum(size)
-            ids = tokens[np.arange(end[-1]) + np.repeat(begin[places] - end + size, size)].astype(np.int32)
-            edges = np.concatenate([[0], end])[np.concatenate([[0], np.cumsum(words)])].astype(np.int32)
-        doc_ids = block.column("doc_ids")[texts].values
-        return pa.table({"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(pa.array(edges), pa.array(ids))})
-
-    blocks = documents.select("doc_id", "text").mapInArrow(split_into_blocks, PACKED)
-    by_word = blocks.repartition("shard").sortWithinPartitions("shard").mapInArrow(encode_words, PACKED)
-    return by_word.groupBy("block").applyInArrow(assemble, "doc_id long, ids array<int>")
+            own = size[places]
+            end = np.concatenate([[0], np.cumsum(own)])
+            ids = tokens[np.arange(end[-1]) + np.repeat(begin[places] - end[:-1], own)].astype(np.int32)
+            edges = end[np.concatenate([[0], np.cumsum(words)])].astype(np.int32)
+            out.append(pa.table({"doc_id": block.column("doc_ids")[texts].values, "ids": pa.ListArray.from_arrays(pa.array(edges), pa.array(ids))}))
+        if not out:
+            raise ValueError("the documents changed between two reads; store them first")
+        return pa.concat_tables(out)
+
+    by_word = blocks(documents, places_only=False).repartition("shard").sortWithinPartitions("shard").mapInArrow(encode_words, PACKED)
+    return by_word.unionByName(blocks(documents, places_only=True)).groupBy("block").applyInArrow(assemble, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
