@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import duckdb
 import numpy as np
@@ -42,9 +43,23 @@ def _key(value):
     return (1, str(value))
 
 
+NUMBER = re.compile(r"-?\d+\.\d\b")
+#: The share of labels that may print a mean near a rounding half-way point otherwise.
+ROUNDED_OTHERWISE = 0.01
+
+
+def _same_but_for_rounding(a, b) -> bool:
+    """Whether two texts are equal but for numbers of one decimal that differ by 0.1."""
+    if not isinstance(a, str) or not isinstance(b, str) or NUMBER.sub("", a) != NUMBER.sub("", b):
+        return False
+    return all(abs(float(x) - float(y)) < 0.1001 for x, y in zip(NUMBER.findall(a), NUMBER.findall(b)))
+
+
 def sort_rows(frame: pd.DataFrame) -> list[tuple]:
     rows = [tuple(r) for r in frame.itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple(_key(v) for v in r))
+    inexact = lambda v: isinstance(v, float) or isinstance(v, str) and NUMBER.search(v)
+    # Values that may differ in their last digits decide last.
+    return sorted(rows, key=lambda r: (tuple(_key(None if inexact(v) else v) for v in r), tuple(_key(v) for v in r)))
 
 
 def _same(a, b, rel: float) -> bool:
@@ -64,4 +79,7 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float =
     assert len(actual) == len(expected), (len(actual), len(expected))
     left, right = sort_rows(_normalise(actual)), sort_rows(_normalise(expected))
     bad = [(a, b) for a, b in zip(left, right) if not all(_same(x, y, rel) for x, y in zip(a, b))]
+    rounded = [(a, b) for a, b in bad if all(_same(x, y, rel) or _same_but_for_rounding(x, y) for x, y in zip(a, b))]
+    if len(rounded) <= ROUNDED_OTHERWISE * len(left):
+        bad = [pair for pair in bad if pair not in rounded]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"

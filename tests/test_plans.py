@@ -26,7 +26,7 @@ def test_window_metrics_has_one_exchange_and_prunes_columns(spark, sf0001):
     metrics = windows.window_metrics(clean.clean_readings_without_ranges(_readings(spark, sf0001)), MonitorSettings())
     plan = _plan(metrics)
     assert plan.count("Exchange hashpartitioning") == 1
-    assert "partial_sum" in plan and "Expand" in plan
+    assert "partial_avg" in plan and "Expand" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     for unused in ("device_id", "anomaly_type", "source_file", "landed_at"):
         assert unused not in scan

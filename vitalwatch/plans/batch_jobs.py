@@ -14,7 +14,8 @@ from secrets import token_bytes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwatch.operators import alerts, clean, forest, inject, output, patients, quantiles, receipts, reports, rules, state, verdicts, windows
+from vitalwatch.config import MonitorSettings
+from vitalwatch.operators import alerts, clean, forest, inject, lateness, output, patients, quantiles, receipts, reports, rules, state, verdicts, windows
 from vitalwatch.plans import monitor
 from vitalwatch.sources import landing, messages
 from vitalwatch.schema import PROCESSED_COLUMNS
@@ -462,6 +463,42 @@ def replayed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.replayed_batches(_processed(spark, data_dir))
 
 
+# Late readings -------------------------------------------------------------------------
+
+
+def _admitted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, MonitorSettings]:
+    """Cleaned readings with the micro-batch that admits them and the watermark they meet."""
+    settings = tables.monitor_settings(spark, data_dir)
+    readings = _readings(spark, data_dir)
+    return lateness.marked(clean.clean_readings_without_ranges(readings), lateness.admission(readings), settings), settings
+
+
+def late_readings_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which readings the streaming monitor leaves out of which windows because they land too late."""
+    return lateness.dropped_pairs(*_admitted(spark, data_dir))
+
+
+def window_metrics_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the streaming monitor's window metrics are off for want of late readings."""
+    return lateness.metrics_drift(lateness.compared_metrics(*_admitted(spark, data_dir)))
+
+
+def repair_late_windows(spark: SparkSession, data_dir: str, results: str | None = None, outbox: str | None = None) -> DataFrame:
+    """Recompute the windows that lost late readings, store them, and alert on those that turn out abnormal.
+
+    ``results`` is the folder of the monitor's window metrics by date; where it is None or holds nothing yet, it is
+    filled first with what the monitor leaves.  ``outbox`` gets the alerts.
+    """
+    readings, settings = _admitted(spark, data_dir)
+    compared = materialize(lateness.compared_metrics(readings, settings), "compared-windows")
+    damaged = lateness.damaged_windows(compared, settings)
+    results = results or new_work_dir(spark, "window-results")
+    if not lateness.has_results(spark, results):
+        lateness.write_results(lateness.live_results(compared), results)
+    lateness.repair(damaged, results, outbox or new_work_dir(spark, "repair-alerts"), settings)
+    return damaged
+
+
 # Patients over time, and what became of alerts ------------------------------------------
 
 
