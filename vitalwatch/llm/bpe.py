@@ -20,12 +20,12 @@ import tiktoken
 import zstandard
 from pyspark.sql import DataFrame
 
-from vitalwatch.llm.wordhash import MIX, hashed_runs, mixed
+from vitalwatch.llm.wordhash import MIX, hashed_runs, mixed, pieces
 
 #: How a text is split before merging, as the vocabulary's authors publish it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters of the texts that share a vocabulary, unless a single text is longer.
-BLOCK_CHARS = 6_000_000
+#: Bytes of the texts that share a vocabulary, unless a single text is longer.
+BLOCK_BYTES = 7_000_000
 #: Characters that are split at once.
 SPLIT_CHARS = 2_000_000
 #: log2 of the parts into which words are dealt by hash.
@@ -137,15 +137,10 @@ def blocks(documents: DataFrame, places_only: bool) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").fill_null("").to_pylist()
             at = 0
-            while at < len(texts):
-                end, chars = at, 0
-                while end < len(texts) and (end == at or chars + len(texts[end]) <= BLOCK_CHARS):
-                    chars += len(texts[end])
-                    end += 1
-                yield block_rows(batch.column("doc_id").slice(at, end - at), texts[at:end], places_only)
-                at = end
+            for piece in pieces(batch.column("text"), BLOCK_BYTES):
+                yield block_rows(batch.column("doc_id").slice(at, len(piece)), piece.fill_null("").to_pylist(), places_only)
+                at += len(piece)
 
     return documents.select("doc_id", "text").mapInArrow(split, PACKED)
 

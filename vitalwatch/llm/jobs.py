@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalwatch.llm import bpe, fertility, infill, jaccard, maintext, manifest, mixing, secrets, smallworld, toxicity, urlfilter, vectors, warc
-from vitalwatch.llm.storage import shared_folder
+from vitalwatch.llm.storage import shared_folder, use_small_batches
 
 #: The vocabulary used for this corpus, in the folder of tokenizer files.
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -24,6 +24,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles overlap by at least 90 %."""
+    use_small_batches(spark)
     return jaccard.near_duplicate_groups(table(spark, data_dir, "documents"), n=3, percent=90)
 
 

@@ -12,6 +12,11 @@ from vitalwatch.session import checkpoint_root
 WRITTEN: dict[str, str] = {}
 
 
+def use_small_batches(spark: SparkSession, rows: int = 2_000) -> None:
+    """Have Spark send ``rows`` rows at a time to Python: whole texts are large, and each core holds a few batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new path for ``purpose`` under ``spark.checkpoint.dir``; nothing is created yet.
 
