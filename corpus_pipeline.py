@@ -12,22 +12,25 @@ from pyspark.sql import functions as F
 
 from vitalwatch.llm import bpe, jaccard, mixing, secrets, toxicity
 from vitalwatch.llm.jobs import VOCABULARY, table
-from vitalwatch.llm.storage import written
+from vitalwatch.llm.storage import use_small_batches, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labels, doesn't reject."""
+    use_small_batches(spark)
     model = toxicity.fit(docs, table(spark, sf_dir, "labels"))
     return toxicity.scored(docs, model).where("predicted = 0").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose five-word shingles overlap by 80 % or more."""
+    use_small_batches(spark)
     return jaccard.deduplicated(docs, n=5, percent=80)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials masked."""
+    use_small_batches(spark)
     return secrets.redacted(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
@@ -38,6 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, ids)``: each document's tokens."""
+    use_small_batches(spark)
     return bpe.encode(docs, bpe.rank_table(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)))
 
 
