@@ -94,3 +94,34 @@ def test_replayed_batches(spark):
     assert set(out) == {1, 2}
     assert out[1].identical and out[1].writes == 2 and out[1].min_rows == 2
     assert not out[2].identical and out[2].last_processed_at == "t3"
+
+
+def test_lines_land_exactly_as_they_came(spark, scratch_dir):
+    from vitalwatch.sources import landing
+
+    bodies = ["﻿{\"a\": 1}", "", " x\r\ny ", "é ", "{}", "{}", "last\n"]
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string").coalesce(1)
+    landing.land_raw_batch(rows, scratch_dir + "/raw")
+    found = [r.value for r in landing.read_raw_lines(spark, scratch_dir + "/raw").collect()]
+    assert sorted(found) == sorted(b.replace("\r", " ").replace("\n", " ") for b in bodies)
+
+
+def test_state_merges_go_on_after_the_last_write(spark, sf0001, scratch_dir, monkeypatch):
+    from tests.frames import assert_same_rows
+    from vitalwatch.operators import state
+    from vitalwatch.plans import batch_jobs
+
+    merge, calls = state.WindowStateTable.merge, []
+
+    def fail_third(table, writes):
+        calls.append(writes.count())
+        if len(calls) == 3:
+            raise OSError("made up for the test")
+        merge(table, writes)
+
+    monkeypatch.setattr(state.WindowStateTable, "merge", fail_third)
+    with pytest.raises(OSError):
+        batch_jobs.upsert_window_state(spark, sf0001, scratch_dir + "/state")
+    again = batch_jobs.upsert_window_state(spark, sf0001, scratch_dir + "/state").toPandas()
+    assert_same_rows(again, batch_jobs.current_window_state(spark, sf0001).toPandas())
+    assert sum(calls[:2]) + sum(calls[3:]) == spark.read.parquet(f"{sf0001}/processed_windows.parquet").count()

@@ -22,7 +22,7 @@ FILES = [
 ]
 
 
-def _write_raw_zone(root):
+def _write_raw_zone(root, heart_rate=80.0):
     base = dt.datetime(2025, 6, 2, 13, 0, tzinfo=dt.timezone.utc).timestamp()
     for i, times in enumerate(FILES):
         path = os.path.join(root, "vitals", "consumer-00", f"batch-{i}.json")
@@ -30,7 +30,7 @@ def _write_raw_zone(root):
         with open(path, "w") as handle:
             for t in times:
                 handle.write(json.dumps({
-                    "patient_id": "P1", "age_group": "adult", "heart_rate": 80.0, "bp_systolic": 120.0,
+                    "patient_id": "P1", "age_group": "adult", "heart_rate": heart_rate, "bp_systolic": 120.0,
                     "bp_diastolic": 80.0, "glucose": 100.0, "spo2": 98.0,
                     "timestamp": f"{DAY}T{t}+00:00", "device_id": "DEV-P1", "anomaly_type": None,
                 }) + "\n")

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalwatch.config import MonitorSettings
-from vitalwatch.operators import alerts, clean, forest, inject, lateness, output, patients, quantiles, receipts, reports, rules, state, verdicts, windows
+from vitalwatch.operators import alerts, clean, forecast, forest, inject, lateness, output, patients, quantiles, receipts, reports, rules, state, verdicts, windows
+from vitalwatch.operators.history import ReadingsHistory
 from vitalwatch.plans import monitor
 from vitalwatch.sources import landing, messages
 from vitalwatch.schema import PROCESSED_COLUMNS
@@ -379,14 +380,18 @@ def write_processed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.read_processed(spark, path)
 
 
-def upsert_window_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_window_state(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Merge the processed writes into a persistent current-state table, in batch order.
 
     Writes are merged in consecutive ranges of batch numbers, oldest first; the table after
-    the last merge equals the current window state.
+    the last merge equals the current window state.  A further run with the same ``path`` goes on
+    after the last write that was merged.
     """
     processed = _processed(spark, data_dir)
-    table = state.WindowStateTable(spark, new_work_dir(spark, "window-state"))
+    table = state.WindowStateTable(spark, path or new_work_dir(spark, "window-state"))
+    if last := table.last_merged():
+        same, newer = F.col("batch_id") == last[0], F.col("batch_id") > last[0]
+        processed = processed.where(newer | same & (F.col("processed_at") > last[1]))
     bounds = processed.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
     if bounds["lo"] is not None:
         step = max(1, (bounds["hi"] - bounds["lo"] + 1 + 3) // 4)
@@ -499,6 +504,37 @@ def repair_late_windows(spark: SparkSession, data_dir: str, results: str | None
     return damaged
 
 
+def build_readings_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """All readings without redelivered copies; a further run with the same ``path`` takes in new files only."""
+    history = ReadingsHistory(spark, path or new_work_dir(spark, "readings-history"))
+    history.take_in(_readings(spark, data_dir))
+    return history.read()
+
+
+# Forecasts -----------------------------------------------------------------------------
+
+
+def forecasts(window_rows: DataFrame, settings: MonitorSettings, model_path: str | None = None) -> DataFrame:
+    """How likely each later window is followed by an abnormal one, learned from the earlier windows."""
+    spark = window_rows.sparkSession
+    pairs = materialize(forecast.following_pairs(window_rows, settings), "window-pairs")
+    end = forecast.training_end(pairs)
+    early = pairs.where(F.col("window_start") <= end)
+    if early.isEmpty():
+        return pairs.select(*KEY, "abnormal_next", F.lit(None).cast("double").alias("probability"))
+    model = forecast.fit(early, settings)
+    model.save(model_path or new_work_dir(spark, "forecast-model"))
+    return forecast.scored(pairs.where(F.col("window_start") > end), model, settings).select(*KEY, "abnormal_next", "probability")
+
+
+def forecast_abnormal_windows(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Early warning: which patients' next five minutes are likely to be abnormal.
+
+    The fitted model is saved in the new folder ``model_path``.
+    """
+    return forecasts(tumbling_window_metrics(spark, data_dir), tables.monitor_settings(spark, data_dir), model_path)
+
+
 # Patients over time, and what became of alerts ------------------------------------------
 
 

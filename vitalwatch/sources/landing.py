@@ -10,11 +10,16 @@ and lets a restarted query resume from its checkpoint without losing or repeatin
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalwatch.sources.messages import decode_lines, landed_line
 
 
+#: Lines of a landed file.  Files are read whole, so that a byte order mark at their start is kept.
+FILE_LINES = 20_000
+
+
 def landed_lines(messages: DataFrame, body_col: str = "body") -> DataFrame:
     """One line per delivery: the body with line breaks turned into spaces."""
     return messages.select(landed_line(messages[body_col]).alias("value"))
@@ -22,7 +27,7 @@ def landed_lines(messages: DataFrame, body_col: str = "body") -> DataFrame:
 
 def land_raw_batch(messages: DataFrame, raw_path: str) -> None:
     """Append the messages' lines to the raw folder as text files (one batch)."""
-    landed_lines(messages).write.mode("append").text(raw_path)
+    landed_lines(messages).write.mode("append").option("maxRecordsPerFile", FILE_LINES).text(raw_path)
 
 
 def land_raw_stream(
@@ -33,6 +38,7 @@ def land_raw_stream(
         landed_lines(message_stream)
         .writeStream.format("text")
         .option("checkpointLocation", checkpoint)
+        .option("maxRecordsPerFile", FILE_LINES)
         .outputMode("append")
     )
     writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
@@ -40,8 +46,10 @@ def land_raw_stream(
 
 
 def read_raw_lines(spark: SparkSession, raw_path: str) -> DataFrame:
-    """Every line of the raw zone, nested folders included."""
-    return spark.read.option("recursiveFileLookup", "true").text(raw_path)
+    """Every line of the raw zone as it was landed, nested folders included."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(raw_path).where("length > 0")
+    text = F.regexp_replace(F.col("content").cast("string"), "\n\\z", "")
+    return files.select(F.explode(F.split(text, "\n")).alias("value"))
 
 
 def read_landed_readings(spark: SparkSession, raw_path: str) -> DataFrame:
