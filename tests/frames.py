@@ -38,7 +38,7 @@ def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
 def _key(value):
     if value is None or (isinstance(value, float) and math.isnan(value)):
         return (0, "")
-    if value is pd.NaT:
+    if value is pd.NaT or value is pd.NA:
         return (0, "")
     return (1, str(value))
 
@@ -63,8 +63,8 @@ def sort_rows(frame: pd.DataFrame) -> list[tuple]:
 
 
 def _same(a, b, rel: float) -> bool:
-    a_missing = a is None or a is pd.NaT or (isinstance(a, float) and math.isnan(a))
-    b_missing = b is None or b is pd.NaT or (isinstance(b, float) and math.isnan(b))
+    a_missing = a is None or a is pd.NaT or a is pd.NA or (isinstance(a, float) and math.isnan(a))
+    b_missing = b is None or b is pd.NaT or b is pd.NA or (isinstance(b, float) and math.isnan(b))
     if a_missing or b_missing:
         return a_missing and b_missing
     if isinstance(a, (float, np.floating)) or isinstance(b, (float, np.floating)):

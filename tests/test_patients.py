@@ -9,12 +9,15 @@ import os
 import pytest
 
 from tests.frames import assert_same_rows, duck
-from vitalwatch.operators import patients, receipts
+from vitalwatch.operators import patients, receipts, tuning
 from vitalwatch.plans import batch_jobs
 
 CASES = {
     "monitoring_gaps": (batch_jobs.monitoring_gaps, patients.MONITORING_GAPS_SQL),
     "abnormal_episodes": (batch_jobs.abnormal_episodes, patients.ABNORMAL_EPISODES_SQL),
+    "episode_alert_delay": (batch_jobs.episode_alert_delay, patients.EPISODE_ALERT_DELAY_SQL),
+    "abrupt_excursions": (batch_jobs.abrupt_excursions, patients.ABRUPT_EXCURSIONS_SQL),
+    "compare_alert_thresholds": (batch_jobs.compare_alert_thresholds, tuning.COMPARED_THRESHOLDS_SQL),
     "vitals_by_age_group": (batch_jobs.vitals_by_age_group, patients.VITALS_BY_AGE_GROUP_SQL),
     "alert_delivery_report": (batch_jobs.alert_delivery_report, receipts.DELIVERY_REPORT_SQL),
     "resend_undelivered_alerts": (batch_jobs.resend_undelivered_alerts, receipts.UNDELIVERED_ALERTS_SQL),

@@ -51,7 +51,7 @@ def features(settings: MonitorSettings) -> dict[str, Column]:
     for rule in MONITOR_RULES:
         limit = rule.threshold(settings)
         beyond = (F.col(rule.metric) - limit) / limit * (1 if rule.op == ">" else -1)
-        out[f"beyond_{rule.threshold_setting}"] = F.coalesce(F.greatest(F.least(beyond, F.lit(REACH)), F.lit(-REACH)), F.lit(-REACH))
+        out[f"beyond_{rule.threshold_setting}"] = F.greatest(F.least(F.coalesce(beyond, F.lit(-REACH)), F.lit(REACH)), F.lit(-REACH))
         out[f"breaks_{rule.threshold_setting}"] = F.coalesce(beyond > 0, F.lit(False)).cast("double")
         out[f"lacks_{rule.metric}"] = F.col(rule.metric).isNull().cast("double")
     out["abnormal_now"] = rule_cascade(settings).isNotNull().cast("double")

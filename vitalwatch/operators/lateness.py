@@ -145,8 +145,8 @@ def repair(damaged: DataFrame, results_path: str, outbox_path: str, settings: Mo
     alerts.write_outbox(alerts.build_alert_outbox(records, settings), outbox_path)
 
 
-# DuckDB statements of the same queries.
-_PAIRS_SQL = f"""
+# DuckDB statements of the same queries; ``pairs`` holds each cleaned reading in each of its windows.
+PAIRS_SQL = f"""
 WITH s AS (
   SELECT epoch_us(TIMESTAMP '1970-01-01' + CAST(max(value) FILTER (setting = 'window_duration') AS INTERVAL)) AS w_us,
     epoch_us(TIMESTAMP '1970-01-01' + CAST(max(value) FILTER (setting = 'slide_duration') AS INTERVAL)) AS s_us,
@@ -167,7 +167,7 @@ pairs AS (
   WHERE k * s_us < w_us AND epoch_us(c.event_time) < (epoch_us(c.event_time) // s_us - k) * s_us + w_us)
 """
 
-LATE_READINGS_DROPPED_SQL = f"""{_PAIRS_SQL}
+LATE_READINGS_DROPPED_SQL = f"""{PAIRS_SQL}
 SELECT patient_id, age_group, window_start, event_time, source_file, batch_id FROM pairs WHERE NOT counted
 """
 
@@ -177,7 +177,7 @@ def _drift_sql(name: str, vital: str, how: str) -> str:
     return f"CASE WHEN abs({live} - {full}) <= 1e-9 * abs({full}) THEN 0 ELSE {live} - {full} END AS {name}_drift"
 
 
-WINDOW_METRICS_DRIFT_SQL = f"""{_PAIRS_SQL}
+WINDOW_METRICS_DRIFT_SQL = f"""{PAIRS_SQL}
 SELECT patient_id, age_group, window_start, count(*) FILTER (counted) AS stream_readings,
   count(*) FILTER (NOT counted) AS dropped_readings,
   {", ".join([_drift_sql(*x, "avg") for x in MEANS] + [_drift_sql(*x, "max") for x in PEAKS])}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalwatch.config import MonitorSettings
-from vitalwatch.operators import alerts, clean, forecast, forest, inject, lateness, output, patients, quantiles, receipts, reports, rules, state, verdicts, windows
+from vitalwatch.operators import alerts, clean, forecast, forest, inject, lateness, output, patients, quantiles, receipts, reports, rules, state, tuning, verdicts, windows
 from vitalwatch.operators.history import ReadingsHistory
 from vitalwatch.plans import monitor
 from vitalwatch.sources import landing, messages
@@ -550,6 +550,22 @@ def abnormal_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return patients.abnormal_episodes(current_window_state(spark, data_dir))
 
 
+def episode_alert_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long it took until a caregiver was told of each lasting problem, if ever."""
+    return patients.episode_alert_delay(current_window_state(spark, data_dir), tables.alert_receipts(spark, data_dir))
+
+
+def abrupt_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows far from the patient's own history, which thresholds shared by all patients miss."""
+    return patients.abrupt_excursions(clean.clean_readings(_readings(spark, data_dir)), tables.monitor_settings(spark, data_dir))
+
+
+def compare_alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each alert threshold would flag if it were stricter or laxer."""
+    cleaned = clean.clean_readings_without_ranges(_readings(spark, data_dir))
+    return tuning.compared_thresholds(cleaned, tables.monitor_settings(spark, data_dir))
+
+
 def vitals_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each vital sign is distributed in each age group, to judge the alert thresholds."""
     values = patients.vital_values(clean.clean_readings(_readings(spark, data_dir)))
