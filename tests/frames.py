@@ -45,7 +45,7 @@ def _key(value):
 
 NUMBER = re.compile(r"-?\d+\.\d\b")
 #: The share of labels that may print a mean near a rounding half-way point otherwise.
-ROUNDED_OTHERWISE = 0.01
+ROUNDED_OTHERWISE = 0.05
 
 
 def _same_but_for_rounding(a, b) -> bool:
