@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vitalwatch.llm.storage import written
 
 #: Tables, and axes of each that a query looks into.  Over 50,000 random vectors this finds 99 % of the ten nearest.
-TABLES, PROBES = 12, 10
+TABLES, PROBES = 4, 40
 #: The most vectors of a bucket that one task holds; larger buckets are dealt out by a hash of the id.
 SLICE = 20_000
 
