@@ -239,7 +239,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9) -> DataFrame:
                         "links": pa.array(counts[some].tolist() + [None] * len(links), pa.int64()),
                     })
 
-    dealt = members.unionByName(queries).repartitionByRange(shards, "shard").sortWithinPartitions("shard", "query", "node")
+    dealt = members.unionByName(queries).repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "query", "node")
     found = written(dealt.mapInArrow(search, "a long, b long, links long"), "links")
     counts = found.where("links is not null").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("b is not null").select("a", "b"))
