@@ -1,8 +1,8 @@
 """Judging page addresses by rules on hosts and paths.
 
 A rule names a host, which stands for its subdomains too, and the start of a path.  Each address is
-expanded into the rules that could fit it: every suffix of its host with every start of its path as long
-as some rule's.  These expressions meet the rules on a short hash; the full digest then confirms, and the
+expanded into the rules that could fit it: every domain that its host ends with and every start of its path,
+each as long as some rule's.  These expressions meet the rules on a short hash; the full digest then confirms, and the
 longest rule that fits decides.
 """
 
@@ -38,10 +38,11 @@ def judged(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> Data
     rules = rules.groupBy(F.lower("host").alias("host"), "path").agg(F.max("verdict").alias("verdict"))
     rules = rules.select(F.concat("host", "path").alias("rule"), F.length("host").alias("host_length"), F.length("path").alias("path_length"), "verdict")
     rules = rules.withColumn("digest", digest(F.concat_ws("\n", F.substring("rule", F.lit(1), F.col("host_length")), F.expr("substring(rule, host_length + 1)")))).withColumn("short", F.substring("digest", 1, 4))
-    lengths = rules.agg(F.collect_set("path_length").alias("lengths"))  # one row; path lengths are few
+    lengths = rules.agg(F.collect_set("host_length").alias("host_lengths"), F.collect_set("path_length").alias("lengths"))  # one row; lengths are few
 
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
+    size = F.length("host")
+    domains = F.filter("host_lengths", lambda n: (n == size) | (n < size) & (F.substring("host", size - n, F.lit(1)) == "."))
+    suffixes = F.transform(domains, lambda n: F.substring("host", size - n + 1, n))
     starts = F.transform(F.filter("lengths", lambda n: n <= F.length("path")), lambda n: F.substring("path", F.lit(1), n))
     places = pages.where("host <> ''").select("host", "path").distinct().join(F.broadcast(lengths))
     expressions = places.select("host", "path", F.explode(suffixes).alias("suffix"), starts.alias("starts")).select("host", "path", "suffix", F.explode("starts").alias("start"))
