@@ -27,7 +27,7 @@ from vitalwatch.llm.urlfilter import host_and_path
 #: Different pages of a host from which on its template is deduced.
 LEAST_PAGES = 5
 #: Pages of a host that are read with one copy of its template; larger hosts are dealt out by page.
-SLICE = 10_000
+SLICE = 4_000
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|</?[a-z][^>]*>""",
