@@ -8,14 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import assert_same_rows, duck
+from tests.test_streaming import _run, _write_raw_zone
 from vitalwatch.operators import lateness
 from vitalwatch.operators.alerts import read_outbox
 from vitalwatch.plans import batch_jobs
-from vitalwatch.schema import WINDOW_KEY, WINDOW_METRIC_COLUMNS
+from vitalwatch.schema import READING_SCHEMA, WINDOW_KEY, WINDOW_METRIC_COLUMNS
+from vitalwatch.streaming.windows import final_window_values, read_changelog
 
 CASES = {
     "late_readings_dropped": (batch_jobs.late_readings_dropped, lateness.LATE_READINGS_DROPPED_SQL),
     "window_metrics_drift": (batch_jobs.window_metrics_drift, lateness.WINDOW_METRICS_DRIFT_SQL),
+    "window_changelog": (batch_jobs.window_changelog, lateness.WINDOW_CHANGELOG_SQL),
 }
 
 
@@ -37,6 +40,24 @@ def test_drift_follows_from_dropped_readings(spark, sf001):
     assert (drift[[c for c in columns if c.startswith("max")]].fillna(0) <= 0).all(axis=None)
 
 
+def test_changelog_equals_that_of_the_running_stream(spark, scratch_dir):
+    raw, work = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "work")
+    _write_raw_zone(raw)
+    _run(spark, raw, work)
+    files = spark.read.json(raw, recursiveFileLookup=True, schema=READING_SCHEMA)
+    landed = files.select("*", F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_modification_time").alias("landed_at"))
+    settings = batch_jobs.MonitorSettings()
+    marked = lateness.marked(batch_jobs.clean.clean_readings_without_ranges(landed), lateness.admission(landed, 1), settings)
+    found = lateness.window_changelog(marked, settings)
+    assert_same_rows(found.toPandas(), read_changelog(spark, os.path.join(work, "changelog")).toPandas())
+
+
+def test_last_revisions_are_the_live_results(spark, sf001):
+    last = final_window_values(batch_jobs.window_changelog(spark, sf001)).toPandas()
+    drift = batch_jobs.window_metrics_drift(spark, sf001).where("stream_readings > 0").toPandas()
+    assert len(last) == len(drift) and last["reading_count"].sum() == drift["stream_readings"].sum()
+
+
 def test_chunks_of_batches_give_the_same_watermarks(spark, monkeypatch):
     times = [(i, f"2025-06-02 {(7 * i) % 20:02d}:00:00") for i in range(25)] + [(3, None), (25, None)]
     latest = spark.createDataFrame(times, "batch_id long, event_time string").withColumn("event_time", F.col("event_time").cast("timestamp"))

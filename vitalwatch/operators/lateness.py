@@ -83,6 +83,25 @@ def compared_metrics(readings: DataFrame, settings: MonitorSettings) -> DataFram
     return grouped.select("patient_id", "age_group", *bounds, *METRIC_COLUMNS, *(f"live_{name}" for name in METRIC_COLUMNS))
 
 
+def window_changelog(readings: DataFrame, settings: MonitorSettings) -> DataFrame:
+    """Each window's metrics after each micro-batch that added readings to it, as the monitor reports them.
+
+    Readings are first summed up per window and batch; only those sums, at most one per batch, are put in order.
+    """
+    vitals = dict.fromkeys(VALUES.values())
+    partial = [F.count("*").alias("readings")]
+    partial += [how(v).alias(f"{name}_{v}") for v in vitals for name, how in (("sum", F.sum), ("count", F.count), ("max", F.max))]
+    expanded = readings.withColumn("window", window_column(settings))
+    counted = expanded.where(F.col("watermark").isNull() | (F.col("window.end") > F.col("watermark")))
+    sums = counted.groupBy("window", "patient_id", "age_group", "batch_id").agg(*partial)
+    so_far = Window.partitionBy("window", "patient_id", "age_group").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    total = lambda name: F.sum(name).over(so_far)
+    metrics = {name: F.try_divide(total(f"sum_{v}"), total(f"count_{v}")) for name, v in MEANS}
+    metrics |= {name: F.max(f"max_{v}").over(so_far) for name, v in PEAKS} | {"reading_count": total("readings")}
+    bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
+    return sums.select("patient_id", "age_group", *bounds, *(metrics[name].alias(name) for name in METRIC_COLUMNS), "batch_id")
+
+
 def metrics_drift(compared: DataFrame) -> DataFrame:
     """How far each window's metrics are off for want of the readings that came too late."""
 
@@ -171,6 +190,16 @@ LATE_READINGS_DROPPED_SQL = f"""{PAIRS_SQL}
 SELECT patient_id, age_group, window_start, event_time, source_file, batch_id FROM pairs WHERE NOT counted
 """
 
+WINDOW_CHANGELOG_SQL = f"""{PAIRS_SQL},
+touched AS (SELECT DISTINCT patient_id, age_group, window_start, batch_id FROM pairs WHERE counted)
+SELECT t.patient_id, t.age_group, t.window_start, t.window_start + (SELECT to_microseconds(w_us) FROM s) AS window_end,
+  {", ".join(f"avg({v}) AS {name}" for name, v in MEANS)}, count(*) AS reading_count,
+  {", ".join(f"max({v}) AS {name}" for name, v in PEAKS)}, t.batch_id
+FROM touched t JOIN pairs p ON p.counted AND p.patient_id = t.patient_id AND p.age_group IS NOT DISTINCT FROM t.age_group
+  AND p.window_start = t.window_start AND p.batch_id <= t.batch_id
+GROUP BY t.patient_id, t.age_group, t.window_start, t.batch_id
+"""
+
 
 def _drift_sql(name: str, vital: str, how: str) -> str:
     full, live = f"{how}({vital})", f"{how}({vital}) FILTER (counted)"

@@ -9,6 +9,7 @@ from vitalwatch.config import MonitorSettings
 from vitalwatch.functions.timeparse import parse_window_bound
 from vitalwatch.operators.clean import CLEAN_READINGS_SQL, CLEAN_READINGS_WITHOUT_RANGES_SQL
 from vitalwatch.operators.quantiles import exact_percentile
+from vitalwatch.operators.receipts import delivered_by_window
 from vitalwatch.operators.state import CURRENT_WINDOW_STATE_SQL
 from vitalwatch.operators.windows import window_column
 from vitalwatch.schema import METRIC_COLUMNS, VITALS
@@ -57,12 +58,7 @@ def episode_alert_delay(current: DataFrame, receipts: DataFrame) -> DataFrame:
     A receipt that is logged twice is one alert; an episode that nobody heard of has no delay.
     """
     keys = ["patient_id", "age_group", "start"]
-    delivered = receipts.where("message_id is not null").groupBy("receipt_id").agg(
-        *(F.first(x).alias(x) for x in ("patient_id", "age_group", "window_start", "attempted_at"))
-    )
-    alerts = delivered.groupBy("patient_id", "age_group", parse_window_bound(F.col("window_start")).alias("start")).agg(
-        F.count(F.lit(1)).alias("alerts"), F.min("attempted_at").alias("first_alert_at")
-    )
+    alerts = delivered_by_window(receipts).withColumnRenamed("window_start", "start")
     windows = current.where("is_anomaly").withColumn("start", parse_window_bound(F.col("window_start"))).alias("w")
     told = windows.join(alerts.alias("a"), [F.col(f"w.{k}").eqNullSafe(F.col(f"a.{k}")) for k in keys], "left")
     found = _episodes(told.select("w.*", F.coalesce("a.alerts", F.lit(0)).alias("alerts"), "a.first_alert_at"))

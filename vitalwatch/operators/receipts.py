@@ -20,6 +20,19 @@ RECEIPTS = (
 )
 
 
+def delivered_by_window(receipts: DataFrame) -> DataFrame:
+    """Per patient, age group and window start: the number of delivered ``alerts``, and when the first and last went out.
+
+    A receipt that is logged twice is one alert.
+    """
+    distinct = receipts.where("message_id is not null").groupBy("receipt_id").agg(
+        *(F.first(x).alias(x) for x in ("patient_id", "age_group", "window_start", "attempted_at"))
+    )
+    return distinct.groupBy("patient_id", "age_group", parse_window_bound(F.col("window_start")).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("alerts"), F.min("attempted_at").alias("first_alert_at"), F.max("attempted_at").alias("last_alert_at")
+    )
+
+
 def with_attempts(outbox: DataFrame, receipts: DataFrame) -> DataFrame:
     """``outbox`` with the number of ``attempts`` to send each alert and whether one was ``delivered``.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalwatch.config import MonitorSettings
-from vitalwatch.operators import alerts, clean, forecast, forest, inject, lateness, output, patients, quantiles, receipts, reports, rules, state, tuning, verdicts, windows
+from vitalwatch.operators import alerts, allclear, clean, forecast, forest, inject, lateness, output, patients, quantiles, receipts, reports, rules, state, tuning, verdicts, windows
 from vitalwatch.operators.history import ReadingsHistory
 from vitalwatch.plans import monitor
 from vitalwatch.sources import landing, messages
@@ -488,6 +488,11 @@ def window_metrics_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.metrics_drift(lateness.compared_metrics(*_admitted(spark, data_dir)))
 
 
+def window_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the streaming monitor knew about each window after each micro-batch that changed it."""
+    return lateness.window_changelog(*_admitted(spark, data_dir))
+
+
 def repair_late_windows(spark: SparkSession, data_dir: str, results: str | None = None, outbox: str | None = None) -> DataFrame:
     """Recompute the windows that lost late readings, store them, and alert on those that turn out abnormal.
 
@@ -607,3 +612,17 @@ def resend_undelivered_alerts(
     waiting = materialize(receipts.undelivered(outbox, known), "undelivered-alerts")
     receipts.send_again(waiting, sender).write.mode("append").parquet(log)
     return waiting
+
+
+def withdraw_false_alarms(
+    spark: SparkSession, data_dir: str, sender: Callable[[str, str, str], str] | None = None, log: str | None = None
+) -> DataFrame:
+    """Windows that caregivers were alerted about but that turned out normal; an all-clear is sent for each.
+
+    All-clears are logged in the folder ``log``: a further run with the same folder sends only what is missing.
+    """
+    settings = tables.monitor_settings(spark, data_dir)
+    found = allclear.false_alarms(current_window_state(spark, data_dir), tables.alert_receipts(spark, data_dir), settings.window_seconds)
+    alarms = materialize(found, "false-alarms")
+    allclear.withdraw(alarms, log or new_work_dir(spark, "all-clears"), sender)
+    return alarms
