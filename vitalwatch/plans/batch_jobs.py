@@ -408,11 +408,11 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.vital_messages(spark, data_dir)
 
 
-def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed readings of every accepted message; rejects are written to a quarantine table."""
-    msgs = _messages(spark, data_dir)
-    decoded, rejected = messages.split_messages(msgs)
-    rejected.write.parquet(new_work_dir(spark, "quarantine") + "/messages")
+def decode_messages(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Typed readings of every accepted message; rejects are written to the new folder ``quarantine``."""
+    judged = materialize(messages.judged_messages(_messages(spark, data_dir)), "judged-messages")
+    decoded, rejected = messages.parted(judged)
+    rejected.write.parquet(quarantine or new_work_dir(spark, "quarantine") + "/messages")
     return decoded
 
 
@@ -438,12 +438,10 @@ def read_landed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read_landed_readings(spark, land_messages_batch(spark, data_dir))
 
 
-def monitor_messages_direct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode, clean, window and label messages without landing them; rejects set aside."""
+def monitor_messages_direct(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Decode, clean, window and label messages without landing them; rejects go to the new folder ``quarantine``."""
     settings = tables.monitor_settings(spark, data_dir)
-    decoded, rejected = messages.split_messages(_messages(spark, data_dir))
-    rejected.write.parquet(new_work_dir(spark, "quarantine") + "/messages")
-    cleaned = clean.clean_readings_without_ranges(decoded)
+    cleaned = clean.clean_readings_without_ranges(decode_messages(spark, data_dir, quarantine))
     return rules.apply_rules(windows.window_metrics(cleaned, settings), settings)
 
 

@@ -40,9 +40,9 @@ def write_decoded_batch(batch: DataFrame, batch_id: int, decoded_path: str, quar
 
     Both writes replace the batch's own partition, so a replayed batch never duplicates.
     """
-    tagged = batch.persist()
+    judged = messages.judged_messages(batch).persist()
     try:
-        decoded, rejected = messages.split_messages(tagged)
+        decoded, rejected = messages.parted(judged)
         for frame, path in ((decoded, decoded_path), (rejected, quarantine_path)):
             (
                 frame.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -52,7 +52,7 @@ def write_decoded_batch(batch: DataFrame, batch_id: int, decoded_path: str, quar
                 .parquet(path)
             )
     finally:
-        tagged.unpersist()
+        judged.unpersist()
 
 
 DECODED_SCHEMA = (

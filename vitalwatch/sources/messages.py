@@ -83,18 +83,25 @@ def quarantine_bad_messages(messages: DataFrame, body_col: str = "body") -> Data
     return messages.where(~accepted).select("message_id", "received_at", body_col)
 
 
-def split_messages(messages: DataFrame, body_col: str = "body"):
-    """(decoded readings, rejected messages) from one pass of decoding expressions.
+def judged_messages(messages: DataFrame, body_col: str = "body") -> DataFrame:
+    """Each message with the reading its body holds and whether it was ``_accepted``.
 
-    Both outputs come from the same projection; persist the input first if both are
-    written, so bodies are read once.
+    Store or persist this before taking both parts from it, so that bodies are parsed once.
     """
     allow_repeated_keys(messages)
     accepted, fields = decode_columns(F.col(body_col))
-    tagged = messages.select("message_id", "received_at", body_col, accepted.alias("_accepted"), *fields)
-    decoded = tagged.where("_accepted").drop("_accepted", body_col)
-    rejected = tagged.where(~F.col("_accepted")).select("message_id", "received_at", body_col)
-    return decoded, rejected
+    return messages.select("message_id", "received_at", body_col, accepted.alias("_accepted"), *fields)
+
+
+def parted(judged: DataFrame, body_col: str = "body") -> tuple[DataFrame, DataFrame]:
+    """(decoded readings, rejected messages) of judged messages."""
+    decoded = judged.where("_accepted").drop("_accepted", body_col)
+    return decoded, judged.where(~F.col("_accepted")).select("message_id", "received_at", body_col)
+
+
+def split_messages(messages: DataFrame, body_col: str = "body") -> tuple[DataFrame, DataFrame]:
+    """(decoded readings, rejected messages); each parses the bodies for itself."""
+    return parted(judged_messages(messages, body_col), body_col)
 
 
 def encode_messages(readings: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ update mode.  Each micro-batch of changed windows goes to :func:`process_batch`
    dynamic overwrite, so a batch replayed after a failure replaces its own partitions;
 4. only after that write succeeds, the alert outbox of the batch is written, keyed by a
    stable alert id;
-5. with a ``sender``, the outbox alerts of the batch are sent from the executors and their
+5. the batch's counters are stored beside the processed table, where :func:`read_counters` finds
+   them while the monitor runs;
+6. with a ``sender``, the outbox alerts of the batch are sent from the executors and their
    receipts stored beside the outbox; a replayed batch sends its alerts again.
 
 Offsets and window state live in the checkpoint, so a stopped or killed monitor resumes
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from dataclasses import astuple
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +38,31 @@ from vitalwatch.plans.monitor import BatchResult, process_windows, write_batch
 from vitalwatch.streaming.readings import stream_landed_readings
 from vitalwatch.streaming.windows import prepare_session, windowed_metrics_stream
 
+COUNTERS = "batch_id long, records long, rule_anomalies long, ml_anomalies long, anomalies long"
+
 
 def receipts_path(outbox_path: str) -> str:
     """Where the delivery receipts of an outbox are stored."""
     return outbox_path.rstrip("/") + "-receipts"
 
 
+def counters_path(processed_path: str) -> str:
+    """Where the counters of each micro-batch are stored."""
+    return processed_path.rstrip("/") + "-counters"
+
+
+def write_counters(spark: SparkSession, batch_id: int, counters: BatchResult, path: str) -> None:
+    """Store one micro-batch's counters; a replayed batch replaces its own."""
+    row = spark.createDataFrame([(batch_id, *astuple(counters))], COUNTERS).coalesce(1)
+    row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+
+
+def read_counters(spark: SparkSession, processed_path: str) -> DataFrame:
+    """Windows and anomalies of each non-empty micro-batch so far, stopped and restarted runs included."""
+    columns = COUNTERS.replace(" long", "").split(", ")
+    return spark.read.schema(COUNTERS).parquet(counters_path(processed_path)).select(*columns)
+
+
 def process_batch(
     batch: DataFrame,
     batch_id: int,
@@ -63,6 +85,7 @@ def process_batch(
         processed_at = clock_text(clock() if clock else None)
         processed = process_windows(batch, settings, processed_at, batch_id, materialized=True)
         result = write_batch(processed, settings, processed_path, outbox_path, batch_id, reread=False)
+        write_counters(batch.sparkSession, batch_id, result, counters_path(processed_path))
         if sender:
             outbox = alerts.read_outbox(batch.sparkSession, outbox_path).where(F.col("batch_id") == batch_id)
             alerts.write_receipts(alerts.deliver_alerts(outbox, sender), receipts_path(outbox_path))
