@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from vitalwatch.operators.quantiles import approx_percentile, exact_percentile
+from vitalwatch.operators.quantiles import approx_percentile, exact_percentile, exact_percentiles
 
 
 def _numpy_cutoff(values, p):
@@ -32,6 +32,24 @@ def test_exact_percentile_small_and_large_groups(spark):
         assert abs(got[group][1] - _numpy_cutoff(values, 0.05)) < 1e-12, group
 
 
+def test_several_percentiles_without_sorting_the_values(spark):
+    rng = np.random.default_rng(5)
+    rows = [(group, float(v)) for group, size in {"a": 3, "b": 900, "c": 4000}.items() for v in rng.normal(size=size).round(2)]
+    frame = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    wanted = {"least": 0.0, "p05": 0.05, "median": 0.5, "p95": 0.95, "greatest": 1.0}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for found in (exact_percentiles(frame, "v", wanted, ["g"], accuracy=100), exact_percentile(frame, "v", 0.5, ["g"], accuracy=100)):
+            assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    for row in exact_percentiles(frame, "v", wanted, ["g"], accuracy=100).collect():
+        values = [v for g, v in rows if g == row["g"]]
+        assert row["n"] == len(values)
+        assert all(abs(row[name] - _numpy_cutoff(values, p)) < 1e-12 for name, p in wanted.items()), row
+
+
 def test_exact_percentile_without_groups(spark):
     rng = np.random.default_rng(3)
     values = rng.normal(size=3000).round(2)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitalwatch.config import MonitorSettings
 from vitalwatch.functions.timeparse import parse_window_bound
 from vitalwatch.operators.clean import CLEAN_READINGS_SQL, CLEAN_READINGS_WITHOUT_RANGES_SQL
-from vitalwatch.operators.quantiles import exact_percentile
+from vitalwatch.operators.quantiles import exact_percentiles
 from vitalwatch.operators.receipts import delivered_by_window
 from vitalwatch.operators.state import CURRENT_WINDOW_STATE_SQL
 from vitalwatch.operators.windows import window_column
@@ -124,9 +124,7 @@ def vitals_by_age_group(values: DataFrame) -> DataFrame:
     found = values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("readings"), F.count_distinct("patient_id").alias("patients"), F.avg("value").alias("mean")
     )
-    for name, p in PERCENTILES.items():
-        found = found.join(exact_percentile(values, "value", p, keys, out=name).drop("n"), keys)
-    return found
+    return found.join(exact_percentiles(values, "value", PERCENTILES, keys).drop("n"), keys)
 
 
 def keyed_hash(text: Column, secret: bytes) -> Column:

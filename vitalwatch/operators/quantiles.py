@@ -9,13 +9,14 @@ bounded memory per row group:
    rank error of at most ``n / accuracy``, so for ``n > 2 * accuracy`` the two order
    statistics needed are known to lie between the bounds; a smaller group simply uses its
    minimum and maximum, i.e. all of its (at most ``2 * accuracy``) rows;
-2. a second pass counts the values below the lower bound and keeps only the candidates
-   between the bounds, about ``6 n / accuracy`` rows per group;
+2. the bounds, a short row per group, go to every task, and a second pass counts the values
+   below the lower bound and keeps only the candidates between the bounds, about
+   ``8 n / accuracy`` rows per group.  So the values themselves are never sorted or sent around;
 3. the distinct candidates are counted and put in order per group, and the two order
    statistics are picked out.
 
-With the default accuracy that is 0.06% of a group's rows in the ranking step, instead of all
-of them.  The linear interpolation is ``s[k] + (p(n-1) - k) * (s[k+1] - s[k])`` with
+With the default accuracy that is 0.08% of a group's rows in the ranking step, instead of all
+of them.  ``exact_percentiles`` finds several percentiles in the same two passes.  The linear interpolation is ``s[k] + (p(n-1) - k) * (s[k+1] - s[k])`` with
 ``k = floor(p(n-1))``.
 """
 
@@ -53,40 +54,55 @@ def exact_percentile(
         found = percentile(values, value_col, p, accuracy)
         rows = [found] if found[0] else []
         return values.sparkSession.createDataFrame(rows, f"{count_out} bigint, {out} double")
+    return exact_percentiles(values, value_col, {out: p}, keys, accuracy, count_out)
+
+
+def exact_percentiles(
+    values: DataFrame,
+    value_col: str,
+    wanted: dict[str, float],
+    group_cols: list[str],
+    accuracy: int = DEFAULT_ACCURACY,
+    count_out: str = "n",
+) -> DataFrame:
+    """Per group: ``count_out`` rows and, for each ``name: p`` of ``wanted``, the interpolated ``p`` percentile."""
+    keys = _group_cols(group_cols)
     margin = 4.0 / accuracy
-    low_q, high_q = max(0.0, p - margin), min(1.0, p + margin)
     v = F.col(value_col)
+    ends = {name: (max(0.0, p - margin), min(1.0, p + margin)) for name, p in wanted.items()}
     stats = values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min(v).alias("_min"),
         F.max(v).alias("_max"),
-        F.percentile_approx(v, F.array(F.lit(low_q), F.lit(high_q)), accuracy).alias("_q"),
+        F.percentile_approx(v, F.array(*[F.lit(q) for pair in ends.values() for q in pair]), accuracy).alias("_q"),
     )
     small = F.col("_n") <= 2 * accuracy
-    stats = stats.select(
-        *keys,
-        "_n",
-        F.when(small | (F.lit(low_q) <= 0), F.col("_min")).otherwise(F.col("_q")[0]).alias("_lo"),
-        F.when(small | (F.lit(high_q) >= 1), F.col("_max")).otherwise(F.col("_q")[1]).alias("_hi"),
-        (F.lit(p) * (F.col("_n") - 1)).alias("_pos"),
-    ).withColumn("_k", F.floor("_pos").cast("long"))
-
-    joined = values.join(stats, keys)
-    below = joined.groupBy(*keys).agg(F.count_if(v < F.col("_lo")).alias("_below"))
-    candidates = joined.where((v >= F.col("_lo")) & (v <= F.col("_hi")))
-    # Equal values are counted together: a value that many rows share stays one row.
-    counted = candidates.groupBy(*keys, "_n", "_pos", "_k", v.alias("_v")).agg(F.count(F.lit(1)).alias("_rows"))
-    order = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counted.join(below, keys).withColumn("_last", F.sum("_rows").over(order) - 1 + F.col("_below"))
-    result = ranked.groupBy(*keys, "_n", "_pos", "_k").agg(
-        F.min(F.when(F.col("_last") >= F.col("_k"), F.col("_v"))).alias("_a"),
-        F.min(F.when(F.col("_last") >= F.col("_k") + 1, F.col("_v"))).alias("_b"),
-    )
-    frac = F.col("_pos") - F.col("_k")
-    interpolated = F.when(F.col("_b").isNull() | (frac == 0), F.col("_a")).otherwise(
-        F.col("_a") + frac * (F.col("_b") - F.col("_a"))
-    )
-    return result.select(*keys, F.col("_n").alias(count_out), interpolated.alias(out))
+    bounds = []
+    for i, (name, (low_q, high_q)) in enumerate(ends.items()):
+        low = F.when(small | F.lit(low_q <= 0), F.col("_min")).otherwise(F.col("_q")[2 * i])
+        high = F.when(small | F.lit(high_q >= 1), F.col("_max")).otherwise(F.col("_q")[2 * i + 1])
+        bounds.append(F.struct(F.lit(name).alias("_name"), low.alias("_lo"), high.alias("_hi")))
+    targets = stats.select(*keys, "_n", F.inline(F.array(*bounds)))
+
+    # Equal values are counted together, and so are all below the lower bound, as NULL, which comes first.
+    near = values.join(F.broadcast(targets), keys).where(v <= F.col("_hi"))
+    candidate = F.when(v >= F.col("_lo"), v).alias("_v")
+    counted = near.groupBy(*keys, "_n", "_name", candidate).agg(F.count(F.lit(1)).alias("_rows"))
+    order = Window.partitionBy(*keys, "_name").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.withColumn("_last", F.sum("_rows").over(order) - 1)
+
+    position = {name: F.lit(p) * (F.col("_n") - 1) for name, p in wanted.items()}
+    picked = []
+    for i, (name, at) in enumerate(position.items()):
+        for label, rank in ((f"_a{i}", F.floor(at)), (f"_b{i}", F.floor(at) + 1)):
+            reached = (F.col("_name") == name) & (F.col("_last") >= rank)
+            picked.append(F.min(F.when(reached, F.col("_v"))).alias(label))
+    result = ranked.groupBy(*keys, "_n").agg(*picked)
+    found = []
+    for i, (name, at) in enumerate(position.items()):
+        a, b, frac = F.col(f"_a{i}"), F.col(f"_b{i}"), at - F.floor(at)
+        found.append(F.when(b.isNull() | (frac == 0), a).otherwise(a + frac * (b - a)).alias(name))
+    return result.select(*keys, F.col("_n").alias(count_out), *found)
 
 
 def approx_percentile(
