@@ -11,6 +11,7 @@ from tests.frames import assert_same_rows, duck
 from tests.test_streaming import _run, _write_raw_zone
 from vitalwatch.operators import lateness
 from vitalwatch.operators.alerts import read_outbox
+from vitalwatch.operators.windows import readings_by_window, window_column
 from vitalwatch.plans import batch_jobs
 from vitalwatch.schema import READING_SCHEMA, WINDOW_KEY, WINDOW_METRIC_COLUMNS
 from vitalwatch.streaming.windows import final_window_values, read_changelog
@@ -52,6 +53,34 @@ def test_changelog_equals_that_of_the_running_stream(spark, scratch_dir):
     assert_same_rows(found.toPandas(), read_changelog(spark, os.path.join(work, "changelog")).toPandas())
 
 
+def _marked_readings(spark):
+    times = ["1969-12-31 23:58:30", "2025-06-02 00:29:59.5", "2025-06-02 00:30:00", "2025-06-02 00:34:10"]
+    rows = [(p, None, 70.0, float(i), t) for i, t in enumerate(times) for p in ("a", "b")]
+    found = spark.createDataFrame(rows, "patient_id string, age_group string, heart_rate double, glucose double, event_time string")
+    vitals = {v: F.lit(1.0) for v in ("bp_systolic", "bp_diastolic", "spo2")}
+    late = {"event_time": F.col("event_time").cast("timestamp"), "batch_id": F.lit(1), "watermark": F.lit("2025-06-02 00:01:00").cast("timestamp")}
+    return found.withColumns(vitals | late)
+
+
+@pytest.mark.parametrize("length, slide", [("5 minutes", "1 minute"), ("7 minutes", "2 minutes"), ("5 minutes", "5 minutes")])
+def test_readings_dealt_by_time_lie_in_the_same_windows(spark, length, slide):
+    settings = batch_jobs.MonitorSettings(window_duration=length, slide_duration=slide)
+    readings = _marked_readings(spark)
+    columns = ["patient_id", "event_time", "window_start", "window_end"]
+    window = readings.withColumn("window", window_column(settings))
+    expected = window.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+    assert_same_rows(readings_by_window(readings, settings, 3).select(*columns).toPandas(), expected.select(*columns).toPandas())
+
+
+def _assert_dealt_once_before_summing(frame):
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Aggregate" not in plan.split("Exchange ")[1]
+
+
+def test_changelog_shuffles_each_reading_once(spark):
+    _assert_dealt_once_before_summing(lateness.window_changelog(_marked_readings(spark), batch_jobs.MonitorSettings()))
+
+
 def test_last_revisions_are_the_live_results(spark, sf001):
     last = final_window_values(batch_jobs.window_changelog(spark, sf001)).toPandas()
     drift = batch_jobs.window_metrics_drift(spark, sf001).where("stream_readings > 0").toPandas()

@@ -8,18 +8,22 @@ tells which of them were dropped, how far the monitor's windows are off, and whi
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalwatch.config import MonitorSettings
 from vitalwatch.operators import alerts, output, rules
 from vitalwatch.operators.clean import CLEAN_READINGS_WITHOUT_RANGES_SQL
-from vitalwatch.operators.windows import MEANS, PEAKS, window_column
+from vitalwatch.operators.windows import MEANS, PEAKS, WINDOW_GROUP, readings_by_window, window_column
 from vitalwatch.schema import METRIC_COLUMNS, WINDOW_KEY, WINDOW_METRIC_COLUMNS
 from vitalwatch.session import materialize
 
 #: Batches whose greatest event times one task puts in order.
 CHUNK = 10_000
+#: Readings whose windows one task works out.
+READINGS_PER_TASK = 200_000
 #: A difference between means that comes from the order of addition.
 NOISE = 1e-9
 #: The batch number of alerts about repaired windows; the monitor's own batches count from 0.
@@ -53,11 +57,21 @@ def watermarks(latest: DataFrame, settings: MonitorSettings) -> DataFrame:
     return marked.select("batch_id", (F.col("greatest") - F.expr(f"INTERVAL {settings.watermark_seconds} SECONDS")).alias("watermark"))
 
 
+def tasks_for(readings: DataFrame) -> int:
+    """How many tasks should share the windows of ``readings``, so that a task's memory doesn't grow with their number."""
+    return max(readings.sparkSession.sparkContext.defaultParallelism, math.ceil(readings.count() / READINGS_PER_TASK))
+
+
 def marked(cleaned: DataFrame, admitted: DataFrame, settings: MonitorSettings) -> DataFrame:
-    """``cleaned`` readings with the ``batch_id`` that admitted them and the ``watermark`` they met."""
+    """``cleaned`` readings with the ``batch_id`` that admitted them and the ``watermark`` they met.
+
+    The table of files is stored first: Spark then knows its size, and sends a small one to every task instead of
+    shuffling the readings.
+    """
     latest = cleaned.groupBy("source_file").agg(F.max("event_time").alias("event_time"))
-    files = admitted.join(latest, "source_file", "left")
-    return cleaned.join(files.drop("event_time").join(watermarks(files, settings), "batch_id"), "source_file")
+    files = materialize(admitted.join(latest, "source_file", "left"), "admitted-files")
+    met = materialize(files.drop("event_time").join(watermarks(files, settings), "batch_id"), "met-watermarks")
+    return cleaned.join(met, "source_file")
 
 
 def dropped_pairs(readings: DataFrame, settings: MonitorSettings) -> DataFrame:
@@ -83,7 +97,7 @@ def compared_metrics(readings: DataFrame, settings: MonitorSettings) -> DataFram
     return grouped.select("patient_id", "age_group", *bounds, *METRIC_COLUMNS, *(f"live_{name}" for name in METRIC_COLUMNS))
 
 
-def window_changelog(readings: DataFrame, settings: MonitorSettings) -> DataFrame:
+def window_changelog(readings: DataFrame, settings: MonitorSettings, tasks: int | None = None) -> DataFrame:
     """Each window's metrics after each micro-batch that added readings to it, as the monitor reports them.
 
     Readings are first summed up per window and batch; only those sums, at most one per batch, are put in order.
@@ -91,15 +105,14 @@ def window_changelog(readings: DataFrame, settings: MonitorSettings) -> DataFram
     vitals = dict.fromkeys(VALUES.values())
     partial = [F.count("*").alias("readings")]
     partial += [how(v).alias(f"{name}_{v}") for v in vitals for name, how in (("sum", F.sum), ("count", F.count), ("max", F.max))]
-    expanded = readings.withColumn("window", window_column(settings))
-    counted = expanded.where(F.col("watermark").isNull() | (F.col("window.end") > F.col("watermark")))
-    sums = counted.groupBy("window", "patient_id", "age_group", "batch_id").agg(*partial)
-    so_far = Window.partitionBy("window", "patient_id", "age_group").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    expanded = readings_by_window(readings, settings, tasks or tasks_for(readings))
+    counted = expanded.where(F.col("watermark").isNull() | (F.col("window_end") > F.col("watermark")))
+    sums = counted.groupBy(*WINDOW_GROUP, "batch_id").agg(*partial)
+    so_far = Window.partitionBy(*WINDOW_GROUP).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
     total = lambda name: F.sum(name).over(so_far)
     metrics = {name: F.try_divide(total(f"sum_{v}"), total(f"count_{v}")) for name, v in MEANS}
     metrics |= {name: F.max(f"max_{v}").over(so_far) for name, v in PEAKS} | {"reading_count": total("readings")}
-    bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
-    return sums.select("patient_id", "age_group", *bounds, *(metrics[name].alias(name) for name in METRIC_COLUMNS), "batch_id")
+    return sums.select(*WINDOW_KEY, "window_end", *(metrics[name].alias(name) for name in METRIC_COLUMNS), "batch_id")
 
 
 def metrics_drift(compared: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ mean.  The last bits of a mean may depend on the order of addition.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ MEANS = [
 ]
 PEAKS = [("max_hr", "heart_rate"), ("max_glucose", "glucose"), ("max_bp_systolic", "bp_systolic")]
 
+#: The columns that tell the windows of :func:`readings_by_window` apart.
+WINDOW_GROUP = ["patient_id", "age_group", "stretch", "window_start", "window_end"]
+#: Window lengths in a stretch: in longer ones fewer readings are sent twice, shorter ones spread a busy patient better.
+STRETCH_WINDOWS = 6
+
 
 def metric_aggregates() -> list[Column]:
     """The aggregate expressions of the window metrics, in output order."""
@@ -46,6 +53,28 @@ def window_column(settings: MonitorSettings, time_col: str = "event_time") -> Co
     return F.window(time_col, settings.window_duration, settings.slide_duration)
 
 
+def readings_by_window(readings: DataFrame, settings: MonitorSettings, tasks: int) -> DataFrame:
+    """A row for each of ``readings`` and each of its windows, with all rows of a window in one of ``tasks`` tasks.
+
+    Adds ``window_start``, ``window_end`` and ``stretch``, the stretch of time that the window starts in.
+    Readings are dealt out by patient, age group and stretch before they are repeated for their windows, so only
+    those near the end of a stretch are sent twice.  Aggregates grouped by :data:`WINDOW_GROUP` need no
+    further shuffle.
+    """
+    length, slide = settings.window_seconds * 1_000_000, settings.slide_seconds * 1_000_000
+    span = slide * math.ceil(STRETCH_WINDOWS * length / slide)
+    floor = lambda time, step: time - F.pmod(time, F.lit(step))
+    time = F.unix_micros("event_time")
+    last = floor(time, slide)
+    first = floor(time - length, slide) + slide
+    stretches = F.sequence(floor(first, span), floor(last, span), F.lit(span))
+    dealt = readings.withColumn("stretch", F.explode(stretches)).repartition(tasks, "patient_id", "age_group", "stretch")
+    starts = F.sequence(F.greatest(first, "stretch"), F.least(last, F.col("stretch") + (span - slide)), F.lit(slide))
+    return dealt.withColumn("start", F.explode(starts)).withColumns({
+        "window_start": F.timestamp_micros("start"), "window_end": F.timestamp_micros(F.col("start") + length)
+    }).drop("start")
+
+
 def window_metrics(
     readings: DataFrame,
     settings: MonitorSettings = MonitorSettings(),
