@@ -81,6 +81,10 @@ def test_changelog_shuffles_each_reading_once(spark):
     _assert_dealt_once_before_summing(lateness.window_changelog(_marked_readings(spark), batch_jobs.MonitorSettings()))
 
 
+def test_drift_is_summed_where_the_readings_are_dealt_to(spark):
+    _assert_dealt_once_before_summing(lateness.compared_metrics(_marked_readings(spark), batch_jobs.MonitorSettings()))
+
+
 def test_last_revisions_are_the_live_results(spark, sf001):
     last = final_window_values(batch_jobs.window_changelog(spark, sf001)).toPandas()
     drift = batch_jobs.window_metrics_drift(spark, sf001).where("stream_readings > 0").toPandas()

@@ -81,20 +81,19 @@ def dropped_pairs(readings: DataFrame, settings: MonitorSettings) -> DataFrame:
     return late.where(F.col("window.end") <= F.col("watermark")).select("patient_id", "age_group", start, "event_time", "source_file", "batch_id")
 
 
-def compared_metrics(readings: DataFrame, settings: MonitorSettings) -> DataFrame:
+def compared_metrics(readings: DataFrame, settings: MonitorSettings, tasks: int | None = None) -> DataFrame:
     """Window metrics over all readings, and as ``live_...`` over those that the watermark let pass.
 
     Both come from one aggregation.  A window that the monitor never saw has ``live_reading_count`` 0.
     """
-    counted = F.coalesce(F.col("window.end") > F.col("watermark"), F.lit(True))
+    counted = F.coalesce(F.col("window_end") > F.col("watermark"), F.lit(True))
     aggregates = []
     for prefix, value in (("", F.col), ("live_", lambda vital: F.when(counted, F.col(vital)))):
         aggregates += [F.avg(value(vital)).alias(prefix + name) for name, vital in MEANS]
         aggregates += [F.max(value(vital)).alias(prefix + name) for name, vital in PEAKS]
     aggregates += [F.count("*").alias("reading_count"), F.count_if(counted).alias("live_reading_count")]
-    grouped = readings.withColumn("window", window_column(settings)).groupBy("window", "patient_id", "age_group").agg(*aggregates)
-    bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
-    return grouped.select("patient_id", "age_group", *bounds, *METRIC_COLUMNS, *(f"live_{name}" for name in METRIC_COLUMNS))
+    grouped = readings_by_window(readings, settings, tasks or tasks_for(readings)).groupBy(*WINDOW_GROUP).agg(*aggregates)
+    return grouped.select(*WINDOW_METRIC_COLUMNS, *(f"live_{name}" for name in METRIC_COLUMNS))
 
 
 def window_changelog(readings: DataFrame, settings: MonitorSettings, tasks: int | None = None) -> DataFrame:
