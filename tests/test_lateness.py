@@ -85,6 +85,11 @@ def test_drift_is_summed_where_the_readings_are_dealt_to(spark):
     _assert_dealt_once_before_summing(lateness.compared_metrics(_marked_readings(spark), batch_jobs.MonitorSettings()))
 
 
+def test_more_readings_are_shared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(lateness, "READINGS_PER_TASK", 10)
+    assert lateness.tasks_for(spark.range(1001)) == 101
+
+
 def test_last_revisions_are_the_live_results(spark, sf001):
     last = final_window_values(batch_jobs.window_changelog(spark, sf001)).toPandas()
     drift = batch_jobs.window_metrics_drift(spark, sf001).where("stream_readings > 0").toPandas()
